@@ -105,7 +105,7 @@ WHERE word IS DISTINCT FROM expected
 """
 
 TUPLE_REPLAYS_SQL = """
-SELECT seq, arg_min(word, (emitted_at, word IS NULL, word)) AS word, count(*)::BIGINT AS copies,
+SELECT seq, (array_agg(word ORDER BY emitted_at, word NULLS LAST))[1] AS word, count(*)::BIGINT AS copies,
        min(emitted_at) AS first_at, max(emitted_at) AS last_at,
        (count(DISTINCT word) + (count(*) > count(word))::INTEGER) = 1 AS same_word
 FROM spout_tuples GROUP BY seq HAVING count(*) > 1

@@ -54,22 +54,22 @@ def upsert_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def updated_counts_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """``batch_start, word, count``: each batch's updated running counts."""
-    return _line_job(spark, data_dir, "line_updates", ("updates",)).updates.read_all()
+    return _line_job(spark, data_dir, "line_updates", ("updates",)).updates.read_all(["batch_start", "word"])
 
 
 def socket_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``batch_start, rank, word, count, more``: the running top ten after each batch."""
-    return _line_job(spark, data_dir, "line_board", ("leaderboard",)).board.read_all()
+    return _line_job(spark, data_dir, "line_board", ("leaderboard",)).board.read_all(["batch_start"])
 
 
 def socket_total_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``batch_start, label, total``: words received up to each batch."""
-    return _line_job(spark, data_dir, "line_total", ("totals",)).totals.read_all()
+    return _line_job(spark, data_dir, "line_total", ("totals",)).totals.read_all(["batch_start"])
 
 
 def seeded_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running top ten after each batch, starting from the seed counts."""
-    return _line_job(spark, data_dir, "seeded_board", ("leaderboard",), seeded=True).board.read_all()
+    return _line_job(spark, data_dir, "seeded_board", ("leaderboard",), seeded=True).board.read_all(["batch_start"])
 
 
 def socket_counts_seeded_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ lineage between batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -96,8 +97,17 @@ class BatchOutput:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
-    def read_all(self) -> DataFrame:
-        """All batches' rows, without the batch id."""
+    def read_all(self, latest_by: list[str] | None = None) -> DataFrame:
+        """All batches' rows, without the batch id.
+
+        With ``latest_by``, rows are upserts on those columns: for each key only the
+        rows of the last batch that emitted it are kept. A 5-second batch cut by a
+        micro-batch boundary is emitted twice, and its second emission is complete.
+        """
         if not path_exists(self.spark, self.root):
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.root).drop("batch_id")
+        emitted = self.spark.read.schema(self.schema).parquet(self.root)
+        if latest_by:
+            last = emitted.groupBy(*latest_by).agg(F.max("batch_id").alias("batch_id"))
+            emitted = emitted.join(last, [*latest_by, "batch_id"], "left_semi")
+        return emitted.drop("batch_id")
