@@ -115,8 +115,14 @@ class LineCountJob:
                     "batch_start", F.lit(self.label).alias("label"), "total"), batch_id)
             floor = None
             if "leaderboard" in self.outputs:
-                board, floor = self._leaderboard(updates, batches, prior, summary)
+                board = self._leaderboard(updates, batches, prior, summary)
                 self.board.write(board, batch_id)
+                # The k-th count of the micro-batch's last leaderboard, read back from
+                # the written rows rather than recomputed.
+                written = self.board.read_batch(batch_id)
+                last = written.agg(F.max("batch_start").alias("batch_start"))
+                floor = (written.join(last, "batch_start").where(F.col("rank") == self.k)
+                         .select(F.col("count").alias("_kth_last")))
             self._commit(prior, summary, updates, floor, batch_id)
         finally:
             updates.unpersist()
@@ -131,7 +137,7 @@ class LineCountJob:
                 .select("batch_start", (F.col("_prior_total") + cumulative).cast("bigint").alias("total")))
 
     def _leaderboard(self, updates: DataFrame, batches: DataFrame, prior: DataFrame,
-                     summary: DataFrame) -> tuple[DataFrame, DataFrame]:
+                     summary: DataFrame) -> DataFrame:
         k = self.k
         # Batches of this micro-batch numbered 0..m-1; one row per 5-second batch.
         indexed = batches.select("batch_start", (F.dense_rank().over(Window.orderBy("batch_start")) - 1)
@@ -181,9 +187,7 @@ class LineCountJob:
         board = (top.join(known, "idx").join(indexed, "idx")
                  .select("batch_start", F.col("rank").cast("int").alias("rank"), "word", "count",
                          (F.col("_known") > k).alias("more")))
-        floor = (top.join(last_idx.withColumnRenamed("_last", "idx"), "idx")
-                 .where(F.col("rank") == k).select(F.col("count").alias("_kth_last")))
-        return board, floor
+        return board
 
     def _commit(self, prior: DataFrame, summary: DataFrame, updates: DataFrame,
                 floor: DataFrame | None, batch_id: int) -> None:

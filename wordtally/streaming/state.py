@@ -97,6 +97,10 @@ class BatchOutput:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows batch ``batch_id`` wrote."""
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch_id={batch_id}")
+
     def read_all(self, latest_by: list[str] | None = None) -> DataFrame:
         """All batches' rows, without the batch id.
 

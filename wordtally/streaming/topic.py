@@ -61,10 +61,11 @@ class TopicWordJob:
         offsets, sums, words = self._prior(batch_id)
         read_up_to = offsets.select("partition", F.col("offset").alias("_read"))
         # One row per partition of the topic: a bounded table, broadcast to every task.
+        # Only the columns the outputs need are de-duplicated and cached.
         records = (batch.where(F.col("topic") == self.topic)
                    .join(F.broadcast(read_up_to), "partition", "left")
                    .where(F.col("_read").isNull() | (F.col("offset") > F.col("_read")))
-                   .withColumn("_clean", is_clean(batch))
+                   .select("partition", "offset", "value", is_clean(batch).alias("_clean"))
                    .dropDuplicates(RECORD_KEY)
                    .persist())
         try:
