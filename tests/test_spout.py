@@ -73,4 +73,17 @@ def test_stream_counts_equal_batch_across_boundaries_and_restart(spark, scratch)
     milestones.run(stream())
     keyed = assign_weight(first_emissions(table)).select("seq", length_shard("word").alias("shard"), "weight")
     assert rows(milestones.emitted()) == rows(progress_milestones(keyed, every=10))
-    assert F is not None
+
+
+def test_time_segments_of_any_size_give_the_same_counts(spark, data_root):
+    from wordtally.operators.running import balanced_time_segment
+    from wordtally.sources.spout import read_spout_table
+    tuples = assign_weight(read_spout_table(spark, f"{data_root}/sf0.001/spout_tuples.parquet"))
+    order = ("emitted_at", "seq")
+    small = running_count_per_record(tuples, order=order,
+                                     segment=balanced_time_segment(tuples, "emitted_at", 50))
+    one = running_count_per_record(tuples, order=order, segment=F.lit(0))
+    assert rows(small) == rows(one)
+    last = dict(rows(small.groupBy("word").agg(F.max("count"))))
+    totals = dict(rows(tuples.groupBy("word").agg(F.sum("weight"))))
+    assert last == totals

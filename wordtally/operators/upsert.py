@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -17,16 +18,35 @@ def _read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None
 
 
 def append_new_keys(spark: SparkSession, rows: DataFrame, table: str,
-                    keys: Sequence[str]) -> DataFrame:
+                    keys: Sequence[str], range_key: str | None = None) -> DataFrame:
     """Add to the Parquet table at ``table`` the rows whose ``keys`` it does not hold yet.
 
     ``rows`` is reduced to one row per key first, so repeated deliveries inside a load
     add nothing, and a left anti join against the stored keys makes a rerun of the same
     load a no-op. Returns the stored table as read back after the load.
+
+    With ``range_key`` (a key column that rises within the other keys, like a topic
+    offset within its partition), only stored keys inside the load's range per group
+    are shuffled for the anti join; the ranges table has one row per group and is
+    broadcast.
     """
-    fresh = rows.dropDuplicates(list(keys))
-    stored = _read_if_present(spark, table, rows.schema)
-    if stored is not None:
-        fresh = fresh.join(stored.select(*keys), list(keys), "left_anti")
-    fresh.write.mode("append").parquet(table)
+    keys = list(keys)
+    fresh = rows.dropDuplicates(keys).persist()
+    try:
+        stored = _read_if_present(spark, table, rows.schema)
+        if stored is not None:
+            stored_keys = stored.select(*keys)
+            if range_key:
+                groups = [k for k in keys if k != range_key]
+                ranges = fresh.groupBy(*groups).agg(F.min(range_key).alias("_lo"),
+                                                    F.max(range_key).alias("_hi"))
+                stored_keys = (stored_keys.join(F.broadcast(ranges), groups)
+                               .where(F.col(range_key).between(F.col("_lo"), F.col("_hi")))
+                               .select(*keys))
+            fresh_new = fresh.join(stored_keys, keys, "left_anti")
+        else:
+            fresh_new = fresh
+        fresh_new.write.mode("append").parquet(table)
+    finally:
+        fresh.unpersist()
     return spark.read.schema(rows.schema).parquet(table)

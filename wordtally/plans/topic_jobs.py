@@ -140,7 +140,7 @@ def land_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = _messages(spark, data_dir).where(F.col("topic") == "word-topic").select(
         "partition", "offset", "key", "value", "timestamp")
     for _ in range(2):
-        stored = append_new_keys(spark, landed, table, ["partition", "offset"])
+        stored = append_new_keys(spark, landed, table, ["partition", "offset"], range_key="offset")
     return stored
 
 
