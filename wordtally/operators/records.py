@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import decode_utf8, utf8_ok
@@ -11,6 +11,17 @@ from wordtally.sources.topic import WORD_TOPIC
 RECORD_KEY = ["partition", "offset"]
 
 
+def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one row of each key.
+
+    Keys here are nearly unique, so a map-side combine would only copy rows; numbering
+    the rows of each key after one shuffle on the key is cheaper, and works for binary
+    payloads, which hash aggregation cannot carry.
+    """
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    return df.withColumn("_copy", first).where(F.col("_copy") == 1).drop("_copy")
+
+
 def topic_records(messages: DataFrame, topic: str = WORD_TOPIC) -> DataFrame:
     """Records of ``topic``, a (partition, offset) delivered several times kept once.
 
@@ -18,7 +29,7 @@ def topic_records(messages: DataFrame, topic: str = WORD_TOPIC) -> DataFrame:
     The topic filter reaches the Parquet scan; the de-duplication hashes on
     (partition, offset), which spreads evenly however the topic's partitions are skewed.
     """
-    return messages.where(F.col("topic") == topic).dropDuplicates(RECORD_KEY)
+    return one_per_key(messages.where(F.col("topic") == topic), RECORD_KEY)
 
 
 def is_clean(messages: DataFrame) -> "F.Column":

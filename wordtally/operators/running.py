@@ -42,15 +42,6 @@ def balanced_time_segment(df: DataFrame, col: str, rows_per_segment: int = 1 <<
     return F.floor(F.unix_micros(F.col(col)) / F.lit(width_us)).cast("bigint")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join on ``keys`` with NULL matching NULL; keeps the left key columns."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in right.columns])
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    joined = left.join(renamed, cond, "left")
-    others = [c for c in right.columns if c not in keys]
-    return joined.select(*left.columns, *[F.col(f"_r_{c}").alias(c) for c in others])
-
-
 def running_aggregate(df: DataFrame, value: str, keys: Sequence[str], order: Sequence[str],
                       segment: Column, out: str, how: str = "sum", inclusive: bool = True,
                       initial: DataFrame | None = None) -> DataFrame:
@@ -60,22 +51,37 @@ def running_aggregate(df: DataFrame, value: str, keys: Sequence[str], order: Seq
     row; otherwise the aggregate covers the rows strictly before it (NULL if none).
     ``initial`` (``*keys, value``) gives each key a starting value, for example state
     carried over from earlier stream batches.
+
+    The per-segment totals are combined map-side, so their shuffle is small. The rows
+    themselves are shuffled once, on (key, segment): the join with the earlier
+    segments' totals uses the same columns as the window, so the window reuses the
+    join's partitioning, or a broadcast join leaves that single shuffle to the window.
+    Keys are compared with NULL equal to NULL through non-null stand-in columns.
     """
     agg = {"sum": F.sum, "max": F.max}[how]
-    keyed = df.withColumn(SEGMENT, segment)
-    per_segment = keyed.groupBy(*keys, SEGMENT).agg(agg(value).alias("_segment_value"))
+    types = dict(df.dtypes)
+    # Non-null stand-ins for the keys, so that equi-joins keep the partitioning.
+    stand_ins = [F.coalesce(F.col(k), F.lit(0).cast(types[k])).alias(f"_k{i}") for i, k in enumerate(keys)]
+    null_flags = [F.col(k).isNull().alias(f"_n{i}") for i, k in enumerate(keys)]
+    part_cols = [f"_k{i}" for i in range(len(keys))] + [f"_n{i}" for i in range(len(keys))] + [SEGMENT]
+    keyed = df.select("*", *stand_ins, *null_flags, segment.alias(SEGMENT))
+    per_segment = keyed.groupBy(*part_cols).agg(agg(value).alias("_segment_value"))
+    key_cols = part_cols[:-1]
     earlier = agg("_segment_value").over(
-        Window.partitionBy(*keys).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1))
-    priors = per_segment.select(*keys, SEGMENT, earlier.alias("_prior"))
+        Window.partitionBy(*key_cols).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1))
+    priors = per_segment.select(*part_cols, earlier.alias("_prior"))
     if initial is not None:
-        start = initial.select(*keys, F.col(value).alias("_initial"))
-        priors = _null_safe_join(priors, start, keys)
-        combine = F.coalesce(F.col("_prior"), F.lit(0)) + F.coalesce(F.col("_initial"), F.lit(0)) \
-            if how == "sum" else F.greatest(F.col("_prior"), F.col("_initial"))
-        priors = priors.select(*keys, SEGMENT, combine.alias("_prior"))
-    joined = _null_safe_join(keyed, priors, [*keys, SEGMENT])
+        start = initial.select(
+            *[F.coalesce(F.col(k), F.lit(0).cast(types[k])).alias(f"_k{i}") for i, k in enumerate(keys)],
+            *[F.col(k).isNull().alias(f"_n{i}") for i, k in enumerate(keys)],
+            F.col(value).alias("_initial"))
+        priors = priors.join(start, key_cols, "left")
+        combine = (F.coalesce(F.col("_prior"), F.lit(0)) + F.coalesce(F.col("_initial"), F.lit(0))
+                   if how == "sum" else F.greatest(F.col("_prior"), F.col("_initial")))
+        priors = priors.select(*part_cols, combine.alias("_prior"))
+    joined = keyed.join(priors, part_cols, "left")
     frame_end = Window.currentRow if inclusive else -1
-    within = agg(value).over(Window.partitionBy(*keys, SEGMENT).orderBy(*order)
+    within = agg(value).over(Window.partitionBy(*part_cols).orderBy(*order)
                              .rowsBetween(Window.unboundedPreceding, frame_end))
     if how == "sum":
         result = F.coalesce(F.col("_prior"), F.lit(0)) + F.coalesce(within, F.lit(0))
@@ -83,7 +89,7 @@ def running_aggregate(df: DataFrame, value: str, keys: Sequence[str], order: Seq
             result = F.when(F.col("_prior").isNull() & within.isNull(), None).otherwise(result)
     else:
         result = F.greatest(F.col("_prior"), within)
-    return joined.withColumn(out, result).drop(SEGMENT, "_prior")
+    return joined.withColumn(out, result).select(*df.columns, out)
 
 
 def running_count_per_record(weighted: DataFrame, order: Sequence[str] = ("seq",),
