@@ -25,7 +25,7 @@ def line_table(batches):
                      "timestamp": pa.array(stamps, pa.timestamp("us", tz="UTC"))})
 
 
-F2 = [(0, ["The cat  the", "Dog."]), (5, [" CAT dog ", ""]), (10, ["cat"])]
+THREE_BATCHES = [(0, ["The cat  the", "Dog."]), (5, [" CAT dog ", ""]), (10, ["cat"])]
 
 
 def run_job(spark, scratch, tables, outputs, seed=None, files_per_trigger=1):
@@ -56,7 +56,7 @@ def micros_rows(df):
 
 
 def test_leaderboard_updates_and_totals_over_three_batches(spark, scratch):
-    tables = [line_table([b]) for b in F2]
+    tables = [line_table([b]) for b in THREE_BATCHES]
     job = run_job(spark, scratch, tables, ("updates", "leaderboard", "totals"))
     board = micros_rows(job.board.read_all())
     b0, b1, b2 = (int((T0 + dt.timedelta(seconds=s)).timestamp() * 1e6) for s in (0, 5, 10))
@@ -86,10 +86,10 @@ def test_leaderboard_matches_brute_force_whatever_the_batching(spark, scratch, d
 
 def test_seed_applied_once_across_restart(spark, scratch):
     seed = spark.createDataFrame([("cat", 5), ("owl", 2)], "word string, count bigint")
-    write_batches(f"{scratch}/in", [line_table([F2[0]]), line_table([F2[1]])])
+    write_batches(f"{scratch}/in", [line_table([THREE_BATCHES[0]]), line_table([THREE_BATCHES[1]])])
     stream = lambda: lines_file_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
     LineCountJob(spark, f"{scratch}/job", seed=seed).run(stream())
-    pq.write_table(line_table([F2[2]]), f"{scratch}/in/part-9999.parquet")
+    pq.write_table(line_table([THREE_BATCHES[2]]), f"{scratch}/in/part-9999.parquet")
     job = LineCountJob(spark, f"{scratch}/job", seed=seed)
     job.run(stream())
     got = rows(job.counts().select("word", "count"))
@@ -99,7 +99,7 @@ def test_seed_applied_once_across_restart(spark, scratch):
 def test_seeded_leaderboard_counts_seed_words(spark, scratch):
     seed = spark.createDataFrame([("cat", 5), ("owl", 2), ("Cat", None), ("owl", 0)],
                                  "word string, count bigint")
-    job = run_job(spark, scratch, [line_table([F2[0]])], ("leaderboard",), seed=seed)
+    job = run_job(spark, scratch, [line_table([THREE_BATCHES[0]])], ("leaderboard",), seed=seed)
     got = [r[1:] for r in micros_rows(job.board.read_all())]
     assert got == [(1, "cat", 6, False), (2, "owl", 2, False), (3, "the", 2, False),
                    (4, "dog.", 1, False), (5, "Cat", 0, False)]

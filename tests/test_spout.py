@@ -19,7 +19,7 @@ def cycle(spark, n):
     return assign_weight(cyclic_source(spark.range(n).withColumnRenamed("id", "seq")))
 
 
-def test_weighted_running_count_f3(spark):
+def test_weighted_running_count_over_the_cycle(spark):
     got = rows(running_count_per_record(cycle(spark, 9)).select("seq", "word", "count"))
     assert [r[2] for r in got] == [10, 1, 1, 1, 20, 2, 2, 2, 30]
 
@@ -31,7 +31,7 @@ def test_segments_do_not_change_running_counts(spark):
     assert rows(narrow) == rows(wide)
 
 
-def test_milestones_f4_skip_jumped_multiples(spark):
+def test_milestones_skip_jumped_multiples(spark):
     keyed = cycle(spark, 4000).select("seq", length_shard("word").alias("shard"), "weight")
     got = rows(progress_milestones(keyed, segment=integer_segment("seq", 333)))
     assert got == [(0, 3999, 1000), (1, 998, 3000), (1, 1998, 6000), (1, 2998, 9000), (1, 3998, 12000)]

@@ -9,15 +9,15 @@ from wordtally.operators.counts import word_counts
 from helpers import rows
 
 # Messages of three batches; the tokens and metrics follow from the word rules.
-F1_VALUES = ["Spark spark stream", "pipeline  Programming", "river, spark ", "", None, "a\tb\nc"]
+THREE_BATCH_MESSAGES = ["Spark spark stream", "pipeline  Programming", "river, spark ", "", None, "a\tb\nc"]
 
 
-def f1(spark):
-    return spark.createDataFrame([(v,) for v in F1_VALUES], "value string")
+def messages(spark):
+    return spark.createDataFrame([(v,) for v in THREE_BATCH_MESSAGES], "value string")
 
 
 def test_tokens_keep_empty_pieces_and_case(spark):
-    toks = tokens.tokenize(f1(spark))
+    toks = tokens.tokenize(messages(spark))
     counts = dict(rows(word_counts(toks)))
     assert counts[""] == 3 and counts["spark"] == 2 and counts["Spark"] == 1
     assert counts["a\tb\nc"] == 1 and counts["river,"] == 1
@@ -25,7 +25,7 @@ def test_tokens_keep_empty_pieces_and_case(spark):
 
 
 def test_metrics_of_messages(spark):
-    toks = tokens.tokenize(f1(spark))
+    toks = tokens.tokenize(messages(spark))
     assert rows(metrics.total_words(toks)) == [(11,)]
     assert rows(metrics.count_by_initial(toks)) == [("2", "4", "1")]
     assert rows(metrics.count_by_initial(toks, letters=("P", "pr"))) == [("0", "0")]

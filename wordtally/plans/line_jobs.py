@@ -97,7 +97,7 @@ def word_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_messages(_words(spark, data_dir))
 
 
-# ---- DuckDB reference SQL over the same tables, used to test the jobs above ----------
+# ---- DuckDB SQL stating what each job above returns, used by the tests --------------
 
 # Lower-casing with Unicode full case mapping: DuckDB's lower maps dotted capital I to a
 # plain i and a final capital sigma to σ, so those two are mapped first.

@@ -78,7 +78,7 @@ def engine_hash_milestones(spark: SparkSession, data_dir: str, every: int = 1000
 
 
 
-# ---- DuckDB reference SQL over the same tables, used to test the jobs above ----------
+# ---- DuckDB SQL stating what each job above returns, used by the tests --------------
 
 # First emission of each seq (earliest time, then smallest word, NULL last) and its weight.
 _FIRST_CTE = """

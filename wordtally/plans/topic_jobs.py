@@ -144,7 +144,7 @@ def land_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
-# ---- DuckDB reference SQL over the same tables, used to test the jobs above ----------
+# ---- DuckDB SQL stating what each job above returns, used by the tests --------------
 
 # Clean word-topic records once per (partition, offset), and their tokens with positions.
 _TOKENS_CTE = """

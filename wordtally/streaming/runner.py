@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -31,12 +31,15 @@ def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], N
     start_batches(stream, process, checkpoint).awaitTermination()
 
 
-def await_any_then_stop(queries: list[StreamingQuery], timeout: float | None = None) -> None:
-    """Wait until any query ends, then stop the others so no output runs alone."""
-    if not queries:
-        return
-    spark = queries[0].sparkSession
+def await_any_then_stop(spark: SparkSession, queries: list[StreamingQuery],
+                        timeout: float | None = None) -> None:
+    """Wait until any query ends, then stop the others so no output runs alone.
+
+    A failed query's error is raised after the others have stopped.
+    """
     try:
+        if any(not q.isActive for q in queries):
+            return
         if timeout is None:
             spark.streams.awaitAnyTermination()
         else:
@@ -45,3 +48,8 @@ def await_any_then_stop(queries: list[StreamingQuery], timeout: float | None = N
         for q in queries:
             if q.isActive:
                 q.stop()
+        spark.streams.resetTerminated()
+        for q in queries:
+            error = q.exception()
+            if error is not None:
+                raise RuntimeError(f"streaming query {q.name or q.id} failed") from error
