@@ -9,6 +9,7 @@ from wordtally.functions.text import batch_start, split_tokens
 from wordtally.operators import sketches
 from wordtally.operators.counts import batch_word_counts, distinct_words, total_from_counts, word_counts
 from wordtally.operators.ranking import rank_all, top_words, top_words_per_group
+from wordtally.operators.running import running_aggregate, time_segment
 from wordtally.operators.tokens import line_words
 from wordtally.session import table_path
 from wordtally.sources.lines import read_lines_table, with_batch_start
@@ -97,6 +98,25 @@ def word_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_messages(_words(spark, data_dir))
 
 
+
+def line_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``batch_start, new_words, known_words`` for each 5-second batch with lines: words
+    first seen in the batch, and distinct words seen up to and including it.
+
+    The running total over batches uses the segmented running sum, so a long stream of
+    batches is not numbered in a single task.
+    """
+    firsts = _batch_words(spark, data_dir).groupBy("word").agg(F.min("batch_start").alias("batch_start"))
+    new = firsts.groupBy("batch_start").agg(F.count(F.lit(1)).alias("_new"))
+    batches = _lines(spark, data_dir).select(batch_start("timestamp").alias("batch_start")).distinct()
+    per_batch = (batches.join(new, "batch_start", "left")
+                 .select("batch_start", F.coalesce("_new", F.lit(0)).cast("bigint").alias("new_words"),
+                         F.lit(0).alias("_all")))
+    grown = running_aggregate(per_batch, "new_words", ["_all"], ["batch_start"],
+                              time_segment("batch_start", 86400), "known_words")
+    return grown.select("batch_start", "new_words", F.col("known_words").cast("bigint").alias("known_words"))
+
+
 # ---- DuckDB SQL stating what each job above returns, used by the tests --------------
 
 # Lower-casing with Unicode full case mapping: DuckDB's lower maps dotted capital I to a
@@ -181,3 +201,11 @@ SELECT word, sum(count)::BIGINT AS count FROM (
     UNION ALL SELECT word, count FROM counts)
 GROUP BY word
 """
+
+LINE_VOCABULARY_GROWTH_SQL = _WORDS_CTE + """
+, firsts AS (SELECT word, min(batch_start) AS batch_start FROM words GROUP BY word),
+new AS (SELECT batch_start, count(*) AS n FROM firsts GROUP BY 1)
+SELECT batch_start, coalesce(n, 0)::BIGINT AS new_words,
+       (sum(coalesce(n, 0)) OVER (ORDER BY batch_start))::BIGINT AS known_words
+FROM (SELECT DISTINCT batch_start FROM lines) LEFT JOIN new USING (batch_start)
+"""

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.text import hour_start
 from wordtally.operators import audit, metrics, records, sketches, tokens
-from wordtally.operators.counts import distinct_words, word_counts
-from wordtally.operators.ranking import top_words
+from wordtally.operators.counts import batch_word_counts, distinct_words, word_counts
+from wordtally.operators.ranking import top_words, top_words_per_group
 from wordtally.operators.upsert import append_new_keys
 from wordtally.session import new_run_folder, table_path
 from wordtally.sources.topic import read_topic_table
@@ -144,6 +144,31 @@ def land_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+
+def top_message_words_per_hour(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """``hour_start, rank, word, count``: the ``k`` most frequent tokens of each hour of
+    record creation time, case-sensitive, the empty token included."""
+    decoded = records.clean_records(_messages(spark, data_dir)).select(
+        hour_start("timestamp").alias("hour_start"), F.col("value").cast("string").alias("value"))
+    counts = batch_word_counts(tokens.tokenize(decoded, keep=("hour_start",)), "hour_start")
+    return top_words_per_group(counts, "hour_start", k)
+
+
+def producer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per producer key of the word topic (NULL for keyless records): records, tokens,
+    and the first and last creation time.
+
+    Token counts come from the split array of each record, so records are not exploded.
+    """
+    recs = records.clean_records(_messages(spark, data_dir)).select(
+        F.col("key").cast("string").alias("key"), "timestamp",
+        F.coalesce(F.size(F.split(F.col("value").cast("string"), " ", -1)), F.lit(0)).alias("_tokens"))
+    return recs.groupBy("key").agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.sum("_tokens").cast("bigint").alias("tokens"),
+        F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at"))
+
+
 # ---- DuckDB SQL stating what each job above returns, used by the tests --------------
 
 # Clean word-topic records once per (partition, offset), and their tokens with positions.
@@ -285,3 +310,21 @@ LANDED_TOPIC_MESSAGES_SQL = """
 SELECT DISTINCT ON (partition, "offset") partition, "offset", key, value, "timestamp"
 FROM word_messages WHERE topic = 'word-topic'
 """
+
+TOP_MESSAGE_WORDS_PER_HOUR_SQL = _TOKENS_CTE + """
+, hourly AS (
+    SELECT make_timestamptz(epoch_us(d."timestamp") - epoch_us(d."timestamp") % 3600000000) AS hour_start,
+           token AS word, count(*)::BIGINT AS count
+    FROM toks JOIN decoded d USING (partition, "offset") GROUP BY ALL
+)
+SELECT hour_start, rank::INTEGER AS rank, word, count FROM (
+    SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY count DESC, word) AS rank FROM hourly)
+WHERE rank <= 10
+"""
+
+PRODUCER_ACTIVITY_SQL = _TOKENS_CTE + """
+SELECT key, count(*)::BIGINT AS records,
+       sum(coalesce(len(string_split(value, ' ')), 0))::BIGINT AS tokens,
+       min("timestamp") AS first_at, max("timestamp") AS last_at
+FROM decoded GROUP BY key
+"""
