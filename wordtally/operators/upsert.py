@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtally.operators.records import one_per_key
+
 
 def _read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
@@ -31,22 +33,18 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, table: str,
     broadcast.
     """
     keys = list(keys)
-    fresh = rows.dropDuplicates(keys).persist()
-    try:
-        stored = _read_if_present(spark, table, rows.schema)
-        if stored is not None:
-            stored_keys = stored.select(*keys)
-            if range_key:
-                groups = [k for k in keys if k != range_key]
-                ranges = fresh.groupBy(*groups).agg(F.min(range_key).alias("_lo"),
-                                                    F.max(range_key).alias("_hi"))
-                stored_keys = (stored_keys.join(F.broadcast(ranges), groups)
-                               .where(F.col(range_key).between(F.col("_lo"), F.col("_hi")))
-                               .select(*keys))
-            fresh_new = fresh.join(stored_keys, keys, "left_anti")
-        else:
-            fresh_new = fresh
-        fresh_new.write.mode("append").parquet(table)
-    finally:
-        fresh.unpersist()
+    fresh = one_per_key(rows, keys)
+    stored = _read_if_present(spark, table, rows.schema)
+    if stored is not None:
+        stored_keys = stored.select(*keys)
+        if range_key:
+            # Copies do not change a range, so it comes from the raw rows' keys alone.
+            groups = [k for k in keys if k != range_key]
+            ranges = rows.groupBy(*groups).agg(F.min(range_key).alias("_lo"),
+                                               F.max(range_key).alias("_hi"))
+            stored_keys = (stored_keys.join(F.broadcast(ranges), groups)
+                           .where(F.col(range_key).between(F.col("_lo"), F.col("_hi")))
+                           .select(*keys))
+        fresh = fresh.join(stored_keys, keys, "left_anti")
+    fresh.write.mode("append").parquet(table)
     return spark.read.schema(rows.schema).parquet(table)

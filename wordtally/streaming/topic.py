@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from wordtally.functions.text import decode_utf8
 from wordtally.operators.counts import word_counts
 from wordtally.operators.metrics import INITIAL_LETTERS, LENGTH_NAMES, token_metric_sums
-from wordtally.operators.records import RECORD_KEY, is_clean
+from wordtally.operators.records import RECORD_KEY, is_clean, one_per_key
 from wordtally.operators.tokens import tokenize
 from wordtally.sources.topic import WORD_TOPIC
 from wordtally.streaming.runner import run_until_caught_up, start_batches
@@ -65,9 +65,8 @@ class TopicWordJob:
         records = (batch.where(F.col("topic") == self.topic)
                    .join(F.broadcast(read_up_to), "partition", "left")
                    .where(F.col("_read").isNull() | (F.col("offset") > F.col("_read")))
-                   .select("partition", "offset", "value", is_clean(batch).alias("_clean"))
-                   .dropDuplicates(RECORD_KEY)
-                   .persist())
+                   .select("partition", "offset", "value", is_clean(batch).alias("_clean")))
+        records = one_per_key(records, RECORD_KEY).persist()
         try:
             self.quarantine.write(records.where(~F.col("_clean"))
                                   .select("partition", "offset", "value"), batch_id)
