@@ -37,7 +37,10 @@ def run_job(spark, scratch, tables, outputs, seed=None, files_per_trigger=1):
 
 def brute_force_board(values, stamps, seed=None, k=10):
     """Top k after each batch, by re-sorting every word's count."""
-    counts = Counter(seed or {})
+    counts = Counter()
+    counts.update(seed or {})
+    for word in seed or {}:
+        counts.setdefault(word, 0)
     by_batch = {}
     for v, ts in zip(values, stamps):
         micros = int(ts.timestamp() * 1_000_000)
@@ -109,3 +112,19 @@ def test_no_words_gives_no_board_and_no_total(spark, scratch):
     job = run_job(spark, scratch, [line_table([(0, ["", "   "])])], ("leaderboard", "totals"))
     assert job.board.read_all().count() == 0
     assert job.totals.read_all().count() == 0
+
+
+def test_seeded_leaderboard_matches_brute_force(spark, scratch, data_root):
+    from wordtally.sources.seed import read_seed
+    table = pq.read_table(f"{data_root}/sf0.001/socket_lines.parquet").sort_by("timestamp")
+    seed_rows = pq.read_table(f"{data_root}/sf0.001/seed_counts.parquet").to_pylist()
+    seed = Counter()
+    for r in seed_rows:
+        seed[r["word"]] += r["count"] or 0
+    for r in seed_rows:  # a word listed only with NULL or 0 still exists, at 0
+        seed.setdefault(r["word"], 0)
+    want = brute_force_board(table.column("value").to_pylist(), table.column("timestamp").to_pylist(),
+                             seed=dict(seed))
+    seed_df = read_seed(spark, f"{data_root}/sf0.001/seed_counts.parquet")
+    job = run_job(spark, scratch, [table], ("leaderboard",), seed=seed_df)
+    assert sorted(micros_rows(job.board.read_all(["batch_start"]))) == sorted(want)
