@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtally.session import shared_folder
+
 
 def count_order(count: str = "count", word: str = "word") -> list[Column]:
     """Highest count first; ties by word ascending, which is code point order."""
@@ -49,6 +51,7 @@ def rank_all(counts: DataFrame, rank_type: str = "bigint") -> DataFrame:
     checkpointed so that both passes see the same partitioning; the offsets table has
     one row per partition and is broadcast.
     """
+    shared_folder(counts.sparkSession)  # checkpoint() needs the shared folder
     tagged = (counts.orderBy(*count_order())
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_row_id", F.monotonically_increasing_id())
