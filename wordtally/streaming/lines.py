@@ -15,6 +15,10 @@ interval can only reach the top k where its count is at least ``L``. Intervals b
 the bound at their start are dropped, the rest are expanded to their batches and
 filtered again, and each batch ranks its few survivors. Work follows the number of
 words near the top, not vocabulary size times batches.
+
+Tables with one row per 5-second batch (numbering, running totals, the bound) are
+ordered in a single task: their size is set by the time a micro-batch spans (17,280
+rows per day), not by the data volume. Cutting them by day was measured slower.
 """
 
 from __future__ import annotations
