@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.text import batch_start
 from wordtally.operators.counts import TOTAL_LABEL
+from wordtally.operators.partitioning import spread
 from wordtally.operators.ranking import count_order
 from wordtally.operators.tokens import line_words
 from wordtally.sources.seed import seed_state
@@ -92,7 +93,7 @@ class LineCountJob:
     # ---- one micro-batch ---------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         prior, summary = self._prior(batch_id)
-        lines = batch.select(batch_start("timestamp").alias("batch_start"), "value").persist()
+        lines = spread(batch.select(batch_start("timestamp").alias("batch_start"), "value")).persist()
         try:
             self._process(lines, prior, summary, batch_id)
         finally:
@@ -121,6 +122,8 @@ class LineCountJob:
             if "leaderboard" in self.outputs:
                 board = self._leaderboard(updates, batches, prior, summary)
                 self.board.write(board, batch_id)
+                for cached in self._cached:
+                    cached.unpersist()
                 # The k-th count of the micro-batch's last leaderboard, read back from
                 # the written rows rather than recomputed.
                 written = self.board.read_batch(batch_id)
@@ -147,7 +150,7 @@ class LineCountJob:
         indexed = batches.select("batch_start", (F.dense_rank().over(Window.orderBy("batch_start")) - 1)
                                  .alias("idx")).persist()
         last_idx = indexed.agg(F.max("idx").alias("_last"))
-        upd = updates.join(indexed, "batch_start").select("word", "idx", "count", "is_new")
+        upd = updates.join(indexed, "batch_start").select("word", "idx", "count", "is_new").persist()
         # Lower bound L(idx) on the k-th best count: running max of the k-th best count
         # among each batch's updated words, and of the floor carried from earlier batches.
         kth_updated = (upd.withColumn("_r", F.row_number().over(
@@ -191,6 +194,7 @@ class LineCountJob:
         board = (top.join(known, "idx").join(indexed, "idx")
                  .select("batch_start", F.col("rank").cast("int").alias("rank"), "word", "count",
                          (F.col("_known") > k).alias("more")))
+        self._cached = [indexed, upd, bound]
         return board
 
     def _commit(self, prior: DataFrame, summary: DataFrame, updates: DataFrame,
