@@ -8,7 +8,8 @@ from wordtally.operators.counts import word_counts
 
 from helpers import rows
 
-# Messages of three batches; the tokens and metrics follow from the word rules.
+# Messages of three batches, made up for the test; the tokens and metrics follow from
+# the word rules.
 THREE_BATCH_MESSAGES = ["Spark spark stream", "pipeline  Programming", "river, spark ", "", None, "a\tb\nc"]
 
 
@@ -57,6 +58,7 @@ def test_line_words_lower_after_split(spark):
 
 
 def test_utf8_validity(spark):
+    # Byte strings made up for the test: overlong, surrogate and cut sequences are invalid.
     values = [b"ok", b"\xc3\x28", b"\xc0\xaf", b"\xed\xa0\x80", b"\xe2\x82", b"", None,
               "ẞ😀".encode()]
     df = spark.createDataFrame([(bytearray(v) if v is not None else None,) for v in values], "b binary")

@@ -28,6 +28,7 @@ def topic_table(records_):
     })
 
 
+# Records made up for the test, including a value that is deliberately not UTF-8.
 BATCHES = [
     [(0, 0, b"Spark spark stream"), (0, 1, b"pipeline  Programming"), (1, 0, b"river, spark ")],
     # offset (0, 1) delivered again, a bad value, another topic, an empty and a NULL value
