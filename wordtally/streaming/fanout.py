@@ -42,3 +42,20 @@ def multi_metric_fanout(words: DataFrame, checkpoint_root: str | None = None, fm
     metrics = sink_update(live_metrics(words, col), fmt, checkpoint(names[1]), trigger,
                           query_name=names[1] if fmt == "memory" else None)
     return [counts, metrics]
+
+
+def checkpointed_counts(words: DataFrame, checkpoint: str, output: str, col: str = "word",
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Running word counts kept in Spark's checkpointed state store.
+
+    Each trigger writes the complete table to ``output/batch_id=<id>``; a retried
+    trigger overwrites its own folder. Restarting on the same ``checkpoint`` resumes
+    the counts where they stopped. Read the newest folder for the current table.
+    """
+    def write(table: DataFrame, batch_id: int) -> None:
+        table.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+    return (running_word_counts(words, col).writeStream.outputMode("complete")
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start())
