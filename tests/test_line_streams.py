@@ -128,3 +128,19 @@ def test_seeded_leaderboard_matches_brute_force(spark, scratch, data_root):
     seed_df = read_seed(spark, f"{data_root}/sf0.001/seed_counts.parquet")
     job = run_job(spark, scratch, [table], ("leaderboard",), seed=seed_df)
     assert sorted(micros_rows(job.board.read_all(["batch_start"]))) == sorted(want)
+
+
+def test_arrival_batches_follow_micro_batches(spark, scratch):
+    # All lines carry one receive time; only the arrival order separates the batches.
+    tables = [line_table([(0, lines)]) for _, lines in THREE_BATCHES]
+    write_batches(f"{scratch}/in", tables)
+    job = LineCountJob(spark, f"{scratch}/job", outputs=("leaderboard",), by_arrival=True)
+    job.run(lines_file_stream(spark, f"{scratch}/in", max_files_per_trigger=1))
+    board = job.board.read_all(["batch_start"]).orderBy("batch_start", "rank").collect()
+    per_batch = {}
+    for r in board:
+        per_batch.setdefault(r["batch_start"], []).append((r["word"], r["count"]))
+    assert list(per_batch.values()) == [
+        [("the", 2), ("cat", 1), ("dog.", 1)],
+        [("cat", 2), ("the", 2), ("dog", 1), ("dog.", 1)],
+        [("cat", 3), ("the", 2), ("dog", 1), ("dog.", 1)]]

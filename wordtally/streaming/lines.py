@@ -50,10 +50,17 @@ class LineCountJob:
     ``folder`` holds the streaming checkpoint, the state versions and the outputs.
     ``seed`` (``word, count`` rows) is the initial state, applied once: it is read
     only by the first batch, and a restart continues from the stored state.
+
+    By default a line's batch is its receive time cut to 5 seconds. With
+    ``by_arrival`` every micro-batch is one batch, labelled with its trigger time:
+    started with a 5-second processing-time trigger on a live source, this cuts the
+    stream by the wall clock at arrival. Intervals without lines run no micro-batch
+    and so print nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: DataFrame | None = None,
-                 outputs: tuple[str, ...] = (), k: int = 10, label: str = TOTAL_LABEL):
+                 outputs: tuple[str, ...] = (), k: int = 10, label: str = TOTAL_LABEL,
+                 by_arrival: bool = False):
         unknown = set(outputs) - set(OUTPUTS)
         if unknown:
             raise ValueError(f"unknown outputs {sorted(unknown)}")
@@ -63,6 +70,7 @@ class LineCountJob:
         self.outputs = outputs
         self.k = k
         self.label = label
+        self.by_arrival = by_arrival
         self.checkpoint = f"{self.folder}/checkpoint"
         self.state = VersionedTable(spark, f"{self.folder}/state/words", STATE_SCHEMA)
         self.summary = VersionedTable(spark, f"{self.folder}/state/summary", SUMMARY_SCHEMA)
@@ -93,7 +101,8 @@ class LineCountJob:
     # ---- one micro-batch ---------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         prior, summary = self._prior(batch_id)
-        lines = spread(batch.select(batch_start("timestamp").alias("batch_start"), "value")).persist()
+        when = F.current_timestamp() if self.by_arrival else batch_start("timestamp")
+        lines = spread(batch.select(when.alias("batch_start"), "value")).persist()
         try:
             self._process(lines, prior, summary, batch_id)
         finally:
