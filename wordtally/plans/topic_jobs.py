@@ -94,8 +94,14 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_message_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row ``distinct_tokens``: distinct tokens, the empty token counting as one."""
-    return distinct_words(_tokens(spark, data_dir), out="distinct_tokens")
+    """One row ``distinct_tokens``: distinct tokens, the empty token counting as one.
+
+    Copies of a record add no new token, so the records are not de-duplicated first.
+    """
+    messages = _messages(spark, data_dir)
+    delivered = messages.where(F.col("topic") == "word-topic").where(records.is_clean(messages))
+    toks = tokens.tokenize(delivered.select(F.col("value").cast("string").alias("value")))
+    return distinct_words(toks, out="distinct_tokens")
 
 
 def approx_top_message_words(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
