@@ -32,3 +32,25 @@ def test_spread_only_widens_narrow_inputs(spark):
     assert spread(narrow, 4).rdd.getNumPartitions() == 4
     wide = spark.range(100).repartition(6)
     assert spread(wide, 4).rdd.getNumPartitions() == 6
+
+
+def test_hash_milestones_follow_physical_placement(spark, data_root):
+    from wordtally.plans.spout_jobs import engine_hash_milestones
+    from wordtally.sources.spout import read_spout_table
+    tuples = read_spout_table(spark, f"{data_root}/sf0.001/spout_tuples.parquet").collect()
+    first = {}
+    for r in tuples:
+        key = (r["emitted_at"], r["word"] is None, r["word"] or "")
+        if r["seq"] not in first or key < first[r["seq"]][0]:
+            first[r["seq"]] = (key, r["word"])
+    words = spark.createDataFrame([(w,) for w in {w for _, w in first.values()}], "word string")
+    shard_of = dict(rows(partition_by_word(words).select("word", F.spark_partition_id())))
+    totals, want = {0: 0, 1: 0}, []
+    for seq in sorted(first):
+        word = first[seq][1]
+        shard = shard_of[word]
+        totals[shard] += 10 if word == "dog" else 1
+        if totals[shard] % 1000 == 0:
+            want.append((shard, seq, totals[shard]))
+    assert rows(engine_hash_milestones(spark, f"{data_root}/sf0.001")) == sorted(want)
+    assert want
