@@ -17,13 +17,26 @@ DEFAULT_CONF = {
 }
 
 
+# Keeps streaming aggregation state in RocksDB on local disk (checkpointed to the
+# shared folder) rather than in executor memory, for vocabularies that do not fit.
+ROCKSDB_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(app_name: str = "wordtally", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the defaults above plus ``conf``."""
+                  conf: dict[str, str] | None = None, rocksdb_state: bool = False) -> SparkSession:
+    """Create or reuse a session with the defaults above plus ``conf``.
+
+    ``rocksdb_state`` selects the RocksDB state store for the jobs in
+    :mod:`wordtally.streaming.fanout`; it must be chosen before a query first starts.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(ROCKSDB_STATE_CONF if rocksdb_state else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
