@@ -110,42 +110,53 @@ class LineCountJob:
 
     def _process(self, lines: DataFrame, prior: DataFrame, summary: DataFrame, batch_id: int) -> None:
         words = line_words(lines, keep=("batch_start",))
-        per_batch = words.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n"))
-        known = prior.select("word", F.col("count").alias("_prior"))
-        running = F.sum("n").over(Window.partitionBy("word").orderBy("batch_start")
-                                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        updates = (per_batch.join(known, "word", "left")
-                   .select("batch_start", "word", "n",
-                           (F.coalesce("_prior", F.lit(0)) + running).cast("bigint").alias("count"),
-                           F.col("_prior").isNull().alias("is_new"))
-                   .persist())
+        per_batch = words.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n")).persist()
+        cached = [per_batch]
         try:
-            if "updates" in self.outputs:
-                self.updates.write(updates.select("batch_start", "word", "count"), batch_id)
             batches = lines.groupBy("batch_start").agg(F.count(F.lit(1)).alias("lines"))
-            totals = self._totals(updates, batches, summary)
             if "totals" in self.outputs:
+                totals = self._totals(per_batch, batches, summary)
                 self.totals.write(totals.where(F.col("total") > 0).select(
                     "batch_start", F.lit(self.label).alias("label"), "total"), batch_id)
             floor = None
-            if "leaderboard" in self.outputs:
-                board = self._leaderboard(updates, batches, prior, summary)
-                self.board.write(board, batch_id)
-                for cached in self._cached:
-                    cached.unpersist()
-                # The k-th count of the micro-batch's last leaderboard, read back from
-                # the written rows rather than recomputed.
-                written = self.board.read_batch(batch_id)
-                last = written.agg(F.max("batch_start").alias("batch_start"))
-                floor = (written.join(last, "batch_start").where(F.col("rank") == self.k)
-                         .select(F.col("count").alias("_kth_last")))
-            self._commit(prior, summary, updates, floor, batch_id)
+            if "updates" in self.outputs or "leaderboard" in self.outputs:
+                updates = self._running(per_batch, prior).persist()
+                cached.append(updates)
+                if "updates" in self.outputs:
+                    self.updates.write(updates.select("batch_start", "word", "count"), batch_id)
+                if "leaderboard" in self.outputs:
+                    board, board_tables = self._leaderboard(updates, batches, prior, summary)
+                    cached.extend(board_tables)
+                    self.board.write(board, batch_id)
+                    # The k-th count of the micro-batch's last leaderboard, read back from
+                    # the written rows rather than recomputed.
+                    written = self.board.read_batch(batch_id)
+                    last = written.agg(F.max("batch_start").alias("batch_start"))
+                    floor = (written.join(last, "batch_start").where(F.col("rank") == self.k)
+                             .select(F.col("count").alias("_kth_last")))
+            self._commit(prior, summary, per_batch, floor, batch_id)
         finally:
-            updates.unpersist()
+            for df in cached:
+                df.unpersist()
+
+    @staticmethod
+    def _running(per_batch: DataFrame, prior: DataFrame) -> DataFrame:
+        """Each word's running count after every batch of the micro-batch it occurs in.
+
+        One row per (batch, word): a word's window holds at most one row per 5-second
+        batch, so even the hottest word stays small.
+        """
+        known = prior.select("word", F.col("count").alias("_prior"))
+        running = F.sum("n").over(Window.partitionBy("word").orderBy("batch_start")
+                                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return (per_batch.join(known, "word", "left")
+                .select("batch_start", "word", "n",
+                        (F.coalesce("_prior", F.lit(0)) + running).cast("bigint").alias("count"),
+                        F.col("_prior").isNull().alias("is_new")))
 
-    def _totals(self, updates: DataFrame, batches: DataFrame, summary: DataFrame) -> DataFrame:
+    def _totals(self, per_batch_words: DataFrame, batches: DataFrame, summary: DataFrame) -> DataFrame:
         """Words received up to each batch of the micro-batch (one row per batch)."""
-        per_batch = updates.groupBy("batch_start").agg(F.sum("n").alias("_words"))
+        per_batch = per_batch_words.groupBy("batch_start").agg(F.sum("n").alias("_words"))
         prior_total = summary.select(F.col("total").alias("_prior_total"))
         cumulative = F.sum(F.coalesce("_words", F.lit(0))).over(
             Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -153,7 +164,8 @@ class LineCountJob:
                 .select("batch_start", (F.col("_prior_total") + cumulative).cast("bigint").alias("total")))
 
     def _leaderboard(self, updates: DataFrame, batches: DataFrame, prior: DataFrame,
-                     summary: DataFrame) -> DataFrame:
+                     summary: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+        """Top k after each batch, and the tables cached to build it."""
         k = self.k
         # Batches of this micro-batch numbered 0..m-1; one row per 5-second batch.
         indexed = batches.select("batch_start", (F.dense_rank().over(Window.orderBy("batch_start")) - 1)
@@ -203,30 +215,28 @@ class LineCountJob:
         board = (top.join(known, "idx").join(indexed, "idx")
                  .select("batch_start", F.col("rank").cast("int").alias("rank"), "word", "count",
                          (F.col("_known") > k).alias("more")))
-        self._cached = [indexed, upd, bound]
-        return board
+        return board, [indexed, upd, bound]
 
-    def _commit(self, prior: DataFrame, summary: DataFrame, updates: DataFrame,
+    def _commit(self, prior: DataFrame, summary: DataFrame, per_batch: DataFrame,
                 floor: DataFrame | None, batch_id: int) -> None:
-        latest = updates.groupBy("word").agg(F.max("count").alias("_count"),
-                                             F.max("batch_start").alias("_last"),
-                                             F.sum("n").alias("_n"),
-                                             F.max(F.col("is_new").cast("int")).alias("_new"))
+        latest = per_batch.groupBy("word").agg(F.sum("n").alias("_n"), F.max("batch_start").alias("_last"))
         merged = (prior.join(latest, "word", "full")
-                  .select("word", F.coalesce("_count", "count").cast("bigint").alias("count"),
+                  .select("word", (F.coalesce("count", F.lit(0)) + F.coalesce("_n", F.lit(0)))
+                          .cast("bigint").alias("count"),
                           F.coalesce("_last", "last_batch").alias("last_batch")))
-        delta = latest.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_n"),
-                           F.coalesce(F.sum("_new"), F.lit(0)).alias("_new"))
-        new_summary = summary.crossJoin(delta)
+        stored = self.state.write(merged, batch_id)
+        # The state only gains words, so its size is the number of words known so far.
+        added = per_batch.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("_n"))
+        known = stored.agg(F.count(F.lit(1)).alias("_words"))
+        new_summary = summary.crossJoin(added).crossJoin(known)
         if floor is not None:
             new_summary = new_summary.crossJoin(floor.agg(F.max("_kth_last").alias("_kth_last")))
             floor_col = F.greatest(F.col("floor"), F.coalesce("_kth_last", F.lit(0)))
         else:
             floor_col = F.col("floor")
         new_summary = new_summary.select((F.col("total") + F.col("_n")).cast("bigint").alias("total"),
-                                         (F.col("words") + F.col("_new")).cast("bigint").alias("words"),
+                                         F.col("_words").cast("bigint").alias("words"),
                                          floor_col.cast("bigint").alias("floor"))
-        self.state.write(merged, batch_id)
         self.summary.write(new_summary.coalesce(1), batch_id)
 
     # ---- running -------------------------------------------------------------------
