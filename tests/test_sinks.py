@@ -73,3 +73,13 @@ def test_milestone_log_line(spark):
     df = spark.createDataFrame([(1, 998, 3000), (0, 3999, 1000)], "shard int, seq bigint, total bigint")
     assert [r.log_line for r in milestone_log_lines(df).collect()] == [
         "counted [3,000] words [shard=1]", "counted [1,000] words [shard=0]"]
+
+
+def test_sink_preview_prints_ten_rows_and_a_marker(spark, scratch, capfd):
+    from wordtally.streaming.sinks import sink_preview
+    write_batches(f"{scratch}/in", [pa.table({"value": pa.array(["l k j i h g f e d c b a"], pa.string())})])
+    words = tokenize(file_stream(spark, f"{scratch}/in", "value string"))
+    q = sink_preview(words, n=10, checkpoint=f"{scratch}/ckpt", trigger={"availableNow": True})
+    q.awaitTermination()
+    printed = capfd.readouterr().out
+    assert printed.count("('") == 10 and "..." in printed and "Batch: 0" in printed
