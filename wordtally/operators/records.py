@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import decode_utf8, utf8_ok
@@ -32,7 +32,7 @@ def topic_records(messages: DataFrame, topic: str = WORD_TOPIC) -> DataFrame:
     return one_per_key(messages.where(F.col("topic") == topic), RECORD_KEY)
 
 
-def is_clean(messages: DataFrame) -> "F.Column":
+def is_clean() -> Column:
     """Key and value are both NULL or well-formed UTF-8."""
     return utf8_ok("key") & utf8_ok("value")
 
@@ -43,13 +43,12 @@ def clean_records(messages: DataFrame, topic: str = WORD_TOPIC) -> DataFrame:
     Validity is a property of the bytes, equal across copies, so the check runs before
     the de-duplication and less data is shuffled.
     """
-    return topic_records(messages.where(F.col("topic") == topic).where(is_clean(messages)), topic)
+    return topic_records(messages.where(is_clean()), topic)
 
 
 def quarantined_records(messages: DataFrame, topic: str = WORD_TOPIC) -> DataFrame:
     """Records of ``topic`` that cannot be decoded: ``partition, offset, value`` as bytes."""
-    bad = messages.where(F.col("topic") == topic).where(~is_clean(messages))
-    return topic_records(bad, topic).select("partition", "offset", "value")
+    return topic_records(messages.where(~is_clean()), topic).select("partition", "offset", "value")
 
 
 def decode_key_value(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

@@ -15,7 +15,7 @@ from wordtally.operators.counts import batch_word_counts, distinct_words, word_c
 from wordtally.operators.ranking import top_words, top_words_per_group
 from wordtally.operators.upsert import append_new_keys
 from wordtally.session import new_run_folder, table_path
-from wordtally.sources.topic import read_topic_table
+from wordtally.sources.topic import WORD_TOPIC, read_topic_table
 
 TABLE = "word_messages"
 
@@ -99,7 +99,7 @@ def distinct_message_words(spark: SparkSession, data_dir: str) -> DataFrame:
     Copies of a record add no new token, so the records are not de-duplicated first.
     """
     messages = _messages(spark, data_dir)
-    delivered = messages.where(F.col("topic") == "word-topic").where(records.is_clean(messages))
+    delivered = messages.where(F.col("topic") == WORD_TOPIC).where(records.is_clean())
     toks = tokens.tokenize(delivered.select(F.col("value").cast("string").alias("value")))
     return distinct_words(toks, out="distinct_tokens")
 
@@ -133,7 +133,7 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     record late: the scan runs over all delivered rows, and only the late rows found
     are de-duplicated, which saves a shuffle of the whole topic.
     """
-    delivered = _messages(spark, data_dir).where(F.col("topic") == "word-topic")
+    delivered = _messages(spark, data_dir).where(F.col("topic") == WORD_TOPIC)
     return records.one_per_key(audit.late_records(delivered), records.RECORD_KEY)
 
 
@@ -149,7 +149,7 @@ def land_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     table read back after both; the rerun adds nothing.
     """
     table = new_run_folder(spark, "landed_topic") + "/records"
-    landed = _messages(spark, data_dir).where(F.col("topic") == "word-topic").select(
+    landed = _messages(spark, data_dir).where(F.col("topic") == WORD_TOPIC).select(
         "partition", "offset", "key", "value", "timestamp")
     for _ in range(2):
         stored = append_new_keys(spark, landed, table, ["partition", "offset"], range_key="offset")

@@ -65,7 +65,7 @@ class TopicWordJob:
         records = (batch.where(F.col("topic") == self.topic)
                    .join(F.broadcast(read_up_to), "partition", "left")
                    .where(F.col("_read").isNull() | (F.col("offset") > F.col("_read")))
-                   .select("partition", "offset", "value", is_clean(batch).alias("_clean")))
+                   .select("partition", "offset", "value", is_clean().alias("_clean")))
         records = one_per_key(records, RECORD_KEY).persist()
         try:
             self.quarantine.write(records.where(~F.col("_clean"))
