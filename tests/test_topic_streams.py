@@ -52,3 +52,19 @@ def test_stream_equals_batch_and_survives_restart(spark, scratch):
     assert rows(metrics.total_words(batch_tokens)) == [(11,)]
     quarantined = rows(job.quarantine.read_all().select("partition", "offset"))
     assert quarantined == [(0, 2)]
+
+
+def test_landing_resumes_after_offsets_read(spark, scratch):
+    from wordtally.operators.records import topic_records
+    from wordtally.streaming.topic import TopicLandingJob
+    write_batches(f"{scratch}/in", [topic_table(BATCHES[0]), topic_table(BATCHES[1])])
+    stream = lambda: topic_file_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
+    TopicLandingJob(spark, f"{scratch}/job").run(stream())
+    write_batches(f"{scratch}/in2", [topic_table(BATCHES[2])])
+    shutil.copy(f"{scratch}/in2/part-0000.parquet", f"{scratch}/in/part-0009.parquet")
+    job = TopicLandingJob(spark, f"{scratch}/job")
+    job.run(stream())
+    want = topic_records(spark.read.parquet(f"{scratch}/in"))
+    assert rows(job.landed().select("partition", "offset", "value")) == rows(
+        want.select("partition", "offset", "value"))
+    assert job.landed().count() == 7

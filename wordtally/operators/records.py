@@ -59,3 +59,10 @@ def decode_key_value(records: DataFrame, keep: tuple[str, ...] = ("partition", "
 def decoded_messages(messages: DataFrame, topic: str = WORD_TOPIC) -> DataFrame:
     """``partition, offset, key, value`` of the clean records of ``topic``."""
     return decode_key_value(clean_records(messages, topic))
+
+
+def decode_with_quarantine(messages: DataFrame, quarantine: str, topic: str = WORD_TOPIC) -> DataFrame:
+    """Write the records of ``topic`` that are not UTF-8 to the Parquet table
+    ``quarantine`` and return the decoded rest (``partition, offset, key, value``)."""
+    quarantined_records(messages, topic).write.mode("overwrite").parquet(quarantine)
+    return decoded_messages(messages, topic)

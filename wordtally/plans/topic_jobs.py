@@ -15,7 +15,8 @@ from wordtally.operators.counts import batch_word_counts, distinct_words, word_c
 from wordtally.operators.ranking import top_words, top_words_per_group
 from wordtally.operators.upsert import append_new_keys
 from wordtally.session import new_run_folder, table_path
-from wordtally.sources.topic import WORD_TOPIC, read_topic_table
+from wordtally.sources.topic import WORD_TOPIC, read_topic_table, topic_file_stream
+from wordtally.streaming.topic import TopicLandingJob
 
 TABLE = "word_messages"
 
@@ -34,18 +35,31 @@ def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of topic word-topic with the source's seven columns, each record once."""
-    return records.topic_records(_messages(spark, data_dir))
+    """Records of topic word-topic with the source's seven columns, each record once.
+
+    The stored records are read as a stream by a landing job that keeps the highest
+    offset read per partition, so a restart on its folder resumes after them.
+    """
+    job = TopicLandingJob(spark, new_run_folder(spark, "topic_landing"))
+    job.run(topic_file_stream(spark, table_path(data_dir, TABLE)))
+    return job.landed()
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``partition, offset, key, value`` with key and value decoded from UTF-8."""
-    return _decoded(spark, data_dir)
+    """``partition, offset, key, value`` with key and value decoded from UTF-8.
+
+    Records that are not UTF-8 are written to a quarantine table of this run instead.
+    """
+    quarantine = new_run_folder(spark, "quarantine") + "/records"
+    return records.decode_with_quarantine(_messages(spark, data_dir), quarantine)
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word-topic records whose key or value is not well-formed UTF-8, bytes unchanged."""
-    return records.quarantined_records(_messages(spark, data_dir))
+    """Word-topic records whose key or value is not well-formed UTF-8, bytes unchanged,
+    written to a quarantine table and read back from it."""
+    quarantine = new_run_folder(spark, "quarantine") + "/records"
+    records.quarantined_records(_messages(spark, data_dir)).write.mode("overwrite").parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ partition count.
 
 One query produces both outputs - the seven metrics as an updated row per trigger
 and the complete word-count table - so they succeed or fail together.
+:class:`TopicLandingJob` lands the records themselves under the same offset rule.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from wordtally.operators.counts import word_counts
 from wordtally.operators.metrics import INITIAL_LETTERS, LENGTH_NAMES, token_metric_sums
 from wordtally.operators.records import RECORD_KEY, is_clean, one_per_key
 from wordtally.operators.tokens import tokenize
-from wordtally.sources.topic import WORD_TOPIC
+from wordtally.sources.topic import TOPIC_SCHEMA, WORD_TOPIC
 from wordtally.streaming.runner import run_until_caught_up, start_batches
 from wordtally.streaming.state import BatchOutput, VersionedTable
 
@@ -113,3 +114,46 @@ class TopicWordJob:
         """The complete word-count table after the last batch."""
         latest = self.words.read_latest()
         return latest if latest is not None else self.spark.createDataFrame([], COUNTS_SCHEMA)
+
+
+class TopicLandingJob:
+    """Land the records of one topic as read, each (partition, offset) once.
+
+    The highest offset read per partition is state: a restart resumes after it, and a
+    redelivered record at or below it is dropped. Each batch's new records are written
+    under its batch id, so a retried batch replaces its own rows.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, topic: str = WORD_TOPIC):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.topic = topic
+        self.checkpoint = f"{self.folder}/checkpoint"
+        self.offsets = VersionedTable(spark, f"{self.folder}/state/offsets", OFFSETS_SCHEMA)
+        self.records = BatchOutput(spark, f"{self.folder}/out/records", TOPIC_SCHEMA)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        offsets = (self.spark.createDataFrame([], OFFSETS_SCHEMA) if batch_id == 0
+                   else self.offsets.read(batch_id - 1))
+        read_up_to = offsets.select("partition", F.col("offset").alias("_read"))
+        fresh = (batch.where(F.col("topic") == self.topic)
+                 .join(F.broadcast(read_up_to), "partition", "left")
+                 .where(F.col("_read").isNull() | (F.col("offset") > F.col("_read")))
+                 .select(*batch.columns))
+        landed = one_per_key(fresh, RECORD_KEY).persist()
+        try:
+            self.records.write(landed, batch_id)
+            read_now = landed.groupBy("partition").agg(F.max("offset").alias("_now"))
+            new_offsets = (offsets.join(read_now, "partition", "full")
+                           .select("partition", F.greatest("offset", "_now").alias("offset")))
+            self.offsets.write(new_offsets.coalesce(1), batch_id)
+        finally:
+            landed.unpersist()
+
+    def run(self, messages: DataFrame) -> None:
+        """Process every record the stream holds now, then stop."""
+        run_until_caught_up(messages, self.process, self.checkpoint)
+
+    def landed(self) -> DataFrame:
+        """Every record landed so far, with the source's seven columns."""
+        return self.records.read_all()
