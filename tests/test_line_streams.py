@@ -144,3 +144,17 @@ def test_arrival_batches_follow_micro_batches(spark, scratch):
         [("the", 2), ("cat", 1), ("dog.", 1)],
         [("cat", 2), ("the", 2), ("dog", 1), ("dog.", 1)],
         [("cat", 3), ("the", 2), ("dog", 1), ("dog.", 1)]]
+
+
+def test_late_line_counts_in_the_latest_emitted_batch(spark, scratch):
+    # The second file holds a line received before the first file's last batch.
+    first = line_table([(0, ["a b"]), (5, ["b"])])
+    second = line_table([(2, ["c"]), (10, ["b"])])
+    job = run_job(spark, scratch, [first, second], ("updates", "totals"))
+    b0, b5, b10 = (int((T0 + dt.timedelta(seconds=s)).timestamp() * 1e6) for s in (0, 5, 10))
+    updates = rows(job.updates.read_all(["batch_start", "word"]).selectExpr(
+        "unix_micros(batch_start)", "word", "count"))
+    assert updates == sorted([(b0, "a", 1), (b0, "b", 1), (b5, "b", 2), (b5, "c", 1), (b10, "b", 3)])
+    totals = rows(job.totals.read_all(["batch_start"]).selectExpr("unix_micros(batch_start)", "total"))
+    assert totals == [(b0, 2), (b5, 4), (b10, 5)]
+    assert rows(job.counts().select("word", "count")) == [("a", 1), ("b", 3), ("c", 1)]

@@ -3,8 +3,10 @@
 One incremental job covers the line-stream outputs: the updated counts of each batch,
 the running total, the top-ten leaderboard after each batch, and the stored
 word-count table. Within a micro-batch the 5-second batches come from the receive
-time, so a micro-batch may hold many of them; lines are expected in receive order
-across micro-batches, as a socket delivers them.
+time, so a micro-batch may hold many of them. Lines normally arrive in receive order,
+as a socket delivers them; a line whose batch an earlier micro-batch already emitted
+is counted in the latest emitted batch, so reported batches are never rewritten with
+later lines.
 
 Leaderboard without a global sort per batch
 -------------------------------------------
@@ -36,7 +38,7 @@ from wordtally.streaming.runner import run_until_caught_up, start_batches
 from wordtally.streaming.state import BatchOutput, VersionedTable
 
 STATE_SCHEMA = "word string, count bigint, last_batch timestamp"
-SUMMARY_SCHEMA = "total bigint, words bigint, floor bigint"
+SUMMARY_SCHEMA = "total bigint, words bigint, floor bigint, last_batch timestamp"
 UPDATES_SCHEMA = "batch_start timestamp, word string, count bigint"
 BOARD_SCHEMA = "batch_start timestamp, rank int, word string, count bigint, more boolean"
 TOTALS_SCHEMA = "batch_start timestamp, label string, total bigint"
@@ -82,7 +84,7 @@ class LineCountJob:
     def _initial(self) -> tuple[DataFrame, DataFrame]:
         if self.seed is None:
             return (self.spark.createDataFrame([], STATE_SCHEMA),
-                    self.spark.createDataFrame([(0, 0, 0)], SUMMARY_SCHEMA))
+                    self.spark.createDataFrame([(0, 0, 0, None)], SUMMARY_SCHEMA))
         words = seed_state(self.seed).select(
             "word", "count", F.lit(None).cast("timestamp").alias("last_batch"))
         # The k-th best seed count is a floor for the first leaderboard.
@@ -90,7 +92,8 @@ class LineCountJob:
             F.min("count").alias("_kth"), F.count(F.lit(1)).alias("_n"))
         summary = words.agg(F.count(F.lit(1)).alias("words")).crossJoin(top).select(
             F.lit(0).cast("bigint").alias("total"), F.col("words").cast("bigint").alias("words"),
-            F.when(F.col("_n") >= self.k, F.col("_kth")).otherwise(0).cast("bigint").alias("floor"))
+            F.when(F.col("_n") >= self.k, F.col("_kth")).otherwise(0).cast("bigint").alias("floor"),
+            F.lit(None).cast("timestamp").alias("last_batch"))
         return words, summary
 
     def _prior(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
@@ -102,7 +105,12 @@ class LineCountJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         prior, summary = self._prior(batch_id)
         when = F.current_timestamp() if self.by_arrival else batch_start("timestamp")
-        lines = spread(batch.select(when.alias("batch_start"), "value")).persist()
+        # A line whose batch an earlier micro-batch already emitted counts in the latest
+        # emitted batch: batches already reported are never rewritten with later lines.
+        closed = summary.select(F.col("last_batch").alias("_closed"))
+        lines = spread(batch.select(when.alias("batch_start"), "value")
+                       .crossJoin(F.broadcast(closed))
+                       .select(F.greatest("batch_start", "_closed").alias("batch_start"), "value")).persist()
         try:
             self._process(lines, prior, summary, batch_id)
         finally:
@@ -134,7 +142,7 @@ class LineCountJob:
                     last = written.agg(F.max("batch_start").alias("batch_start"))
                     floor = (written.join(last, "batch_start").where(F.col("rank") == self.k)
                              .select(F.col("count").alias("_kth_last")))
-            self._commit(prior, summary, per_batch, floor, batch_id)
+            self._commit(prior, summary, per_batch, batches, floor, batch_id)
         finally:
             for df in cached:
                 df.unpersist()
@@ -218,7 +226,7 @@ class LineCountJob:
         return board, [indexed, upd, bound]
 
     def _commit(self, prior: DataFrame, summary: DataFrame, per_batch: DataFrame,
-                floor: DataFrame | None, batch_id: int) -> None:
+                batches: DataFrame, floor: DataFrame | None, batch_id: int) -> None:
         latest = per_batch.groupBy("word").agg(F.sum("n").alias("_n"), F.max("batch_start").alias("_last"))
         merged = (prior.join(latest, "word", "full")
                   .select("word", (F.coalesce("count", F.lit(0)) + F.coalesce("_n", F.lit(0)))
@@ -226,7 +234,8 @@ class LineCountJob:
                           F.coalesce("_last", "last_batch").alias("last_batch")))
         stored = self.state.write(merged, batch_id)
         # The state only gains words, so its size is the number of words known so far.
-        added = per_batch.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("_n"))
+        added = (per_batch.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("_n"))
+                 .crossJoin(batches.agg(F.max("batch_start").alias("_last_batch"))))
         known = stored.agg(F.count(F.lit(1)).alias("_words"))
         new_summary = summary.crossJoin(added).crossJoin(known)
         if floor is not None:
@@ -236,7 +245,8 @@ class LineCountJob:
             floor_col = F.col("floor")
         new_summary = new_summary.select((F.col("total") + F.col("_n")).cast("bigint").alias("total"),
                                          F.col("_words").cast("bigint").alias("words"),
-                                         floor_col.cast("bigint").alias("floor"))
+                                         floor_col.cast("bigint").alias("floor"),
+                                         F.greatest("last_batch", "_last_batch").alias("last_batch"))
         self.summary.write(new_summary.coalesce(1), batch_id)
 
     # ---- running -------------------------------------------------------------------
