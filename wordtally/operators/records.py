@@ -14,9 +14,10 @@ RECORD_KEY = ["partition", "offset"]
 def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """Keep one row of each key.
 
-    Keys here are nearly unique, so a map-side combine would only copy rows; numbering
-    the rows of each key after one shuffle on the key is cheaper, and works for binary
-    payloads, which hash aggregation cannot carry.
+    Planned as a window limited to one row per key: each task first drops the copies
+    it holds itself, then one shuffle on the key brings the rest together. Unlike
+    ``dropDuplicates`` it needs no aggregation buffer, which for binary payloads falls
+    back to a slower sort-based aggregate.
     """
     first = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
     return df.withColumn("_copy", first).where(F.col("_copy") == 1).drop("_copy")
