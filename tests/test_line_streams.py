@@ -158,3 +158,30 @@ def test_late_line_counts_in_the_latest_emitted_batch(spark, scratch):
     totals = rows(job.totals.read_all(["batch_start"]).selectExpr("unix_micros(batch_start)", "total"))
     assert totals == [(b0, 2), (b5, 4), (b10, 5)]
     assert rows(job.counts().select("word", "count")) == [("a", 1), ("b", 3), ("c", 1)]
+
+
+def test_many_micro_batches_with_snapshots_and_a_restart(spark, scratch, data_root):
+    table = pq.read_table(f"{data_root}/sf0.001/socket_lines.parquet").sort_by("timestamp")
+    n = len(table)
+    cuts = [i * n // 7 for i in range(8)]
+    parts = [table.slice(cuts[i], cuts[i + 1] - cuts[i]) for i in range(7)]
+    write_batches(f"{scratch}/in", parts[:4])
+    stream = lambda: lines_file_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
+    outputs = ("updates", "leaderboard", "totals")
+    LineCountJob(spark, f"{scratch}/job", outputs=outputs, snapshot_every=3).run(stream())
+    write_batches(f"{scratch}/in_more", parts[4:])
+    import os
+    import shutil
+    import time
+    now = time.time()
+    for i in range(3):
+        target = f"{scratch}/in/part-{100 + i:04d}.parquet"
+        shutil.copy(f"{scratch}/in_more/part-{i:04d}.parquet", target)
+        os.utime(target, (now + i, now + i))
+    job = LineCountJob(spark, f"{scratch}/job", outputs=outputs, snapshot_every=3)
+    job.run(stream())
+    whole = run_job(spark, f"{scratch}/whole", [table], outputs)
+    assert rows(job.counts()) == rows(whole.counts())
+    assert sorted(micros_rows(job.board.read_all(["batch_start"]))) == sorted(
+        micros_rows(whole.board.read_all(["batch_start"])))
+    assert rows(job.totals.read_all(["batch_start"])) == rows(whole.totals.read_all(["batch_start"]))

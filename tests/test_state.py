@@ -1,0 +1,28 @@
+"""Versioned and keyed state tables."""
+
+import random
+
+from wordtally.streaming.state import KeyedState
+
+from helpers import rows
+
+
+def test_keyed_state_matches_a_dictionary(spark, scratch):
+    rng = random.Random(7)
+    state = KeyedState(spark, f"{scratch}/state", "word string, count bigint", key="word", snapshot_every=3)
+    model, history = {}, []
+    for version in range(8):
+        changed = {f"w{rng.randrange(12)}": rng.randrange(100) for _ in range(4)}
+        prior = (spark.createDataFrame([], "word string, count bigint") if version == 0
+                 else state.read(version - 1))
+        state.write(spark.createDataFrame(list(changed.items()), "word string, count bigint"), version, prior)
+        model.update(changed)
+        history.append(dict(model))
+    for version in (0, 2, 3, 5, 7):
+        assert dict(rows(state.read(version))) == history[version]
+    assert state.latest_version() == 7
+    # A version written again from the same input changes nothing.
+    state.write(spark.createDataFrame(list({"w1": 5}.items()), "word string, count bigint"), 8, state.read(7))
+    again = dict(rows(state.read(8)))
+    state.write(spark.createDataFrame(list({"w1": 5}.items()), "word string, count bigint"), 8, state.read(7))
+    assert dict(rows(state.read(8))) == again == {**history[7], "w1": 5}

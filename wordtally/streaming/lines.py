@@ -35,7 +35,7 @@ from wordtally.operators.ranking import count_order
 from wordtally.operators.tokens import line_words
 from wordtally.sources.seed import seed_state
 from wordtally.streaming.runner import run_until_caught_up, start_batches
-from wordtally.streaming.state import BatchOutput, VersionedTable
+from wordtally.streaming.state import BatchOutput, KeyedState, VersionedTable
 
 STATE_SCHEMA = "word string, count bigint, last_batch timestamp"
 SUMMARY_SCHEMA = "total bigint, words bigint, floor bigint, last_batch timestamp"
@@ -58,11 +58,14 @@ class LineCountJob:
     started with a 5-second processing-time trigger on a live source, this cuts the
     stream by the wall clock at arrival. Intervals without lines run no micro-batch
     and so print nothing.
+
+    The word table is stored as the words each micro-batch changed, with a full
+    snapshot every ``snapshot_every`` micro-batches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: DataFrame | None = None,
                  outputs: tuple[str, ...] = (), k: int = 10, label: str = TOTAL_LABEL,
-                 by_arrival: bool = False):
+                 by_arrival: bool = False, snapshot_every: int = 16):
         unknown = set(outputs) - set(OUTPUTS)
         if unknown:
             raise ValueError(f"unknown outputs {sorted(unknown)}")
@@ -74,7 +77,8 @@ class LineCountJob:
         self.label = label
         self.by_arrival = by_arrival
         self.checkpoint = f"{self.folder}/checkpoint"
-        self.state = VersionedTable(spark, f"{self.folder}/state/words", STATE_SCHEMA)
+        self.state = KeyedState(spark, f"{self.folder}/state/words", STATE_SCHEMA, key="word",
+                                snapshot_every=snapshot_every)
         self.summary = VersionedTable(spark, f"{self.folder}/state/summary", SUMMARY_SCHEMA)
         self.updates = BatchOutput(spark, f"{self.folder}/out/updates", UPDATES_SCHEMA)
         self.board = BatchOutput(spark, f"{self.folder}/out/leaderboard", BOARD_SCHEMA)
@@ -104,6 +108,7 @@ class LineCountJob:
     # ---- one micro-batch ---------------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         prior, summary = self._prior(batch_id)
+        prior = prior.persist()
         when = F.current_timestamp() if self.by_arrival else batch_start("timestamp")
         # A line whose batch an earlier micro-batch already emitted counts in the latest
         # emitted batch: batches already reported are never rewritten with later lines.
@@ -115,6 +120,7 @@ class LineCountJob:
             self._process(lines, prior, summary, batch_id)
         finally:
             lines.unpersist()
+            prior.unpersist()
 
     def _process(self, lines: DataFrame, prior: DataFrame, summary: DataFrame, batch_id: int) -> None:
         words = line_words(lines, keep=("batch_start",))
@@ -228,26 +234,31 @@ class LineCountJob:
     def _commit(self, prior: DataFrame, summary: DataFrame, per_batch: DataFrame,
                 batches: DataFrame, floor: DataFrame | None, batch_id: int) -> None:
         latest = per_batch.groupBy("word").agg(F.sum("n").alias("_n"), F.max("batch_start").alias("_last"))
-        merged = (prior.join(latest, "word", "full")
-                  .select("word", (F.coalesce("count", F.lit(0)) + F.coalesce("_n", F.lit(0)))
-                          .cast("bigint").alias("count"),
-                          F.coalesce("_last", "last_batch").alias("last_batch")))
-        stored = self.state.write(merged, batch_id)
-        # The state only gains words, so its size is the number of words known so far.
-        added = (per_batch.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("_n"))
-                 .crossJoin(batches.agg(F.max("batch_start").alias("_last_batch"))))
-        known = stored.agg(F.count(F.lit(1)).alias("_words"))
-        new_summary = summary.crossJoin(added).crossJoin(known)
-        if floor is not None:
-            new_summary = new_summary.crossJoin(floor.agg(F.max("_kth_last").alias("_kth_last")))
-            floor_col = F.greatest(F.col("floor"), F.coalesce("_kth_last", F.lit(0)))
-        else:
-            floor_col = F.col("floor")
-        new_summary = new_summary.select((F.col("total") + F.col("_n")).cast("bigint").alias("total"),
-                                         F.col("_words").cast("bigint").alias("words"),
-                                         floor_col.cast("bigint").alias("floor"),
-                                         F.greatest("last_batch", "_last_batch").alias("last_batch"))
-        self.summary.write(new_summary.coalesce(1), batch_id)
+        known = prior.select("word", F.col("count").alias("_prior"))
+        changed = (latest.join(known, "word", "left")
+                   .select("word", (F.coalesce("_prior", F.lit(0)) + F.col("_n")).cast("bigint").alias("count"),
+                           F.col("_last").alias("last_batch"), F.col("_prior").isNull().alias("_new"))
+                   .persist())
+        try:
+            # Only the words this micro-batch touched are written (plus periodic snapshots).
+            self.state.write(changed.drop("_new"), batch_id, prior)
+            added = (per_batch.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("_n"))
+                     .crossJoin(batches.agg(F.max("batch_start").alias("_last_batch")))
+                     .crossJoin(changed.agg(F.count_if("_new").alias("_new_words"))))
+            new_summary = summary.crossJoin(added)
+            if floor is not None:
+                new_summary = new_summary.crossJoin(floor.agg(F.max("_kth_last").alias("_kth_last")))
+                floor_col = F.greatest(F.col("floor"), F.coalesce("_kth_last", F.lit(0)))
+            else:
+                floor_col = F.col("floor")
+            new_summary = new_summary.select(
+                (F.col("total") + F.col("_n")).cast("bigint").alias("total"),
+                (F.col("words") + F.col("_new_words")).cast("bigint").alias("words"),
+                floor_col.cast("bigint").alias("floor"),
+                F.greatest("last_batch", "_last_batch").alias("last_batch"))
+            self.summary.write(new_summary.coalesce(1), batch_id)
+        finally:
+            changed.unpersist()
 
     # ---- running -------------------------------------------------------------------
     def run(self, lines: DataFrame) -> None:
@@ -261,7 +272,5 @@ class LineCountJob:
     # ---- results -------------------------------------------------------------------
     def counts(self) -> DataFrame:
         """The stored word-count table ``word, count, last_batch`` after the last batch."""
-        latest = self.state.read_latest()
-        if latest is not None:
-            return latest
-        return self._initial()[0]
+        version = self.state.latest_version()
+        return self._initial()[0] if version is None else self.state.read(version)

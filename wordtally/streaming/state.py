@@ -10,7 +10,7 @@ lineage between batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -115,3 +115,69 @@ class BatchOutput:
             last = emitted.groupBy(*latest_by).agg(F.max("batch_id").alias("batch_id"))
             emitted = emitted.join(last, [*latest_by, "batch_id"], "left_semi")
         return emitted.drop("batch_id")
+
+
+class KeyedState:
+    """A keyed table stored as periodic snapshots plus the rows each batch changed.
+
+    Batch ``n`` writes only its changed rows (``changes/v<n>``); every
+    ``snapshot_every`` batches it writes the whole table instead (``snapshots/v<n>``).
+    Version ``n`` is the newest snapshot at or before ``n`` overlaid with the changes
+    after it, newest row per key winning. A batch's write cost follows what it changed,
+    not the table size; a retried batch rewrites its own version from the same inputs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: str,
+                 snapshot_every: int = 16):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.snapshot_every = snapshot_every
+
+    def _path(self, kind: str, version: int) -> str:
+        return f"{self.root}/{kind}/v{version:012d}"
+
+    def _committed(self, kind: str, version: int) -> bool:
+        return path_exists(self.spark, f"{self._path(kind, version)}/_SUCCESS")
+
+    def _versions(self, kind: str) -> list[int]:
+        fs, hpath = _fs_and_path(self.spark, f"{self.root}/{kind}")
+        if not fs.exists(hpath):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(hpath)]
+        return sorted(int(n[1:]) for n in names if n.startswith("v") and self._committed(kind, int(n[1:])))
+
+    def latest_version(self) -> int | None:
+        """Highest committed version, or None before the first batch."""
+        versions = self._versions("snapshots") + self._versions("changes")
+        return max(versions) if versions else None
+
+    def read(self, version: int) -> DataFrame:
+        """The whole table as of ``version``."""
+        base = [v for v in self._versions("snapshots") if v <= version]
+        if not base:
+            raise RuntimeError(f"no snapshot at or before version {version} under {self.root}")
+        start = base[-1]
+        missing = [v for v in range(start + 1, version + 1) if not self._committed("changes", v)]
+        if missing:
+            raise RuntimeError(f"state changes {missing} missing under {self.root}")
+        snapshot = self.spark.read.schema(self.schema).parquet(self._path("snapshots", start))
+        if version == start:
+            return snapshot
+        rows = snapshot.withColumn("_version", F.lit(start))
+        for v in range(start + 1, version + 1):
+            rows = rows.unionByName(self.spark.read.schema(self.schema)
+                                    .parquet(self._path("changes", v)).withColumn("_version", F.lit(v)))
+        newest = F.row_number().over(Window.partitionBy(self.key).orderBy(F.col("_version").desc()))
+        return rows.withColumn("_newest", newest).where(F.col("_newest") == 1).drop("_newest", "_version")
+
+    def write(self, changed: DataFrame, version: int, prior: DataFrame) -> None:
+        """Store ``version``: ``prior`` (the table as of ``version - 1``) with ``changed``
+        rows replacing or adding theirs."""
+        if version % self.snapshot_every == 0:
+            kept = prior.join(changed.select(self.key), self.key, "left_anti")
+            changed.select(*kept.columns).unionByName(kept).write.mode("overwrite").parquet(
+                self._path("snapshots", version))
+        else:
+            changed.write.mode("overwrite").parquet(self._path("changes", version))
