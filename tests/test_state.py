@@ -18,8 +18,9 @@ def test_keyed_state_matches_a_dictionary(spark, scratch):
         state.write(spark.createDataFrame(list(changed.items()), "word string, count bigint"), version, prior)
         model.update(changed)
         history.append(dict(model))
-    for version in (0, 2, 3, 5, 7):
         assert dict(rows(state.read(version))) == history[version]
+        if version:
+            assert dict(rows(state.read(version - 1))) == history[version - 1]
     assert state.latest_version() == 7
     # A version written again from the same input changes nothing.
     state.write(spark.createDataFrame(list({"w1": 5}.items()), "word string, count bigint"), 8, state.read(7))

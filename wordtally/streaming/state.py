@@ -134,6 +134,7 @@ class KeyedState:
         self.schema = schema
         self.key = key
         self.snapshot_every = snapshot_every
+        self._written: list[tuple[str, int]] = []
 
     def _path(self, kind: str, version: int) -> str:
         return f"{self.root}/{kind}/v{version:012d}"
@@ -179,5 +180,13 @@ class KeyedState:
             kept = prior.join(changed.select(self.key), self.key, "left_anti")
             changed.select(*kept.columns).unionByName(kept).write.mode("overwrite").parquet(
                 self._path("snapshots", version))
+            self._written.append(("snapshots", version))
+            # A retry of the next batch reads this snapshot; a retry of this one reads the
+            # previous snapshot and the changes after it. Older versions this object
+            # wrote are no longer needed.
+            for kind, old in [w for w in self._written if w[1] < version - self.snapshot_every]:
+                delete_path(self.spark, self._path(kind, old))
+                self._written.remove((kind, old))
         else:
             changed.write.mode("overwrite").parquet(self._path("changes", version))
+            self._written.append(("changes", version))
