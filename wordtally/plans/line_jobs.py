@@ -13,6 +13,7 @@ from wordtally.operators.running import running_aggregate, time_segment
 from wordtally.operators.tokens import line_words
 from wordtally.session import table_path
 from wordtally.sources.lines import read_lines_table, with_batch_start
+from wordtally.sources.seed import read_seed, seed_state
 from wordtally.streaming.sinks import topic_messages
 
 TABLE = "socket_lines"
@@ -117,6 +118,21 @@ def line_vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return grown.select("batch_start", "new_words", F.col("known_words").cast("bigint").alias("known_words"))
 
 
+
+def seed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word, seed_count, line_count`` for every seed word: its carried-over count (NULL
+    adding 0) and its occurrences among the lower-cased words of the socket lines.
+
+    Seed words are compared exactly as written, so a capitalized seed word never meets
+    a line word; such words show a line count of 0.
+    """
+    seed = seed_state(read_seed(spark, table_path(data_dir, "seed_counts")))
+    lines = word_counts(_words(spark, data_dir)).withColumnRenamed("count", "_line")
+    return (seed.join(lines, "word", "left")
+            .select("word", F.col("count").alias("seed_count"),
+                    F.coalesce("_line", F.lit(0)).cast("bigint").alias("line_count")))
+
+
 # ---- DuckDB SQL stating what each job above returns, used by the tests --------------
 
 # Lower-casing with Unicode full case mapping: DuckDB's lower maps dotted capital I to a
@@ -209,3 +225,9 @@ SELECT batch_start, coalesce(n, 0)::BIGINT AS new_words,
        (sum(coalesce(n, 0)) OVER (ORDER BY batch_start))::BIGINT AS known_words
 FROM (SELECT DISTINCT batch_start FROM lines) LEFT JOIN new USING (batch_start)
 """
+
+SEED_COVERAGE_SQL = _WORDS_CTE + """
+SELECT s.word, s.seed_count, coalesce(c.count, 0)::BIGINT AS line_count
+FROM (SELECT word, coalesce(sum(count), 0)::BIGINT AS seed_count FROM seed_counts WHERE word IS NOT NULL GROUP BY word) s
+LEFT JOIN counts c USING (word)
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordtally.operators import audit, spout
 from wordtally.operators.counts import weighted_word_counts
@@ -78,6 +79,22 @@ def engine_hash_milestones(spark: SparkSession, data_dir: str, every: int = 1000
 
 
 
+
+def spout_seq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row about the emission numbers: ``rows, seqs, min_seq, max_seq, missing,
+    replayed`` - rows read, distinct seqs, their range, seqs absent from the range, and
+    seqs emitted more than once. The spout's counterpart of the offset summary."""
+    per_seq = _tuples(spark, data_dir).groupBy("seq").agg(F.count(F.lit(1)).alias("_copies"))
+    summary = per_seq.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows"),
+        F.count(F.lit(1)).cast("bigint").alias("seqs"),
+        F.min("seq").alias("min_seq"), F.max("seq").alias("max_seq"),
+        F.count_if(F.col("_copies") > 1).cast("bigint").alias("replayed"))
+    missing = F.coalesce(F.col("max_seq") - F.col("min_seq") + 1 - F.col("seqs"), F.lit(0))
+    return summary.select("rows", "seqs", "min_seq", "max_seq", missing.cast("bigint").alias("missing"),
+                          "replayed")
+
+
 # ---- DuckDB SQL stating what each job above returns, used by the tests --------------
 
 # First emission of each seq (earliest time, then smallest word, NULL last) and its weight.
@@ -143,3 +160,10 @@ SELECT word, count(*)::BIGINT AS rows, count(DISTINCT count)::BIGINT AS counts,
 FROM seed_counts GROUP BY word
 HAVING count(*) > 1 OR count(*) FILTER (count IS NULL) > 0 OR count(*) FILTER (count <= 0) > 0
 """
+
+SPOUT_SEQ_SUMMARY_SQL = """
+SELECT coalesce(sum(c), 0)::BIGINT AS rows, count(*)::BIGINT AS seqs, min(seq) AS min_seq, max(seq) AS max_seq,
+       coalesce(max(seq) - min(seq) + 1 - count(*), 0)::BIGINT AS missing,
+       (count(*) FILTER (c > 1))::BIGINT AS replayed
+FROM (SELECT seq, count(*) AS c FROM spout_tuples GROUP BY seq)
+"""
