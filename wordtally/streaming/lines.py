@@ -200,10 +200,14 @@ class LineCountJob:
         bound = bound.persist()
         # Intervals of constant count: from each update to the next one of the same word,
         # and for words known before this micro-batch, from its start to their first update.
-        nxt = F.lead("idx").over(Window.partitionBy("word").orderBy("idx"))
-        from_updates = upd.select("word", "count", F.col("idx").alias("start"),
-                                  (nxt - 1).alias("stop"))
-        first_update = upd.groupBy("word").agg(F.min("idx").alias("_first"))
+        # One pass per word gives each update's successor and the word's first update.
+        by_word = Window.partitionBy("word").orderBy("idx")
+        runs = upd.select("word", "idx", "count", "is_new",
+                          F.lead("idx").over(by_word).alias("_next"),
+                          F.first("idx").over(by_word).alias("_first")).persist()
+        from_updates = runs.select("word", "count", F.col("idx").alias("start"),
+                                   (F.col("_next") - 1).alias("stop"))
+        first_update = runs.where(F.col("idx") == F.col("_first")).select("word", "_first")
         bound0 = bound.where(F.col("idx") == 0).select(F.col("_bound").alias("_b0"))
         from_prior = (prior.select("word", "count").crossJoin(F.broadcast(bound0))
                       .where(F.col("count") >= F.col("_b0"))
@@ -220,8 +224,8 @@ class LineCountJob:
         rank = F.row_number().over(Window.partitionBy("idx").orderBy(*count_order()))
         top = at_batch.withColumn("rank", rank).where(F.col("rank") <= k)
         # Words known at each batch: those before this micro-batch plus new ones so far.
-        new_words = upd.where("is_new").groupBy("word").agg(F.min("idx").alias("idx")) \
-            .groupBy("idx").agg(F.count(F.lit(1)).alias("_new"))
+        new_words = (runs.where(F.col("is_new") & (F.col("idx") == F.col("_first")))
+                     .groupBy("idx").agg(F.count(F.lit(1)).alias("_new")))
         known = (bound.join(new_words, "idx", "left").select(
             "idx", (F.col("_words0") + F.sum(F.coalesce("_new", F.lit(0))).over(
                 Window.orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
@@ -229,7 +233,7 @@ class LineCountJob:
         board = (top.join(known, "idx").join(indexed, "idx")
                  .select("batch_start", F.col("rank").cast("int").alias("rank"), "word", "count",
                          (F.col("_known") > k).alias("more")))
-        return board, [indexed, upd, bound]
+        return board, [indexed, upd, bound, runs]
 
     def _commit(self, prior: DataFrame, summary: DataFrame, per_batch: DataFrame,
                 batches: DataFrame, floor: DataFrame | None, batch_id: int) -> None:
