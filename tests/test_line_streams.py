@@ -185,3 +185,16 @@ def test_many_micro_batches_with_snapshots_and_a_restart(spark, scratch, data_ro
     assert sorted(micros_rows(job.board.read_all(["batch_start"]))) == sorted(
         micros_rows(whole.board.read_all(["batch_start"])))
     assert rows(job.totals.read_all(["batch_start"])) == rows(whole.totals.read_all(["batch_start"]))
+
+
+def test_text_files_give_one_record_per_line(spark, scratch):
+    import os
+    from wordtally.sources.lines import text_file_stream
+    os.makedirs(f"{scratch}/text")
+    # Lines made up for the test: LF and CR LF line ends, and an empty line.
+    with open(f"{scratch}/text/a.txt", "w", newline="") as fh:
+        fh.write("The cat  the\nDog.\r\n\n")
+    job = LineCountJob(spark, f"{scratch}/job", outputs=("totals",))
+    job.run(text_file_stream(spark, f"{scratch}/text"))
+    assert rows(job.counts().select("word", "count")) == [("cat", 1), ("dog.", 1), ("the", 2)]
+    assert [r["total"] for r in job.totals.read_all().collect()] == [4]
