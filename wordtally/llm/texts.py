@@ -44,7 +44,8 @@ def text_function(make: Callable[[], Callable[[str], tuple]], schema: str) -> Ca
     """A column function that applies a Python function to each whole text.
 
     ``make`` runs once per task and returns the function ``text -> tuple`` whose items
-    follow the fields of ``schema``. A null text arrives as the empty string. Texts are
+    follow the fields of ``schema``. A null text arrives as the empty string, a struct of
+    columns as a dictionary. Texts are
     taken from their Arrow batch one at a time, so memory holds one batch and its results.
     The column counts as non-deterministic only to stop the optimizer from evaluating it
     twice when a filter uses it.
