@@ -64,7 +64,7 @@ def find_notices(docs: DataFrame, text: str = "text", notices: dict[str, list[st
 
     Passages are the lines of a text and its paragraphs of several lines. ``licence`` is the
     notice with the highest Dice coefficient, ``dice``, if that reaches ``threshold``;
-    ``passage`` is its text. Only notices whose number of bigrams allows the threshold are
+    ``passage`` is its text. A short paragraph may be reported beside the line in it. Only notices whose number of bigrams allows the threshold are
     compared: with ``n`` bigrams in one text, the other has from ``t * n / (2 - t)`` to
     ``(2 - t) * n / t``. Everything happens within a row, so nothing is shuffled. Notices
     are few and belong to the plan. Null texts have no passages.

@@ -60,8 +60,13 @@ def _report(open_: int, symbol: tuple) -> tuple[int, tuple]:
     return int(open_ or kind == REPORT), (kind, negated, bool(open_))
 
 
-def _address(seen: int, symbol: tuple) -> tuple[int, tuple]:
-    return int(seen or symbol[0] == TARGET), symbol
+def _address(state: int, symbol: tuple) -> tuple[int, tuple]:
+    """1 once a target is named, 2 after a threat, 3 once a target follows the threat."""
+    if symbol[0] == TARGET:
+        state |= 1
+    elif symbol[0] == THREAT and state < 2:
+        state = 2
+    return state, symbol
 
 
 def _offend(worst: tuple, symbol: tuple) -> tuple[tuple, tuple]:
@@ -95,7 +100,7 @@ def _compose() -> tuple[dict, dict, tuple]:
         plain, direct, severity = states[3]
         if severity:
             offence = {3: "insult", 2: "threat", 1: "hint"}[severity]
-            patterns[states] = " ".join([offence, *["aimed"] * bool(states[2]), *["negated"] * (not plain),
+            patterns[states] = " ".join([offence, *["aimed"] * (states[2] % 2), *["negated"] * (not plain),
                                          *["reported"] * (not direct)])
     return moves, patterns, start
 
