@@ -61,15 +61,15 @@ def micros_rows(df):
 def test_leaderboard_updates_and_totals_over_three_batches(spark, scratch):
     tables = [line_table([b]) for b in THREE_BATCHES]
     job = run_job(spark, scratch, tables, ("updates", "leaderboard", "totals"))
-    board = micros_rows(job.board.read_all())
+    board = micros_rows(job.board.current())
     b0, b1, b2 = (int((T0 + dt.timedelta(seconds=s)).timestamp() * 1e6) for s in (0, 5, 10))
     assert board == sorted([
         (b0, 1, "the", 2, False), (b0, 2, "cat", 1, False), (b0, 3, "dog.", 1, False),
         (b1, 1, "cat", 2, False), (b1, 2, "the", 2, False), (b1, 3, "dog", 1, False), (b1, 4, "dog.", 1, False),
         (b2, 1, "cat", 3, False), (b2, 2, "the", 2, False), (b2, 3, "dog", 1, False), (b2, 4, "dog.", 1, False)])
-    totals = rows(job.totals.read_all().selectExpr("unix_micros(batch_start)", "total"))
+    totals = rows(job.totals.current().selectExpr("unix_micros(batch_start)", "total"))
     assert totals == [(b0, 4), (b1, 6), (b2, 7)]
-    updates = rows(job.updates.read_all().selectExpr("unix_micros(batch_start)", "word", "count"))
+    updates = rows(job.updates.current().selectExpr("unix_micros(batch_start)", "word", "count"))
     assert updates == sorted([(b0, "the", 2), (b0, "cat", 1), (b0, "dog.", 1),
                               (b1, "cat", 2), (b1, "dog", 1), (b2, "cat", 3)])
 
@@ -84,7 +84,7 @@ def test_leaderboard_matches_brute_force_whatever_the_batching(spark, scratch, d
     cut1, cut2 = len(values) // 3, 2 * len(values) // 3
     parts = [table.slice(0, cut1), table.slice(cut1, cut2 - cut1), table.slice(cut2)]
     job = run_job(spark, scratch, parts, ("leaderboard",))
-    assert sorted(micros_rows(job.board.read_all(["batch_start"]))) == sorted(want)
+    assert sorted(micros_rows(job.board.current())) == sorted(want)
 
 
 def test_seed_applied_once_across_restart(spark, scratch):
@@ -103,15 +103,15 @@ def test_seeded_leaderboard_counts_seed_words(spark, scratch):
     seed = spark.createDataFrame([("cat", 5), ("owl", 2), ("Cat", None), ("owl", 0)],
                                  "word string, count bigint")
     job = run_job(spark, scratch, [line_table([THREE_BATCHES[0]])], ("leaderboard",), seed=seed)
-    got = [r[1:] for r in micros_rows(job.board.read_all())]
+    got = [r[1:] for r in micros_rows(job.board.current())]
     assert got == [(1, "cat", 6, False), (2, "owl", 2, False), (3, "the", 2, False),
                    (4, "dog.", 1, False), (5, "Cat", 0, False)]
 
 
 def test_no_words_gives_no_board_and_no_total(spark, scratch):
     job = run_job(spark, scratch, [line_table([(0, ["", "   "])])], ("leaderboard", "totals"))
-    assert job.board.read_all().count() == 0
-    assert job.totals.read_all().count() == 0
+    assert job.board.current().count() == 0
+    assert job.totals.current().count() == 0
 
 
 def test_seeded_leaderboard_matches_brute_force(spark, scratch, data_root):
@@ -127,7 +127,7 @@ def test_seeded_leaderboard_matches_brute_force(spark, scratch, data_root):
                              seed=dict(seed))
     seed_df = read_seed(spark, f"{data_root}/sf0.001/seed_counts.parquet")
     job = run_job(spark, scratch, [table], ("leaderboard",), seed=seed_df)
-    assert sorted(micros_rows(job.board.read_all(["batch_start"]))) == sorted(want)
+    assert sorted(micros_rows(job.board.current())) == sorted(want)
 
 
 def test_arrival_batches_follow_micro_batches(spark, scratch):
@@ -136,7 +136,7 @@ def test_arrival_batches_follow_micro_batches(spark, scratch):
     write_batches(f"{scratch}/in", tables)
     job = LineCountJob(spark, f"{scratch}/job", outputs=("leaderboard",), by_arrival=True)
     job.run(lines_file_stream(spark, f"{scratch}/in", max_files_per_trigger=1))
-    board = job.board.read_all(["batch_start"]).orderBy("batch_start", "rank").collect()
+    board = job.board.current().orderBy("batch_start", "rank").collect()
     per_batch = {}
     for r in board:
         per_batch.setdefault(r["batch_start"], []).append((r["word"], r["count"]))
@@ -146,21 +146,45 @@ def test_arrival_batches_follow_micro_batches(spark, scratch):
         [("cat", 3), ("the", 2), ("dog", 1), ("dog.", 1)]]
 
 
-def test_late_line_counts_in_the_latest_emitted_batch(spark, scratch):
+def test_late_line_counts_in_its_own_batch(spark, scratch):
     # The second file holds a line received before the first file's last batch.
     first = line_table([(0, ["a b"]), (5, ["b"])])
     second = line_table([(2, ["c"]), (10, ["b"])])
-    job = run_job(spark, scratch, [first, second], ("updates", "totals"))
+    job = run_job(spark, scratch, [first, second], ("updates", "totals", "leaderboard"))
     b0, b5, b10 = (int((T0 + dt.timedelta(seconds=s)).timestamp() * 1e6) for s in (0, 5, 10))
-    updates = rows(job.updates.read_all(["batch_start", "word"]).selectExpr(
-        "unix_micros(batch_start)", "word", "count"))
-    assert updates == sorted([(b0, "a", 1), (b0, "b", 1), (b5, "b", 2), (b5, "c", 1), (b10, "b", 3)])
-    totals = rows(job.totals.read_all(["batch_start"]).selectExpr("unix_micros(batch_start)", "total"))
-    assert totals == [(b0, 2), (b5, 4), (b10, 5)]
-    assert rows(job.counts().select("word", "count")) == [("a", 1), ("b", 3), ("c", 1)]
+    updates = rows(job.updates.current().selectExpr("unix_micros(batch_start)", "word", "count"))
+    assert updates == sorted([(b0, "a", 1), (b0, "b", 1), (b0, "c", 1), (b5, "b", 2), (b10, "b", 3)])
+    totals = rows(job.totals.current().selectExpr("unix_micros(batch_start)", "total"))
+    assert totals == [(b0, 3), (b5, 4), (b10, 5)]
+    board = [r[1:4] for r in micros_rows(job.board.current())]
+    assert board == [(1, "a", 1), (2, "b", 1), (3, "c", 1)] + [(1, "b", 2), (2, "a", 1), (3, "c", 1)] + [
+        (1, "b", 3), (2, "a", 1), (3, "c", 1)]
+    assert rows(job.counts().selectExpr("word", "count", "unix_micros(last_batch)")) == [
+        ("a", 1, b0), ("b", 3, b10), ("c", 1, b0)]
+
+
+def test_stored_order_cut_into_files_changes_nothing(spark, scratch, data_root):
+    table = pq.read_table(f"{data_root}/sf0.001/socket_lines.parquet")
+    n, outputs = len(table), ("updates", "leaderboard", "totals")
+    parts = [table.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3) for i in range(3)]
+    cut = run_job(spark, f"{scratch}/cut", parts, outputs)
+    whole = run_job(spark, f"{scratch}/whole", [table], outputs)
+    for name in outputs:
+        name = name.replace("leader", "")
+        assert rows(getattr(cut, name).current()) == rows(getattr(whole, name).current())
+    assert rows(cut.counts()) == rows(whole.counts())
+
+
+def test_short_seed_with_a_negative_count(spark, scratch):
+    seed = {"cat": 5, "owl": -3}
+    table = line_table([(0, ["owl a"]), (5, ["b b"]), (10, ["owl " * 9])])
+    job = run_job(spark, scratch, [table], ("leaderboard",),
+                  seed=spark.createDataFrame(list(seed.items()), "word string, count bigint"))
+    want = brute_force_board(table.column("value").to_pylist(), table.column("timestamp").to_pylist(), seed=seed)
+    assert micros_rows(job.board.current()) == sorted(want)
 
 
-def test_many_micro_batches_with_snapshots_and_a_restart(spark, scratch, data_root):
+def test_many_micro_batches_and_a_restart(spark, scratch, data_root):
     table = pq.read_table(f"{data_root}/sf0.001/socket_lines.parquet").sort_by("timestamp")
     n = len(table)
     cuts = [i * n // 7 for i in range(8)]
@@ -168,7 +192,7 @@ def test_many_micro_batches_with_snapshots_and_a_restart(spark, scratch, data_ro
     write_batches(f"{scratch}/in", parts[:4])
     stream = lambda: lines_file_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
     outputs = ("updates", "leaderboard", "totals")
-    LineCountJob(spark, f"{scratch}/job", outputs=outputs, snapshot_every=3).run(stream())
+    LineCountJob(spark, f"{scratch}/job", outputs=outputs).run(stream())
     write_batches(f"{scratch}/in_more", parts[4:])
     import os
     import shutil
@@ -178,13 +202,13 @@ def test_many_micro_batches_with_snapshots_and_a_restart(spark, scratch, data_ro
         target = f"{scratch}/in/part-{100 + i:04d}.parquet"
         shutil.copy(f"{scratch}/in_more/part-{i:04d}.parquet", target)
         os.utime(target, (now + i, now + i))
-    job = LineCountJob(spark, f"{scratch}/job", outputs=outputs, snapshot_every=3)
+    job = LineCountJob(spark, f"{scratch}/job", outputs=outputs)
     job.run(stream())
     whole = run_job(spark, f"{scratch}/whole", [table], outputs)
     assert rows(job.counts()) == rows(whole.counts())
-    assert sorted(micros_rows(job.board.read_all(["batch_start"]))) == sorted(
-        micros_rows(whole.board.read_all(["batch_start"])))
-    assert rows(job.totals.read_all(["batch_start"])) == rows(whole.totals.read_all(["batch_start"]))
+    assert sorted(micros_rows(job.board.current())) == sorted(
+        micros_rows(whole.board.current()))
+    assert rows(job.totals.current()) == rows(whole.totals.current())
 
 
 def test_text_files_give_one_record_per_line(spark, scratch):
@@ -197,4 +221,4 @@ def test_text_files_give_one_record_per_line(spark, scratch):
     job = LineCountJob(spark, f"{scratch}/job", outputs=("totals",))
     job.run(text_file_stream(spark, f"{scratch}/text"))
     assert rows(job.counts().select("word", "count")) == [("cat", 1), ("dog.", 1), ("the", 2)]
-    assert [r["total"] for r in job.totals.read_all().collect()] == [4]
+    assert [r["total"] for r in job.totals.current().collect()] == [4]

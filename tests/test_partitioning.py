@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from wordtally.operators.partitioning import partition_by_word, spread, word_placement
+from wordtally.operators.partitioning import partition_by_word, word_placement
 from wordtally.operators.running import integer_segment, running_count_per_record
 
 from helpers import rows
@@ -27,13 +27,6 @@ def test_hot_key_is_split_into_segments(spark):
     assert counted.where("count != seq + 1").count() == 0
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(100).repartition(6)
-    assert spread(wide, 4).rdd.getNumPartitions() == 6
-
-
 def test_hash_milestones_follow_physical_placement(spark, data_root):
     from wordtally.plans.spout_jobs import engine_hash_milestones
     from wordtally.sources.spout import read_spout_table

@@ -32,7 +32,7 @@ def test_line_job_batches_are_idempotent(spark, scratch):
     again.process(second, 1)
     assert rows(again.counts()) == rows(once.counts())
     for name in ("updates", "board", "totals"):
-        assert rows(getattr(again, name).read_all()) == rows(getattr(once, name).read_all())
+        assert rows(getattr(again, name).current()) == rows(getattr(once, name).current())
 
 
 def test_spout_job_batches_are_idempotent(spark, scratch):

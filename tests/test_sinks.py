@@ -57,24 +57,17 @@ def test_checkpointed_counts_resume_without_double_counting(spark, scratch):
     from wordtally.streaming.fanout import checkpointed_counts
     write_batches(f"{scratch}/in", [pa.table({"value": pa.array(b, pa.string())}) for b in BATCHES[:2]])
     stream = lambda: tokenize(file_stream(spark, f"{scratch}/in", "value string", max_files_per_trigger=1))
-    checkpointed_counts(stream(), f"{scratch}/ckpt", f"{scratch}/out").awaitTermination()
+    checkpointed_counts(running_word_counts(stream()), f"{scratch}/ckpt", f"{scratch}/out").awaitTermination()
     write_batches(f"{scratch}/in2", [pa.table({"value": pa.array(BATCHES[2], pa.string())})])
     import shutil
     shutil.copy(f"{scratch}/in2/part-0000.parquet", f"{scratch}/in/part-0009.parquet")
-    checkpointed_counts(stream(), f"{scratch}/ckpt", f"{scratch}/out").awaitTermination()
+    checkpointed_counts(running_word_counts(stream()), f"{scratch}/ckpt", f"{scratch}/out").awaitTermination()
     latest = spark.read.parquet(f"{scratch}/out")
     last_id = latest.agg({"batch_id": "max"}).first()[0]
     counts = dict(rows(latest.where(f"batch_id = {last_id}").select("word", "count")))
     assert last_id == 2 and counts[""] == 3 and counts["spark"] == 2 and sum(counts.values()) == 11
 
 
-def test_milestone_log_line(spark):
-    from wordtally.operators.running import milestone_log_lines
-    df = spark.createDataFrame([(1, 998, 3000), (0, 3999, 1000)], "shard int, seq bigint, total bigint")
-    assert [r.log_line for r in milestone_log_lines(df).collect()] == [
-        "counted [3,000] words [shard=1]", "counted [1,000] words [shard=0]"]
-
-
 def test_sink_preview_prints_ten_rows_and_a_marker(spark, scratch, capfd):
     from wordtally.streaming.sinks import sink_preview
     write_batches(f"{scratch}/in", [pa.table({"value": pa.array(["l k j i h g f e d c b a"], pa.string())})])

@@ -75,6 +75,25 @@ def test_stream_counts_equal_batch_across_boundaries_and_restart(spark, scratch)
     assert rows(milestones.emitted()) == rows(progress_milestones(keyed, every=10))
 
 
+def test_tuples_out_of_order_and_an_earlier_replay(spark, scratch):
+    words = ["dog", "cat", "zebra", "elephant"]
+    data = [(i, words[i % 4], 100 + i) for i in range(60)]
+    order = [(i * 37) % 60 for i in range(60)]
+    late = [(8, "cat", 1), (59, "dog", 999)]  # the first was emitted before the stored tuple 8
+    parts = [[data[i] for i in order[:25]], [data[i] for i in order[25:]], late]
+    write_batches(f"{scratch}/in", [spout_table(part) for part in parts])
+    stream = lambda: spout_file_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
+    tuples = first_emissions(spark.createDataFrame(spout_table(data + late).to_pandas()))
+    job = SpoutCountJob(spark, f"{scratch}/job")
+    job.run(stream())
+    want = running_count_per_record(assign_weight(tuples)).select("seq", "word", "count")
+    assert rows(job.emitted()) == rows(want)
+    milestones = SpoutCountJob(spark, f"{scratch}/job_m", mode="milestones", every=10)
+    milestones.run(stream())
+    keyed = assign_weight(tuples).select("seq", length_shard("word").alias("shard"), "weight")
+    assert rows(milestones.emitted()) == rows(progress_milestones(keyed, every=10))
+
+
 def test_time_segments_of_any_size_give_the_same_counts(spark, data_root):
     from wordtally.operators.running import balanced_time_segment
     from wordtally.sources.spout import read_spout_table

@@ -68,3 +68,21 @@ def test_landing_resumes_after_offsets_read(spark, scratch):
     assert rows(job.landed().select("partition", "offset", "value")) == rows(
         want.select("partition", "offset", "value"))
     assert job.landed().count() == 7
+
+
+def test_records_out_of_order_are_all_read(spark, scratch, data_root):
+    import pyarrow.parquet as pq
+    from wordtally.operators.records import topic_records
+    from wordtally.streaming.topic import TopicLandingJob
+    table = pq.read_table(f"{data_root}/sf0.001/word_messages.parquet")
+    order = [(i * 7919) % len(table) for i in range(len(table))]
+    assert len(set(order)) == len(table)
+    table, n = table.take(order), len(table)
+    write_batches(f"{scratch}/in", [table.slice(i * n // 3, (i + 1) * n // 3 - i * n // 3) for i in range(3)])
+    stream = lambda: topic_file_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
+    landing, words = TopicLandingJob(spark, f"{scratch}/landing"), TopicWordJob(spark, f"{scratch}/words")
+    landing.run(stream())
+    words.run(stream())
+    stored = spark.read.parquet(f"{scratch}/in")
+    assert rows(landing.landed().select("partition", "offset")) == rows(topic_records(stored).select("partition", "offset"))
+    assert rows(words.word_table()) == rows(word_counts(tokens.tokenize(records.decoded_messages(stored))))

@@ -22,16 +22,3 @@ def word_placement(first: DataFrame, n: int = 2) -> DataFrame:
     """
     return (first.groupBy("word", hash_shard("word", n).alias("part"))
             .agg(F.count_distinct("seq").cast("bigint").alias("tuples")))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the cluster's cores).
-
-    A large table arrives in many splits and is returned unchanged. A micro-batch or
-    table held in a single file split would otherwise be tokenized by one task; a
-    round-robin shuffle of its raw rows lets every core share that work.
-    """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)

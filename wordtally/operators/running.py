@@ -114,11 +114,3 @@ def progress_milestones(weighted: DataFrame, shard: str = "shard", order: str =
                                how="sum", initial=initial)
     return (totals.where((F.col("total") > 0) & (F.pmod(F.col("total"), F.lit(every)) == 0))
             .select(shard, order, F.col("total").cast("bigint").alias("total")))
-
-
-def milestone_log_lines(milestones: DataFrame, shard: str = "shard", total: str = "total") -> DataFrame:
-    """The progress line a counting task logs at each milestone, e.g.
-    ``counted [3,000] words [shard=1]``, next to the milestone's columns."""
-    line = F.format_string("counted [%s] words [%s=%s]", F.format_number(F.col(total), 0),
-                           F.lit(shard), F.col(shard))
-    return milestones.withColumn("log_line", line)

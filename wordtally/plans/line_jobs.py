@@ -49,7 +49,7 @@ def line_counts_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_word_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """``label, total``: all word occurrences under the fixed label; no row without words."""
-    return total_from_counts(word_counts(_words(spark, data_dir)))
+    return total_from_counts(_words(spark, data_dir).select(F.lit(1).alias("count")))
 
 
 def ranked_line_words(spark: SparkSession, data_dir: str) -> DataFrame:

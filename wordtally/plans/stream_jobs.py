@@ -10,12 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtally.operators.tokens import line_words
 from wordtally.session import new_run_folder, table_path
+from wordtally.sources.files import file_stream
 from wordtally.sources.lines import lines_file_stream
-from wordtally.sources.seed import read_seed
+from wordtally.sources.seed import SEED_SCHEMA, read_seed
 from wordtally.sources.spout import spout_file_stream
 from wordtally.sources.topic import topic_file_stream
+from wordtally.streaming.fanout import (
+    checkpointed_counts,
+    latest_counts,
+    running_word_counts,
+    seeded_word_counts,
+)
 from wordtally.streaming.lines import LineCountJob
+from wordtally.streaming.runner import stop_after_first_batch
 from wordtally.streaming.spout import SpoutCountJob
 from wordtally.streaming.topic import TopicWordJob
 
@@ -44,7 +53,10 @@ def message_word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word, count``: the running line-word counts after the whole stream."""
-    return _line_job(spark, data_dir, "line_counts", ()).counts().select("word", "count")
+    folder = new_run_folder(spark, "line_counts")
+    words = line_words(lines_file_stream(spark, table_path(data_dir, "socket_lines")))
+    checkpointed_counts(running_word_counts(words), f"{folder}/checkpoint", f"{folder}/out").awaitTermination()
+    return latest_counts(spark, f"{folder}/out")
 
 
 def upsert_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,27 +66,39 @@ def upsert_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def updated_counts_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """``batch_start, word, count``: each batch's updated running counts."""
-    return _line_job(spark, data_dir, "line_updates", ("updates",)).updates.read_all(["batch_start", "word"])
+    return _line_job(spark, data_dir, "line_updates", ("updates",)).updates.current()
 
 
 def socket_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``batch_start, rank, word, count, more``: the running top ten after each batch."""
-    return _line_job(spark, data_dir, "line_board", ("leaderboard",)).board.read_all(["batch_start"])
+    return _line_job(spark, data_dir, "line_board", ("leaderboard",)).board.current()
 
 
 def socket_total_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``batch_start, label, total``: words received up to each batch."""
-    return _line_job(spark, data_dir, "line_total", ("totals",)).totals.read_all(["batch_start"])
+    return _line_job(spark, data_dir, "line_total", ("totals",)).totals.current()
 
 
 def seeded_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running top ten after each batch, starting from the seed counts."""
-    return _line_job(spark, data_dir, "seeded_board", ("leaderboard",), seeded=True).board.read_all(["batch_start"])
+    return _line_job(spark, data_dir, "seeded_board", ("leaderboard",), seeded=True).board.current()
 
 
 def socket_counts_seeded_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``word, count``: seed counts plus line words, after the whole stream."""
-    return _line_job(spark, data_dir, "seeded_counts", (), seeded=True).counts().select("word", "count")
+    """``word, count``: seed counts plus line words, after the whole stream.
+
+    The job is stopped after its first micro-batch and resumed from its checkpoint.
+    """
+    folder = new_run_folder(spark, "seeded_counts")
+
+    def start(**trigger):
+        words = line_words(lines_file_stream(spark, table_path(data_dir, "socket_lines")))
+        seed = file_stream(spark, table_path(data_dir, "seed_counts"), SEED_SCHEMA)
+        return checkpointed_counts(seeded_word_counts(words, seed), f"{folder}/checkpoint", f"{folder}/out", trigger)
+
+    stop_after_first_batch(start(processingTime="0 seconds"))
+    start(availableNow=True).awaitTermination()
+    return latest_counts(spark, f"{folder}/out")
 
 
 def spout_running_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,43 +2,40 @@
 
 One incremental job covers the line-stream outputs: the updated counts of each batch,
 the running total, the top-ten leaderboard after each batch, and the stored
-word-count table. Within a micro-batch the 5-second batches come from the receive
-time, so a micro-batch may hold many of them. Lines normally arrive in receive order,
-as a socket delivers them; a line whose batch an earlier micro-batch already emitted
-is counted in the latest emitted batch, so reported batches are never rewritten with
-later lines.
+word-count table. A line belongs to the 5-second batch of its receive time, however late
+it is read. Every micro-batch stores its word counts per 5-second batch, and works out the
+outputs again from the earliest one it touched; lines that arrive in order only add
+results at the end.
 
 Leaderboard without a global sort per batch
 -------------------------------------------
-Counts only grow, so the k-th best count ``T(b)`` never falls from one batch to the
-next, and the k-th best count among the words updated in any batch ``b' <= b`` is a
-lower bound ``L(b) <= T(b)``. A word's count is constant between its updates; such an
-interval can only reach the top k where its count is at least ``L``. Intervals below
-the bound at their start are dropped, the rest are expanded to their batches and
-filtered again, and each batch ranks its few survivors. Work follows the number of
-words near the top, not vocabulary size times batches.
+Counts only grow, so the k-th best count never falls from one batch to the next. The k-th
+best count before the first batch, and the k-th best among the words updated in any batch
+since, are lower bounds of it. A word's count is constant between its updates; such an
+interval can reach the top k only until the bound passes its count. Each interval is cut
+there before it is expanded to its batches, and each batch ranks its few survivors. Work
+follows the number of words near the top, not vocabulary size times batches.
 
 Tables with one row per 5-second batch (numbering, running totals, the bound) are
 ordered in a single task: their size is set by the time a micro-batch spans (17,280
-rows per day), not by the data volume. Cutting them by day was measured slower.
+rows per day), not by the data volume.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordtally.functions.text import batch_start
+from wordtally.functions.text import batch_start, split_tokens
 from wordtally.operators.counts import TOTAL_LABEL
-from wordtally.operators.partitioning import spread
 from wordtally.operators.ranking import count_order
-from wordtally.operators.tokens import line_words
 from wordtally.sources.seed import seed_state
 from wordtally.streaming.runner import run_until_caught_up, start_batches
-from wordtally.streaming.state import BatchOutput, KeyedState, VersionedTable
+from wordtally.streaming.state import BatchOutput, RevisedOutput, VersionedTable
 
-STATE_SCHEMA = "word string, count bigint, last_batch timestamp"
-SUMMARY_SCHEMA = "total bigint, words bigint, floor bigint, last_batch timestamp"
+# ``seed`` is NULL for words that the seed doesn't list; ``seen`` counts them in the lines.
+WORDS_SCHEMA = "word string, seed bigint, seen bigint, last_batch timestamp"
+INCREMENTS_SCHEMA = "batch_start timestamp, word string, n bigint"
 UPDATES_SCHEMA = "batch_start timestamp, word string, count bigint"
 BOARD_SCHEMA = "batch_start timestamp, rank int, word string, count bigint, more boolean"
 TOTALS_SCHEMA = "batch_start timestamp, label string, total bigint"
@@ -46,26 +43,105 @@ TOTALS_SCHEMA = "batch_start timestamp, label string, total bigint"
 OUTPUTS = ("updates", "leaderboard", "totals")
 
 
+def line_increments(lines: DataFrame, when: Column) -> DataFrame:
+    """``batch_start, word, n``: occurrences of each lower-cased word within each batch.
+
+    A batch with lines but no words has one row without a word.
+    """
+    words = F.explode_outer(F.filter(split_tokens("value"), lambda word: word != ""))
+    return (lines.select(when.alias("batch_start"), words.alias("word"))
+            .groupBy("batch_start", F.lower("word").alias("word")).agg(F.count("word").alias("n")))
+
+
+def _running(value: str, *partition: str, order: str = "batch_start") -> Column:
+    return F.sum(value).over(Window.partitionBy(*partition).orderBy(order)
+                             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def running_updates(increments: DataFrame, before: DataFrame) -> DataFrame:
+    """``batch_start, word, count, is_new``: each word's count after every batch it occurs in.
+
+    ``before`` holds ``word, count`` of every word known before the first batch. A word's
+    window has at most one row per 5-second batch, so even the hottest word stays small.
+    """
+    known = before.select("word", F.col("count").alias("_before"))
+    return (increments.where(F.col("word").isNotNull()).join(known, "word", "left")
+            .select("batch_start", "word",
+                    (F.coalesce("_before", F.lit(0)) + _running("n", "word")).cast("bigint").alias("count"),
+                    F.col("_before").isNull().alias("is_new")))
+
+
+def running_totals(increments: DataFrame, before: int, label: str = TOTAL_LABEL) -> DataFrame:
+    """``batch_start, label, total``: words received up to each batch, once there is one."""
+    per_batch = increments.groupBy("batch_start").agg(F.sum("n").alias("_n"))
+    total = (_running("_n") + F.lit(before)).cast("bigint")
+    return per_batch.select("batch_start", F.lit(label).alias("label"), total.alias("total")).where("total > 0")
+
+
+def running_leaderboard(updates: DataFrame, batches: DataFrame, before: DataFrame,
+                        k: int = 10) -> tuple[DataFrame, list[DataFrame]]:
+    """``batch_start, rank, word, count, more``: the top ``k`` after each of ``batches``.
+
+    ``updates`` comes from :func:`running_updates` with the same ``before``; both are read
+    several times, so pass stored or cached tables. Counts may be negative. Also returns the
+    tables cached on the way, to be released once the result is written.
+    """
+    numbered = batches.select("batch_start", (F.row_number().over(Window.orderBy("batch_start")) - 1).alias("idx"))
+    numbered = numbered.persist()
+    last, known = numbered.count() - 1, before.count()
+    top = before.orderBy(F.desc("count")).limit(k).agg(F.min("count"), F.count(F.lit(1))).first()
+    floor = F.lit(top[0] if top[1] == k else None).cast("bigint")
+    by_word, by_count = Window.partitionBy("word").orderBy("idx"), Window.partitionBy("idx").orderBy(*count_order())
+    runs = (updates.join(numbered, "batch_start")
+            .select("word", "count", "is_new", F.col("idx").alias("start"),
+                    (F.lead("idx").over(by_word) - 1).alias("stop"),
+                    (F.row_number().over(by_word) == 1).alias("is_first"))).persist()
+    kth = (runs.select(F.col("start").alias("idx"), "count", "word")
+           .withColumn("_rank", F.row_number().over(by_count)).where(F.col("_rank") == k)
+           .select("idx", F.col("count").alias("_kth")))
+    so_far = Window.orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bound = (numbered.join(kth, "idx", "left")
+             .select("idx", F.greatest(floor, F.max("_kth").over(so_far)).alias("bound"))
+             .where(F.col("bound").isNotNull()).groupBy("bound").agg(F.min("idx").alias("idx")))
+    # Words known beforehand hold their count until their first update.
+    first = runs.where("is_first").select("word", (F.col("start") - 1).alias("stop"))
+    waiting = (before.where(floor.isNull() | (F.col("count") >= floor)).join(first, "word", "left")
+               .select("word", "count", F.lit(0).alias("start"), "stop"))
+    intervals = (runs.select("word", "count", "start", "stop").unionByName(waiting)
+                 .withColumn("stop", F.coalesce("stop", F.lit(last))).where("stop >= start"))
+    # For each count, the first batch whose bound is higher.
+    greater = Window.orderBy(F.desc("count")).rangeBetween(Window.unboundedPreceding, -1)
+    passed = (intervals.select("count").distinct().select("count", F.lit(None).cast("int").alias("idx"), F.lit(True).alias("_ask"))
+              .unionByName(bound.select(F.col("bound").alias("count"), "idx", F.lit(False).alias("_ask")))
+              .select("count", "_ask", F.min("idx").over(greater).alias("_passed")).where("_ask"))
+    alive = (intervals.join(passed.select("count", "_passed"), "count")
+             .withColumn("stop", F.least("stop", F.col("_passed") - 1)).where("stop >= start")
+             .select("word", "count", F.explode(F.sequence("start", "stop")).alias("idx")))
+    ranked = alive.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= k)
+    new_words = runs.where("is_new and is_first").groupBy(F.col("start").alias("idx")).agg(F.count(F.lit(1)).alias("_new"))
+    sizes = numbered.join(new_words, "idx", "left").select(
+        "idx", "batch_start", (F.coalesce(F.sum("_new").over(so_far), F.lit(0)) + known > k).alias("more"))
+    board = ranked.join(sizes, "idx").select("batch_start", F.col("rank").cast("int").alias("rank"), "word", "count", "more")
+    return board, [numbered, runs]
+
+
 class LineCountJob:
     """Incremental running counts of lower-cased line words, with per-batch outputs.
 
-    ``folder`` holds the streaming checkpoint, the state versions and the outputs.
+    ``folder`` holds the streaming checkpoint, the stored tables and the outputs.
     ``seed`` (``word, count`` rows) is the initial state, applied once: it is read
-    only by the first batch, and a restart continues from the stored state.
+    only by the first batch, and a restart continues from the stored table.
 
     By default a line's batch is its receive time cut to 5 seconds. With
     ``by_arrival`` every micro-batch is one batch, labelled with its trigger time:
     started with a 5-second processing-time trigger on a live source, this cuts the
     stream by the wall clock at arrival. Intervals without lines run no micro-batch
     and so print nothing.
-
-    The word table is stored as the words each micro-batch changed, with a full
-    snapshot every ``snapshot_every`` micro-batches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: DataFrame | None = None,
                  outputs: tuple[str, ...] = (), k: int = 10, label: str = TOTAL_LABEL,
-                 by_arrival: bool = False, snapshot_every: int = 16):
+                 by_arrival: bool = False):
         unknown = set(outputs) - set(OUTPUTS)
         if unknown:
             raise ValueError(f"unknown outputs {sorted(unknown)}")
@@ -77,194 +153,68 @@ class LineCountJob:
         self.label = label
         self.by_arrival = by_arrival
         self.checkpoint = f"{self.folder}/checkpoint"
-        self.state = KeyedState(spark, f"{self.folder}/state/words", STATE_SCHEMA, key="word",
-                                snapshot_every=snapshot_every)
-        self.summary = VersionedTable(spark, f"{self.folder}/state/summary", SUMMARY_SCHEMA)
-        self.updates = BatchOutput(spark, f"{self.folder}/out/updates", UPDATES_SCHEMA)
-        self.board = BatchOutput(spark, f"{self.folder}/out/leaderboard", BOARD_SCHEMA)
-        self.totals = BatchOutput(spark, f"{self.folder}/out/totals", TOTALS_SCHEMA)
-
-    # ---- state -----------------------------------------------------------------
-    def _initial(self) -> tuple[DataFrame, DataFrame]:
+        self.increments = BatchOutput(spark, f"{self.folder}/state/increments", INCREMENTS_SCHEMA)
+        self.words = VersionedTable(spark, f"{self.folder}/state/words", WORDS_SCHEMA)
+        self.updates = RevisedOutput(spark, f"{self.folder}/out/updates", UPDATES_SCHEMA, "batch_start")
+        self.board = RevisedOutput(spark, f"{self.folder}/out/leaderboard", BOARD_SCHEMA, "batch_start")
+        self.totals = RevisedOutput(spark, f"{self.folder}/out/totals", TOTALS_SCHEMA, "batch_start")
+
+    def _prior(self, batch_id: int) -> DataFrame:
+        """The word table before a micro-batch."""
+        if batch_id:
+            return self.words.read(batch_id - 1)
         if self.seed is None:
-            return (self.spark.createDataFrame([], STATE_SCHEMA),
-                    self.spark.createDataFrame([(0, 0, 0, None)], SUMMARY_SCHEMA))
-        words = seed_state(self.seed).select(
-            "word", "count", F.lit(None).cast("timestamp").alias("last_batch"))
-        # The k-th best seed count is a floor for the first leaderboard.
-        top = words.orderBy(F.col("count").desc()).limit(self.k).agg(
-            F.min("count").alias("_kth"), F.count(F.lit(1)).alias("_n"))
-        summary = words.agg(F.count(F.lit(1)).alias("words")).crossJoin(top).select(
-            F.lit(0).cast("bigint").alias("total"), F.col("words").cast("bigint").alias("words"),
-            F.when(F.col("_n") >= self.k, F.col("_kth")).otherwise(0).cast("bigint").alias("floor"),
-            F.lit(None).cast("timestamp").alias("last_batch"))
-        return words, summary
-
-    def _prior(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        if batch_id == 0:
-            return self._initial()
-        return self.state.read(batch_id - 1), self.summary.read(batch_id - 1)
-
-    # ---- one micro-batch ---------------------------------------------------------
+            return self.spark.createDataFrame([], WORDS_SCHEMA)
+        return seed_state(self.seed).select("word", F.col("count").alias("seed"), F.lit(0).cast("bigint").alias("seen"),
+                                            F.lit(None).cast("timestamp").alias("last_batch"))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        prior, summary = self._prior(batch_id)
-        prior = prior.persist()
+        """Store a micro-batch's word counts and bring the outputs and the word table up to date."""
         when = F.current_timestamp() if self.by_arrival else batch_start("timestamp")
-        # A line whose batch an earlier micro-batch already emitted counts in the latest
-        # emitted batch: batches already reported are never rewritten with later lines.
-        closed = summary.select(F.col("last_batch").alias("_closed"))
-        lines = spread(batch.select(when.alias("batch_start"), "value")
-                       .crossJoin(F.broadcast(closed))
-                       .select(F.greatest("batch_start", "_closed").alias("batch_start"), "value")).persist()
+        self.increments.write(line_increments(batch, when), batch_id)
+        added = self.increments.read_batch(batch_id)
+        prior = self._prior(batch_id)
+        if self.outputs:
+            self._emit(added, prior, batch_id)
+        changed = added.where(F.col("word").isNotNull()).select(
+            "word", F.lit(None).cast("bigint").alias("seed"), F.col("n").alias("seen"), F.col("batch_start").alias("last_batch"))
+        table = prior.unionByName(changed).groupBy("word").agg(
+            F.max("seed").alias("seed"), F.sum("seen").alias("seen"), F.max("last_batch").alias("last_batch"))
+        self.words.write(table, batch_id)
+
+    def _emit(self, added: DataFrame, prior: DataFrame, batch_id: int) -> None:
+        """Write the outputs of every 5-second batch from the earliest one touched on."""
+        since = added.agg(F.min("batch_start"))
+        touched = F.col("batch_start") >= F.lit(since.first()[0])
+        increments = added
+        seen = prior.select("word", "seed", "seen")
+        if batch_id:
+            later = self.increments.log().where(touched & (F.col("batch_id") < batch_id)).drop("batch_id")
+            increments = added.unionByName(later).groupBy("batch_start", "word").agg(F.sum("n").alias("n"))
+            undone = later.where(F.col("word").isNotNull()).select("word", F.lit(None).cast("bigint").alias("seed"), (-F.col("n")).alias("seen"))
+            seen = seen.unionByName(undone).groupBy("word").agg(F.max("seed").alias("seed"), F.sum("seen").alias("seen"))
+        increments = increments.persist()
+        before = (seen.where("seed is not null or seen > 0")
+                  .select("word", (F.coalesce("seed", F.lit(0)) + F.col("seen")).alias("count"), "seen").persist())
+        cached = [increments, before]
         try:
-            self._process(lines, prior, summary, batch_id)
-        finally:
-            lines.unpersist()
-            prior.unpersist()
-
-    def _process(self, lines: DataFrame, prior: DataFrame, summary: DataFrame, batch_id: int) -> None:
-        words = line_words(lines, keep=("batch_start",))
-        per_batch = words.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n")).persist()
-        cached = [per_batch]
-        try:
-            batches = lines.groupBy("batch_start").agg(F.count(F.lit(1)).alias("lines"))
             if "totals" in self.outputs:
-                totals = self._totals(per_batch, batches, summary)
-                self.totals.write(totals.where(F.col("total") > 0).select(
-                    "batch_start", F.lit(self.label).alias("label"), "total"), batch_id)
-            floor = None
+                total = before.agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
+                self.totals.revise(running_totals(increments, total, self.label), batch_id, since)
             if "updates" in self.outputs or "leaderboard" in self.outputs:
-                updates = self._running(per_batch, prior).persist()
+                updates = running_updates(increments, before).persist()
                 cached.append(updates)
                 if "updates" in self.outputs:
-                    self.updates.write(updates.select("batch_start", "word", "count"), batch_id)
+                    self.updates.revise(updates.drop("is_new"), batch_id, since)
                 if "leaderboard" in self.outputs:
-                    board, board_tables = self._leaderboard(updates, batches, prior, summary)
-                    cached.extend(board_tables)
-                    self.board.write(board, batch_id)
-                    # The k-th count of the micro-batch's last leaderboard, read back from
-                    # the written rows rather than recomputed.
-                    written = self.board.read_batch(batch_id)
-                    last = written.agg(F.max("batch_start").alias("batch_start"))
-                    floor = (written.join(last, "batch_start").where(F.col("rank") == self.k)
-                             .select(F.col("count").alias("_kth_last")))
-            self._commit(prior, summary, per_batch, batches, floor, batch_id)
-        finally:
-            for df in cached:
-                df.unpersist()
-
-    @staticmethod
-    def _running(per_batch: DataFrame, prior: DataFrame) -> DataFrame:
-        """Each word's running count after every batch of the micro-batch it occurs in.
-
-        One row per (batch, word): a word's window holds at most one row per 5-second
-        batch, so even the hottest word stays small.
-        """
-        known = prior.select("word", F.col("count").alias("_prior"))
-        running = F.sum("n").over(Window.partitionBy("word").orderBy("batch_start")
-                                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return (per_batch.join(known, "word", "left")
-                .select("batch_start", "word", "n",
-                        (F.coalesce("_prior", F.lit(0)) + running).cast("bigint").alias("count"),
-                        F.col("_prior").isNull().alias("is_new")))
-
-    def _totals(self, per_batch_words: DataFrame, batches: DataFrame, summary: DataFrame) -> DataFrame:
-        """Words received up to each batch of the micro-batch (one row per batch)."""
-        per_batch = per_batch_words.groupBy("batch_start").agg(F.sum("n").alias("_words"))
-        prior_total = summary.select(F.col("total").alias("_prior_total"))
-        cumulative = F.sum(F.coalesce("_words", F.lit(0))).over(
-            Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return (batches.join(per_batch, "batch_start", "left").crossJoin(F.broadcast(prior_total))
-                .select("batch_start", (F.col("_prior_total") + cumulative).cast("bigint").alias("total")))
-
-    def _leaderboard(self, updates: DataFrame, batches: DataFrame, prior: DataFrame,
-                     summary: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-        """Top k after each batch, and the tables cached to build it."""
-        k = self.k
-        # Batches of this micro-batch numbered 0..m-1; one row per 5-second batch.
-        indexed = batches.select("batch_start", (F.dense_rank().over(Window.orderBy("batch_start")) - 1)
-                                 .alias("idx")).persist()
-        last_idx = indexed.agg(F.max("idx").alias("_last"))
-        upd = updates.join(indexed, "batch_start").select("word", "idx", "count", "is_new").persist()
-        # Lower bound L(idx) on the k-th best count: running max of the k-th best count
-        # among each batch's updated words, and of the floor carried from earlier batches.
-        kth_updated = (upd.withColumn("_r", F.row_number().over(
-            Window.partitionBy("idx").orderBy(F.col("count").desc(), F.col("word"))))
-            .where(F.col("_r") == k).select("idx", F.col("count").alias("_kth")))
-        floor0 = summary.select(F.col("floor").alias("_floor"), F.col("words").alias("_words0"))
-        bound = (indexed.join(kth_updated, "idx", "left").crossJoin(F.broadcast(floor0))
-                 .select("idx", "batch_start", "_words0",
-                         F.greatest(F.col("_floor"), F.max("_kth").over(
-                             Window.orderBy("idx").rowsBetween(Window.unboundedPreceding,
-                                                               Window.currentRow))).alias("_bound")))
-        bound = bound.persist()
-        # Intervals of constant count: from each update to the next one of the same word,
-        # and for words known before this micro-batch, from its start to their first update.
-        # One pass per word gives each update's successor and the word's first update.
-        by_word = Window.partitionBy("word").orderBy("idx")
-        runs = upd.select("word", "idx", "count", "is_new",
-                          F.lead("idx").over(by_word).alias("_next"),
-                          F.first("idx").over(by_word).alias("_first")).persist()
-        from_updates = runs.select("word", "count", F.col("idx").alias("start"),
-                                   (F.col("_next") - 1).alias("stop"))
-        first_update = runs.where(F.col("idx") == F.col("_first")).select("word", "_first")
-        bound0 = bound.where(F.col("idx") == 0).select(F.col("_bound").alias("_b0"))
-        from_prior = (prior.select("word", "count").crossJoin(F.broadcast(bound0))
-                      .where(F.col("count") >= F.col("_b0"))
-                      .join(first_update, "word", "left")
-                      .select("word", "count", F.lit(0).alias("start"), (F.col("_first") - 1).alias("stop"))
-                      .where(F.col("stop").isNull() | (F.col("stop") >= 0)))
-        intervals = from_updates.unionByName(from_prior).crossJoin(F.broadcast(last_idx)).select(
-            "word", "count", "start", F.coalesce("stop", "_last").alias("stop"))
-        start_bound = bound.select(F.col("idx").alias("start"), F.col("_bound").alias("_sb"))
-        alive = (intervals.join(start_bound, "start").where(F.col("count") >= F.coalesce("_sb", F.lit(0)))
-                 .select("word", "count", F.explode(F.sequence("start", "stop")).alias("idx")))
-        at_batch = (alive.join(bound.select("idx", "_bound"), "idx")
-                    .where(F.col("count") >= F.coalesce("_bound", F.lit(0))))
-        rank = F.row_number().over(Window.partitionBy("idx").orderBy(*count_order()))
-        top = at_batch.withColumn("rank", rank).where(F.col("rank") <= k)
-        # Words known at each batch: those before this micro-batch plus new ones so far.
-        new_words = (runs.where(F.col("is_new") & (F.col("idx") == F.col("_first")))
-                     .groupBy("idx").agg(F.count(F.lit(1)).alias("_new")))
-        known = (bound.join(new_words, "idx", "left").select(
-            "idx", (F.col("_words0") + F.sum(F.coalesce("_new", F.lit(0))).over(
-                Window.orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .alias("_known")))
-        board = (top.join(known, "idx").join(indexed, "idx")
-                 .select("batch_start", F.col("rank").cast("int").alias("rank"), "word", "count",
-                         (F.col("_known") > k).alias("more")))
-        return board, [indexed, upd, bound, runs]
-
-    def _commit(self, prior: DataFrame, summary: DataFrame, per_batch: DataFrame,
-                batches: DataFrame, floor: DataFrame | None, batch_id: int) -> None:
-        latest = per_batch.groupBy("word").agg(F.sum("n").alias("_n"), F.max("batch_start").alias("_last"))
-        known = prior.select("word", F.col("count").alias("_prior"))
-        changed = (latest.join(known, "word", "left")
-                   .select("word", (F.coalesce("_prior", F.lit(0)) + F.col("_n")).cast("bigint").alias("count"),
-                           F.col("_last").alias("last_batch"), F.col("_prior").isNull().alias("_new"))
-                   .persist())
-        try:
-            # Only the words this micro-batch touched are written (plus periodic snapshots).
-            self.state.write(changed.drop("_new"), batch_id, prior)
-            added = (per_batch.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("_n"))
-                     .crossJoin(batches.agg(F.max("batch_start").alias("_last_batch")))
-                     .crossJoin(changed.agg(F.count_if("_new").alias("_new_words"))))
-            new_summary = summary.crossJoin(added)
-            if floor is not None:
-                new_summary = new_summary.crossJoin(floor.agg(F.max("_kth_last").alias("_kth_last")))
-                floor_col = F.greatest(F.col("floor"), F.coalesce("_kth_last", F.lit(0)))
-            else:
-                floor_col = F.col("floor")
-            new_summary = new_summary.select(
-                (F.col("total") + F.col("_n")).cast("bigint").alias("total"),
-                (F.col("words") + F.col("_new_words")).cast("bigint").alias("words"),
-                floor_col.cast("bigint").alias("floor"),
-                F.greatest("last_batch", "_last_batch").alias("last_batch"))
-            self.summary.write(new_summary.coalesce(1), batch_id)
+                    batches = increments.select("batch_start").distinct()
+                    board, tables = running_leaderboard(updates, batches, before, self.k)
+                    cached += tables
+                    self.board.revise(board, batch_id, since)
         finally:
-            changed.unpersist()
+            for table in cached:
+                table.unpersist()
 
-    # ---- running -------------------------------------------------------------------
     def run(self, lines: DataFrame) -> None:
         """Process every line the stream holds now, then stop."""
         run_until_caught_up(lines, self.process, self.checkpoint)
@@ -273,8 +223,8 @@ class LineCountJob:
         """Start the job on a live stream; returns the streaming query."""
         return start_batches(lines, self.process, self.checkpoint, trigger)
 
-    # ---- results -------------------------------------------------------------------
     def counts(self) -> DataFrame:
         """The stored word-count table ``word, count, last_batch`` after the last batch."""
-        version = self.state.latest_version()
-        return self._initial()[0] if version is None else self.state.read(version)
+        version = self.words.latest_version()
+        words = self._prior(0 if version is None else version + 1)
+        return words.select("word", (F.coalesce("seed", F.lit(0)) + F.col("seen")).cast("bigint").alias("count"), "last_batch")

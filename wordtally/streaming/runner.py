@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,15 @@ def run_until_caught_up(stream: DataFrame, process: Callable[[DataFrame, int], N
     start_batches(stream, process, checkpoint).awaitTermination()
 
 
+def stop_after_first_batch(query: StreamingQuery, poll_seconds: float = 0.1) -> None:
+    """Stop a running query once it has finished a micro-batch, as an operator might."""
+    while query.isActive and query.lastProgress is None:
+        time.sleep(poll_seconds)
+    query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def await_any_then_stop(spark: SparkSession, queries: list[StreamingQuery],
                         timeout: float | None = None) -> None:
     """Wait until any query ends, then stop the others so no output runs alone.

@@ -1,10 +1,9 @@
 """Per-tuple running counts and shard milestones over a spout stream.
 
-The stream's order is ``seq``. Each micro-batch keeps only tuples past the highest
-``seq`` already counted (a replay of a counted tuple is ignored), takes the earliest
-emission of each new ``seq``, and continues the running sums from the state of the
-previous batch. Rows may arrive out of order inside a micro-batch; they are ordered
-by ``seq`` before summing. The running sums use the segmented window of
+The stream's order is ``seq``, but rows may arrive in any order, and a replay may turn out
+to be the earlier emission. Each micro-batch stores the tuples that are new or change a
+stored one, and works out the results again from the smallest ``seq`` among them. A stream
+that arrives in order only ever adds results. The running sums use the segmented window of
 :mod:`wordtally.operators.running`, so a word holding a quarter of all tuples is
 still spread over many tasks.
 """
@@ -18,8 +17,9 @@ from pyspark.sql import functions as F
 
 from wordtally.operators.running import integer_segment, progress_milestones, running_count_per_record
 from wordtally.operators.spout import assign_weight, first_emissions, length_shard
+from wordtally.sources.spout import SPOUT_SCHEMA
 from wordtally.streaming.runner import run_until_caught_up, start_batches
-from wordtally.streaming.state import BatchOutput, VersionedTable
+from wordtally.streaming.state import BatchOutput, RevisedOutput, VersionedTable
 
 COUNTS_OUT = "seq bigint, word string, count bigint"
 MILESTONES_OUT = "shard int, seq bigint, total bigint"
@@ -28,7 +28,7 @@ MILESTONES_OUT = "shard int, seq bigint, total bigint"
 class SpoutCountJob:
     """Incremental weighted running counts of spout tuples.
 
-    ``mode="words"`` emits ``seq, word, count`` for every new tuple;
+    ``mode="words"`` emits ``seq, word, count`` for every tuple;
     ``mode="milestones"`` keeps one running total per shard and emits
     ``shard, seq, total`` when a total lands on a positive multiple of ``every``.
     """
@@ -37,57 +37,59 @@ class SpoutCountJob:
                  shard: Callable[[], Column] = length_shard, segment_width: int = 1 << 16):
         if mode not in ("words", "milestones"):
             raise ValueError("mode is 'words' or 'milestones'")
-        self.spark = spark
         self.folder = folder.rstrip("/")
         self.mode = mode
         self.every = every
         self.shard = shard
         self.segment_width = segment_width
         self.checkpoint = f"{self.folder}/checkpoint"
-        key_type = "word string" if mode == "words" else "shard int"
-        self.key = "word" if mode == "words" else "shard"
-        self.state = VersionedTable(spark, f"{self.folder}/state/totals", f"{key_type}, weight bigint")
-        self.mark = VersionedTable(spark, f"{self.folder}/state/high_water", "seq bigint")
-        self.output = BatchOutput(spark, f"{self.folder}/out/{mode}",
-                                  COUNTS_OUT if mode == "words" else MILESTONES_OUT)
-
-    def _prior(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        if batch_id == 0:
-            key_type = "word string" if self.mode == "words" else "shard int"
-            return (self.spark.createDataFrame([], f"{key_type}, weight bigint"),
-                    self.spark.createDataFrame([(None,)], "seq bigint"))
-        return self.state.read(batch_id - 1), self.mark.read(batch_id - 1)
+        self.key, key_type = ("word", "string") if mode == "words" else ("shard", "int")
+        self.tuples = BatchOutput(spark, f"{self.folder}/state/tuples", SPOUT_SCHEMA)
+        self.totals = VersionedTable(spark, f"{self.folder}/state/totals", f"{self.key} {key_type}, weight bigint")
+        self.output = RevisedOutput(spark, f"{self.folder}/out/{mode}",
+                                    COUNTS_OUT if mode == "words" else MILESTONES_OUT, "seq")
+
+    def _weighted(self, tuples: DataFrame) -> DataFrame:
+        key = F.col("word") if self.mode == "words" else self.shard()
+        return assign_weight(first_emissions(tuples)).select("seq", key.alias(self.key), "weight")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        totals, mark = self._prior(batch_id)
-        fresh = (batch.crossJoin(F.broadcast(mark.select(F.col("seq").alias("_mark"))))
-                 .where(F.col("_mark").isNull() | (F.col("seq") > F.col("_mark")))
-                 .drop("_mark"))
-        weighted = assign_weight(first_emissions(fresh)).persist()
+        first = first_emissions(batch)
+        stored = self.tuples.log().where(F.col("batch_id") < batch_id).drop("batch_id")
+        if batch_id:
+            span = first.agg(F.min("seq"), F.max("seq")).first()
+            known = first_emissions(stored.where(F.col("seq").between(span[0] or 0, span[1] or 0)))
+            # A tuple that changes nothing gives a row that is already stored.
+            first = first_emissions(first.unionByName(known)).join(
+                known.select("seq", F.struct("word", "emitted_at").alias("_known")), "seq", "left").where(
+                ~F.struct("word", "emitted_at").eqNullSafe(F.col("_known"))).drop("_known")
+        self.tuples.write(first, batch_id)
+        changed = self.tuples.read_batch(batch_id)
+        since = changed.agg(F.min("seq"))
+        start = since.first()[0]
+        sums = None
+        if batch_id:
+            sums = self.totals.read(batch_id - 1)
+            if start is not None:
+                # Totals up to the first changed tuple: all earlier ones, less what follows it.
+                undone = self._weighted(stored.where(F.col("seq") >= start)).withColumn("weight", -F.col("weight"))
+                sums = self._sums(sums.unionByName(undone.select(self.key, "weight")))
+        current = self._weighted(stored.unionByName(changed).where(F.col("seq") >= start)).persist()
         try:
             segment = integer_segment("seq", self.segment_width)
             if self.mode == "words":
-                out = running_count_per_record(weighted.select("seq", "word", "weight"),
-                                               segment=segment, initial=totals)
-                self.output.write(out.select("seq", "word", "count"), batch_id)
-                sums = weighted.groupBy("word").agg(F.sum("weight").alias("_add"))
+                out = running_count_per_record(current, segment=segment, initial=sums)
             else:
-                keyed = weighted.select("seq", self.shard().alias("shard"), "weight")
-                out = progress_milestones(keyed, every=self.every, segment=segment, initial=totals)
-                self.output.write(out, batch_id)
-                sums = keyed.groupBy("shard").agg(F.sum("weight").alias("_add"))
-            merged = (totals.join(sums, self.key, "full") if self.mode == "milestones"
-                      else totals.join(sums, totals["word"].eqNullSafe(sums["word"]), "full")
-                      .select(F.coalesce(totals["word"], sums["word"]).alias("word"),
-                              totals["weight"], sums["_add"]))
-            merged = merged.select(self.key, (F.coalesce("weight", F.lit(0))
-                                              + F.coalesce("_add", F.lit(0))).cast("bigint").alias("weight"))
-            new_mark = (weighted.agg(F.max("seq").alias("_m")).crossJoin(mark)
-                        .select(F.greatest("_m", "seq").alias("seq")))
-            self.state.write(merged, batch_id)
-            self.mark.write(new_mark.coalesce(1), batch_id)
+                out = progress_milestones(current, every=self.every, segment=segment, initial=sums)
+            self.output.revise(out.select(*[field.split()[0] for field in self.output.schema.split(", ")]),
+                               batch_id, since)
+            added = current.select(self.key, "weight")
+            self.totals.write(self._sums(added if sums is None else sums.unionByName(added)), batch_id)
         finally:
-            weighted.unpersist()
+            current.unpersist()
+
+    def _sums(self, weights: DataFrame) -> DataFrame:
+        return weights.groupBy(self.key).agg(F.sum("weight").cast("bigint").alias("weight"))
 
     def run(self, tuples: DataFrame) -> None:
         """Process every tuple the stream holds now, then stop."""
@@ -98,5 +100,5 @@ class SpoutCountJob:
         return start_batches(tuples, self.process, self.checkpoint, trigger)
 
     def emitted(self) -> DataFrame:
-        """Every row the job has emitted."""
-        return self.output.read_all()
+        """The results for every tuple read so far."""
+        return self.output.current()

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -36,7 +35,7 @@ def delete_path(spark: SparkSession, path: str) -> None:
 class VersionedTable:
     """A table with one stored version per batch id under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -83,13 +82,13 @@ class VersionedTable:
 
 
 class BatchOutput:
-    """Rows emitted by each batch, stored under ``root/batch_id=<id>``.
+    """Rows that each batch adds, stored under ``root/batch_id=<id>``.
 
     Rewriting a batch id replaces that batch's rows, so a retried batch is not
-    emitted twice.
+    stored twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, root: str, schema: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
@@ -101,92 +100,41 @@ class BatchOutput:
         """The rows batch ``batch_id`` wrote."""
         return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch_id={batch_id}")
 
-    def read_all(self, latest_by: list[str] | None = None) -> DataFrame:
-        """All batches' rows, without the batch id.
-
-        With ``latest_by``, rows are upserts on those columns: for each key only the
-        rows of the last batch that emitted it are kept. A 5-second batch cut by a
-        micro-batch boundary is emitted twice, and its second emission is complete.
-        """
+    def log(self) -> DataFrame:
+        """All batches' rows with their ``batch_id``; filters on it skip whole folders."""
+        schema = f"{self.schema}, batch_id bigint"
         if not path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], self.schema)
-        emitted = self.spark.read.schema(self.schema).parquet(self.root)
-        if latest_by:
-            last = emitted.groupBy(*latest_by).agg(F.max("batch_id").alias("batch_id"))
-            emitted = emitted.join(last, [*latest_by, "batch_id"], "left_semi")
-        return emitted.drop("batch_id")
-
-
-class KeyedState:
-    """A keyed table stored as periodic snapshots plus the rows each batch changed.
-
-    Batch ``n`` writes only its changed rows (``changes/v<n>``); every
-    ``snapshot_every`` batches it writes the whole table instead (``snapshots/v<n>``).
-    Version ``n`` is the newest snapshot at or before ``n`` overlaid with the changes
-    after it, newest row per key winning. A batch's write cost follows what it changed,
-    not the table size; a retried batch rewrites its own version from the same inputs.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: str,
-                 snapshot_every: int = 16):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.key = key
-        self.snapshot_every = snapshot_every
-        self._written: list[tuple[str, int]] = []
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.root)
 
-    def _path(self, kind: str, version: int) -> str:
-        return f"{self.root}/{kind}/v{version:012d}"
+    def read_all(self) -> DataFrame:
+        """All batches' rows, without the batch id."""
+        return self.log().drop("batch_id")
 
-    def _committed(self, kind: str, version: int) -> bool:
-        return path_exists(self.spark, f"{self._path(kind, version)}/_SUCCESS")
 
-    def _versions(self, kind: str) -> list[int]:
-        fs, hpath = _fs_and_path(self.spark, f"{self.root}/{kind}")
-        if not fs.exists(hpath):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(hpath)]
-        return sorted(int(n[1:]) for n in names if n.startswith("v") and self._committed(kind, int(n[1:])))
+class RevisedOutput(BatchOutput):
+    """Results in the order of a key, which a later batch may have to work out again.
 
-    def latest_version(self) -> int | None:
-        """Highest committed version, or None before the first batch."""
-        versions = self._versions("snapshots") + self._versions("changes")
-        return max(versions) if versions else None
+    Each batch names the key from which its rows replace everything emitted before; a
+    row that arrives late only moves that point back. Readers see, for every key, the
+    rows of the last batch that covered it.
+    """
 
-    def read(self, version: int) -> DataFrame:
-        """The whole table as of ``version``."""
-        base = [v for v in self._versions("snapshots") if v <= version]
-        if not base:
-            raise RuntimeError(f"no snapshot at or before version {version} under {self.root}")
-        start = base[-1]
-        missing = [v for v in range(start + 1, version + 1) if not self._committed("changes", v)]
-        if missing:
-            raise RuntimeError(f"state changes {missing} missing under {self.root}")
-        snapshot = self.spark.read.schema(self.schema).parquet(self._path("snapshots", start))
-        if version == start:
-            return snapshot
-        rows = snapshot.withColumn("_version", F.lit(start))
-        for v in range(start + 1, version + 1):
-            rows = rows.unionByName(self.spark.read.schema(self.schema)
-                                    .parquet(self._path("changes", v)).withColumn("_version", F.lit(v)))
-        newest = F.row_number().over(Window.partitionBy(self.key).orderBy(F.col("_version").desc()))
-        return rows.withColumn("_newest", newest).where(F.col("_newest") == 1).drop("_newest", "_version")
-
-    def write(self, changed: DataFrame, version: int, prior: DataFrame) -> None:
-        """Store ``version``: ``prior`` (the table as of ``version - 1``) with ``changed``
-        rows replacing or adding theirs."""
-        if version % self.snapshot_every == 0:
-            kept = prior.join(changed.select(self.key), self.key, "left_anti")
-            changed.select(*kept.columns).unionByName(kept).write.mode("overwrite").parquet(
-                self._path("snapshots", version))
-            self._written.append(("snapshots", version))
-            # A retry of the next batch reads this snapshot; a retry of this one reads the
-            # previous snapshot and the changes after it. Older versions this object
-            # wrote are no longer needed.
-            for kind, old in [w for w in self._written if w[1] < version - self.snapshot_every]:
-                delete_path(self.spark, self._path(kind, old))
-                self._written.remove((kind, old))
-        else:
-            changed.write.mode("overwrite").parquet(self._path("changes", version))
-            self._written.append(("changes", version))
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: str):
+        super().__init__(spark, f"{root}/rows", schema)
+        self.key = key
+        kind = dict(field.split() for field in schema.split(", "))[key]
+        self.starts = BatchOutput(spark, f"{root}/starts", f"since {kind}")
+
+    def revise(self, df: DataFrame, batch_id: int, since: DataFrame) -> None:
+        """Store ``df`` as all results from the one value in ``since`` on."""
+        self.starts.write(since.toDF("since").coalesce(1), batch_id)
+        self.write(df, batch_id)
+
+    def current(self) -> DataFrame:
+        """The rows that no later batch replaced. ``starts`` holds one row per batch."""
+        later = Window.orderBy("batch_id").rowsBetween(1, Window.unboundedFollowing)
+        ends = self.starts.log().select("batch_id", F.min("since").over(later).alias("_end"))
+        return (self.log().join(ends, "batch_id")
+                .where(F.col("_end").isNull() | (F.col(self.key) < F.col("_end")))
+                .drop("batch_id", "_end"))

@@ -1,14 +1,13 @@
 """Live word metrics and word counts over a topic stream.
 
-Each micro-batch keeps the records of the word topic that are past the highest
-offset already read in their partition (a redelivered record is dropped), sets aside
-records that are not UTF-8, and adds the rest to the running state. Per-partition
-offsets are the only de-duplication state, so it stays as small as the topic's
-partition count.
+Records may be delivered again and may arrive in any order. Each micro-batch keeps the
+records whose (partition, offset) no earlier batch stored, sets aside those that are not
+UTF-8, and adds the rest to the running state. Stored offsets are compared only within the
+range that the micro-batch spans, so a stream in offset order reads few of them.
 
 One query produces both outputs - the seven metrics as an updated row per trigger
 and the complete word-count table - so they succeed or fail together.
-:class:`TopicLandingJob` lands the records themselves under the same offset rule.
+:class:`TopicLandingJob` lands the records themselves under the same rule.
 """
 
 from __future__ import annotations
@@ -33,6 +32,18 @@ OFFSETS_SCHEMA = "partition int, offset bigint"
 QUARANTINE_SCHEMA = "partition int, offset bigint, value binary"
 
 
+def new_records(batch: DataFrame, batch_id: int, stored: BatchOutput) -> DataFrame:
+    """One row for each (partition, offset) of ``batch`` that no earlier batch stored."""
+    fresh = one_per_key(batch, RECORD_KEY)
+    if batch_id == 0:
+        return fresh
+    span = batch.agg(F.min("offset"), F.max("offset")).first()
+    if span[0] is None:
+        return fresh
+    earlier = stored.log().where((F.col("batch_id") < batch_id) & F.col("offset").between(*span))
+    return fresh.join(earlier.select(*RECORD_KEY), RECORD_KEY, "left_anti")
+
+
 class TopicWordJob:
     """Incremental token metrics and word counts of one topic."""
 
@@ -44,57 +55,42 @@ class TopicWordJob:
         self.stats = stats
         self.counts = counts
         self.checkpoint = f"{self.folder}/checkpoint"
-        self.offsets = VersionedTable(spark, f"{self.folder}/state/offsets", OFFSETS_SCHEMA)
+        self.offsets = BatchOutput(spark, f"{self.folder}/state/offsets", OFFSETS_SCHEMA)
         self.sums = VersionedTable(spark, f"{self.folder}/state/metrics", SUMS_SCHEMA)
         self.words = VersionedTable(spark, f"{self.folder}/state/words", COUNTS_SCHEMA)
         self.updated = BatchOutput(spark, f"{self.folder}/out/metrics", STATS_SCHEMA)
         self.quarantine = BatchOutput(spark, f"{self.folder}/out/quarantine", QUARANTINE_SCHEMA)
 
-    def _prior(self, batch_id: int):
-        if batch_id == 0:
-            zero = self.spark.createDataFrame([tuple(0 for _ in METRIC_NAMES)], SUMS_SCHEMA)
-            return (self.spark.createDataFrame([], OFFSETS_SCHEMA), zero,
-                    self.spark.createDataFrame([], COUNTS_SCHEMA))
-        return (self.offsets.read(batch_id - 1), self.sums.read(batch_id - 1),
-                self.words.read(batch_id - 1) if self.counts else None)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        offsets, sums, words = self._prior(batch_id)
-        read_up_to = offsets.select("partition", F.col("offset").alias("_read"))
-        # One row per partition of the topic: a bounded table, broadcast to every task.
         # Only the columns the outputs need are de-duplicated and cached.
-        records = (batch.where(F.col("topic") == self.topic)
-                   .join(F.broadcast(read_up_to), "partition", "left")
-                   .where(F.col("_read").isNull() | (F.col("offset") > F.col("_read")))
-                   .select("partition", "offset", "value", is_clean().alias("_clean")))
-        records = one_per_key(records, RECORD_KEY).persist()
+        narrow = batch.where(F.col("topic") == self.topic).select(
+            *RECORD_KEY, "value", is_clean().alias("_clean"))
+        records = new_records(narrow, batch_id, self.offsets).persist()
         try:
             self.quarantine.write(records.where(~F.col("_clean"))
                                   .select("partition", "offset", "value"), batch_id)
             tokens = tokenize(records.where("_clean").select(decode_utf8("value").alias("value")))
             if self.stats:
-                added = tokens.agg(*token_metric_sums("word"))
-                new_sums = sums.crossJoin(added.select(*[F.col(m).alias(f"_{m}") for m in METRIC_NAMES]))
-                new_sums = new_sums.select(*[(F.col(m) + F.col(f"_{m}")).cast("bigint").alias(m)
-                                             for m in METRIC_NAMES]).coalesce(1)
-                stored = self.sums.write(new_sums, batch_id)
-                self.updated.write(stored.select(
-                    "total", *[F.col(m).cast("string").alias(m) for m in METRIC_NAMES[1:]]), batch_id)
-            else:
-                self.sums.write(sums, batch_id)
+                self._add_metrics(tokens, batch_id)
             if self.counts:
-                batch_counts = word_counts(tokens).withColumnRenamed("count", "_add")
-                merged = (words.join(batch_counts, "word", "full")
-                          .select("word", (F.coalesce("count", F.lit(0)) + F.coalesce("_add", F.lit(0)))
-                                  .cast("bigint").alias("count")))
-                self.words.write(merged, batch_id)
-            read_now = records.groupBy("partition").agg(F.max("offset").alias("_now"))
-            new_offsets = (offsets.join(read_now, "partition", "full")
-                           .select("partition", F.greatest("offset", "_now").alias("offset")))
-            self.offsets.write(new_offsets.coalesce(1), batch_id)
+                added = word_counts(tokens)
+                if batch_id:
+                    added = (self.words.read(batch_id - 1).unionByName(added)
+                             .groupBy("word").agg(F.sum("count").alias("count")))
+                self.words.write(added, batch_id)
+            self.offsets.write(records.select(*RECORD_KEY), batch_id)
         finally:
             records.unpersist()
 
+    def _add_metrics(self, tokens: DataFrame, batch_id: int) -> None:
+        sums = tokens.agg(*token_metric_sums("word")).select(*METRIC_NAMES)
+        if batch_id:
+            sums = self.sums.read(batch_id - 1).unionByName(sums)
+        sums = sums.agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in METRIC_NAMES])
+        stored = self.sums.write(sums, batch_id)
+        self.updated.write(stored.select(
+            "total", *[F.col(m).cast("string").alias(m) for m in METRIC_NAMES[1:]]), batch_id)
+
     def run(self, messages: DataFrame) -> None:
         """Process every record the stream holds now, then stop."""
         run_until_caught_up(messages, self.process, self.checkpoint)
@@ -119,36 +115,20 @@ class TopicWordJob:
 class TopicLandingJob:
     """Land the records of one topic as read, each (partition, offset) once.
 
-    The highest offset read per partition is state: a restart resumes after it, and a
-    redelivered record at or below it is dropped. Each batch's new records are written
-    under its batch id, so a retried batch replaces its own rows.
+    The landed table is also the memory of what was read: a record delivered again is
+    found there and dropped, whatever order records arrive in. Each batch's new records
+    are written under its batch id, so a retried batch replaces its own rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, topic: str = WORD_TOPIC):
-        self.spark = spark
         self.folder = folder.rstrip("/")
         self.topic = topic
         self.checkpoint = f"{self.folder}/checkpoint"
-        self.offsets = VersionedTable(spark, f"{self.folder}/state/offsets", OFFSETS_SCHEMA)
         self.records = BatchOutput(spark, f"{self.folder}/out/records", TOPIC_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        offsets = (self.spark.createDataFrame([], OFFSETS_SCHEMA) if batch_id == 0
-                   else self.offsets.read(batch_id - 1))
-        read_up_to = offsets.select("partition", F.col("offset").alias("_read"))
-        fresh = (batch.where(F.col("topic") == self.topic)
-                 .join(F.broadcast(read_up_to), "partition", "left")
-                 .where(F.col("_read").isNull() | (F.col("offset") > F.col("_read")))
-                 .select(*batch.columns))
-        landed = one_per_key(fresh, RECORD_KEY).persist()
-        try:
-            self.records.write(landed, batch_id)
-            read_now = landed.groupBy("partition").agg(F.max("offset").alias("_now"))
-            new_offsets = (offsets.join(read_now, "partition", "full")
-                           .select("partition", F.greatest("offset", "_now").alias("offset")))
-            self.offsets.write(new_offsets.coalesce(1), batch_id)
-        finally:
-            landed.unpersist()
+        records = batch.where(F.col("topic") == self.topic)
+        self.records.write(new_records(records, batch_id, self.records), batch_id)
 
     def run(self, messages: DataFrame) -> None:
         """Process every record the stream holds now, then stop."""
