@@ -222,3 +222,54 @@ def test_text_files_give_one_record_per_line(spark, scratch):
     job.run(text_file_stream(spark, f"{scratch}/text"))
     assert rows(job.counts().select("word", "count")) == [("cat", 1), ("dog.", 1), ("the", 2)]
     assert [r["total"] for r in job.totals.current().collect()] == [4]
+
+
+def test_reports_cover_idle_intervals(spark, scratch):
+    from wordtally.streaming.lines import word_reports
+    table = line_table([(0, [" "]), (10, ["b a", "c c"]), (25, ["A"])])
+    job = run_job(spark, scratch, [table], ())
+    found = word_reports(job.increments.read_all(), k=2).orderBy("batch_time").collect()
+    top = [[tuple(word) for word in row.top] for row in found]
+    assert top == [[], [], [("c", 2), ("a", 1)], [("c", 2), ("a", 1)], [("c", 2), ("a", 1)], [("a", 2), ("c", 2)]]
+    assert [(row.more, row.total) for row in found] == [(False, 0)] * 2 + [(True, 4)] * 3 + [(True, 5)]
+    span = found[-1].batch_time - found[0].batch_time
+    assert span == dt.timedelta(seconds=25)
+
+
+def test_word_reports_and_topic_leaderboard_match_brute_force(spark, data_root):
+    from wordtally.plans.stream_jobs import message_leaderboard_stream, socket_word_report_stream
+    folder = f"{data_root}/sf0.001"
+    table = pq.read_table(f"{folder}/socket_lines.parquet")
+    want = {b: [(w, c) for b2, _, w, c, _ in group] for b, group in _grouped(
+        brute_force_board(table.column("value").to_pylist(), table.column("timestamp").to_pylist()))}
+    found = socket_word_report_stream(spark, folder).selectExpr("unix_micros(batch_time) - 5000000 AS b", "top").collect()
+    assert len(found) == (max(want) - min(want)) // 5_000_000 + 1
+    assert {r.b: [tuple(word) for word in r.top] for r in found if r.b in want} == want
+
+    first = {}
+    for row in pq.read_table(f"{folder}/message_arrivals.parquet").to_pylist():
+        if row["topic"] == "word-topic":
+            key = row["partition"], row["offset"]
+            first[key] = min(first.get(key, row["ingested_at"]), row["ingested_at"])
+    counts, triggers = Counter(), {}
+    for row in pq.read_table(f"{folder}/word_messages.parquet").to_pylist():
+        when = first.pop((row["partition"], row["offset"]), None) if row["topic"] == "word-topic" else None
+        try:
+            text = [part and part.decode() for part in (row["key"], row["value"])][1]
+        except UnicodeDecodeError:
+            continue
+        if when is not None:
+            micros = int(when.timestamp()) * 1_000_000 + when.microsecond
+            triggers.setdefault(micros - micros % 5_000_000, []).extend([] if text is None else text.split(" ") if text else [""])
+    expected = []
+    for trigger in sorted(triggers):
+        counts.update(triggers[trigger])
+        top = sorted(counts.items(), key=lambda t: (-t[1], t[0]))[:10]
+        expected += [(trigger, i, w, c) for i, (w, c) in enumerate(top, 1)]
+    board = message_leaderboard_stream(spark, folder).selectExpr("unix_micros(trigger_start)", "rank", "word", "count")
+    assert rows(board) == sorted(expected)
+
+
+def _grouped(board):
+    from itertools import groupby
+    return [(b, list(group)) for b, group in groupby(board, key=lambda row: row[0])]

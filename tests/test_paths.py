@@ -15,3 +15,13 @@ def test_table_path_and_run_folders(spark):
     root = shared_folder(spark)
     first, second = new_run_folder(spark, "job"), new_run_folder(spark, "job")
     assert first.startswith(root + "/job-") and first != second
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    from types import SimpleNamespace
+    import pytest
+    from wordtally.session import shared_folder
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: default),
+                              sparkContext=SimpleNamespace(getCheckpointDir=lambda: None, master="yarn"))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)

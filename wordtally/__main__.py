@@ -2,8 +2,8 @@
 
     python -m wordtally JOB DATA_DIR [--out PATH] [--show N] [--master URL]
 
-``JOB`` is a function of ``wordtally.plans.topic_jobs``, ``line_jobs``, ``spout_jobs``
-or ``stream_jobs`` taking ``(spark, data_dir)``; ``--list`` prints them. The result is
+``JOB`` is a function of ``wordtally.plans.topic_jobs``, ``line_jobs``, ``spout_jobs``,
+``stream_jobs`` or ``trend_jobs`` taking ``(spark, data_dir)``; ``--list`` prints them. The result is
 written as Parquet to ``--out``, or its first rows are printed.
 """
 
@@ -13,10 +13,10 @@ import argparse
 import inspect
 import sys
 
-from wordtally.plans import line_jobs, spout_jobs, stream_jobs, topic_jobs
+from wordtally.plans import line_jobs, spout_jobs, stream_jobs, topic_jobs, trend_jobs
 from wordtally.session import build_session
 
-MODULES = (topic_jobs, line_jobs, spout_jobs, stream_jobs)
+MODULES = (topic_jobs, line_jobs, spout_jobs, stream_jobs, trend_jobs)
 
 
 def jobs() -> dict[str, object]:

@@ -137,16 +137,16 @@ def seed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Lower-casing with Unicode full case mapping: DuckDB's lower maps dotted capital I to a
 # plain i and a final capital sigma to σ, so those two are mapped first.
-_LOWER = ("lower(regexp_replace(replace(w, 'İ', 'i' || chr(775)), '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'))")
+LOWER = ("lower(regexp_replace(replace(w, 'İ', 'i' || chr(775)), '(\\pL)Σ(\\PL|$)', '\\1ς\\2', 'g'))")
 
-_WORDS_CTE = f"""
+WORDS_CTE = f"""
 WITH lines AS (
     SELECT value, "timestamp",
            make_timestamptz(epoch_us("timestamp") - epoch_us("timestamp") % 5000000) AS batch_start
     FROM socket_lines
 ),
 words AS (
-    SELECT batch_start, {_LOWER} AS word
+    SELECT batch_start, {LOWER} AS word
     FROM (SELECT batch_start, unnest(string_split(value, ' ')) AS w FROM lines)
     WHERE w <> ''
 ),
@@ -154,56 +154,56 @@ counts AS (SELECT word, count(*)::BIGINT AS count FROM words GROUP BY word),
 batch_counts AS (SELECT batch_start, word, count(*)::BIGINT AS count FROM words GROUP BY ALL)
 """
 
-READ_SOCKET_LINES_SQL = _WORDS_CTE + 'SELECT value, "timestamp", batch_start FROM lines'
+READ_SOCKET_LINES_SQL = WORDS_CTE + 'SELECT value, "timestamp", batch_start FROM lines'
 
-LINE_TOKENS_SQL = _WORDS_CTE + "SELECT batch_start, word FROM words"
+LINE_TOKENS_SQL = WORDS_CTE + "SELECT batch_start, word FROM words"
 
-LINE_COUNTS_PER_BATCH_SQL = _WORDS_CTE + "SELECT batch_start, word, count FROM batch_counts"
+LINE_COUNTS_PER_BATCH_SQL = WORDS_CTE + "SELECT batch_start, word, count FROM batch_counts"
 
-LINE_WORD_TOTAL_SQL = _WORDS_CTE + """
+LINE_WORD_TOTAL_SQL = WORDS_CTE + """
 SELECT 'Numero total de palavras' AS label, sum(count)::BIGINT AS total FROM counts HAVING count(*) > 0
 """
 
-RANKED_LINE_WORDS_SQL = _WORDS_CTE + """
+RANKED_LINE_WORDS_SQL = WORDS_CTE + """
 SELECT row_number() OVER (ORDER BY count DESC, word)::BIGINT AS rank, word, count FROM counts
 """
 
-TOP_LINE_WORDS_SQL = _WORDS_CTE + """
+TOP_LINE_WORDS_SQL = WORDS_CTE + """
 SELECT row_number() OVER (ORDER BY count DESC, word)::INTEGER AS rank, word, count
 FROM counts ORDER BY count DESC, word LIMIT 10
 """
 
-TOP_WORDS_PER_BATCH_SQL = _WORDS_CTE + """
+TOP_WORDS_PER_BATCH_SQL = WORDS_CTE + """
 SELECT batch_start, rank::INTEGER AS rank, word, count FROM (
     SELECT *, row_number() OVER (PARTITION BY batch_start ORDER BY count DESC, word) AS rank
     FROM batch_counts) WHERE rank <= 10
 """
 
-DISTINCT_LINE_WORDS_SQL = _WORDS_CTE + "SELECT count(DISTINCT word)::BIGINT AS distinct_words FROM words"
+DISTINCT_LINE_WORDS_SQL = WORDS_CTE + "SELECT count(DISTINCT word)::BIGINT AS distinct_words FROM words"
 
-LINE_BATCH_SIZES_SQL = _WORDS_CTE + """
+LINE_BATCH_SIZES_SQL = WORDS_CTE + """
 SELECT batch_start, count(*)::BIGINT AS lines, sum(n)::BIGINT AS words,
        (count(*) FILTER (n = 0))::BIGINT AS empty_lines
 FROM (SELECT batch_start, len(list_filter(string_split(value, ' '), lambda x: x <> '')) AS n FROM lines)
 GROUP BY batch_start
 """
 
-WORD_PUBLISH_SQL = _WORDS_CTE + """
+WORD_PUBLISH_SQL = WORDS_CTE + """
 SELECT 'word-topic' AS topic, NULL::BLOB AS key, encode(word) AS value FROM words
 """
 
-LINE_WORD_COUNTS_SQL = _WORDS_CTE + "SELECT word, count FROM counts"
+LINE_WORD_COUNTS_SQL = WORDS_CTE + "SELECT word, count FROM counts"
 
-UPSERT_LINE_COUNTS_SQL = _WORDS_CTE + """
+UPSERT_LINE_COUNTS_SQL = WORDS_CTE + """
 SELECT word, count(*)::BIGINT AS count, max(batch_start) AS last_batch FROM words GROUP BY word
 """
 
-UPDATED_COUNTS_PER_BATCH_SQL = _WORDS_CTE + """
+UPDATED_COUNTS_PER_BATCH_SQL = WORDS_CTE + """
 SELECT batch_start, word, (sum(count) OVER (PARTITION BY word ORDER BY batch_start))::BIGINT AS count
 FROM batch_counts
 """
 
-SOCKET_TOTAL_STREAM_SQL = _WORDS_CTE + """
+SOCKET_TOTAL_STREAM_SQL = WORDS_CTE + """
 SELECT batch_start, 'Numero total de palavras' AS label, total FROM (
     SELECT batch_start, (sum(coalesce(n, 0)) OVER (ORDER BY batch_start))::BIGINT AS total
     FROM (SELECT DISTINCT batch_start FROM lines)
@@ -211,14 +211,14 @@ SELECT batch_start, 'Numero total de palavras' AS label, total FROM (
 WHERE total > 0
 """
 
-SEEDED_COUNTS_SQL = _WORDS_CTE + """
+SEEDED_COUNTS_SQL = WORDS_CTE + """
 SELECT word, sum(count)::BIGINT AS count FROM (
     SELECT word, coalesce(count, 0) AS count FROM seed_counts WHERE word IS NOT NULL
     UNION ALL SELECT word, count FROM counts)
 GROUP BY word
 """
 
-LINE_VOCABULARY_GROWTH_SQL = _WORDS_CTE + """
+LINE_VOCABULARY_GROWTH_SQL = WORDS_CTE + """
 , firsts AS (SELECT word, min(batch_start) AS batch_start FROM words GROUP BY word),
 new AS (SELECT batch_start, count(*) AS n FROM firsts GROUP BY 1)
 SELECT batch_start, coalesce(n, 0)::BIGINT AS new_words,
@@ -226,7 +226,7 @@ SELECT batch_start, coalesce(n, 0)::BIGINT AS new_words,
 FROM (SELECT DISTINCT batch_start FROM lines) LEFT JOIN new USING (batch_start)
 """
 
-SEED_COVERAGE_SQL = _WORDS_CTE + """
+SEED_COVERAGE_SQL = WORDS_CTE + """
 SELECT s.word, s.seed_count, coalesce(c.count, 0)::BIGINT AS line_count
 FROM (SELECT word, coalesce(sum(count), 0)::BIGINT AS seed_count FROM seed_counts WHERE word IS NOT NULL GROUP BY word) s
 LEFT JOIN counts c USING (word)

@@ -9,24 +9,27 @@ again would resume after the last committed batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wordtally.operators.records import decoded_messages
 from wordtally.operators.tokens import line_words
+from wordtally.plans.topic_jobs import MESSAGE_WORD_COUNTS_SQL, MESSAGE_WORD_STATS_SQL
 from wordtally.session import new_run_folder, table_path
 from wordtally.sources.files import file_stream
 from wordtally.sources.lines import lines_file_stream
 from wordtally.sources.seed import SEED_SCHEMA, read_seed
 from wordtally.sources.spout import spout_file_stream
-from wordtally.sources.topic import topic_file_stream
+from wordtally.sources.topic import WORD_TOPIC, read_topic_table, topic_file_stream
 from wordtally.streaming.fanout import (
     checkpointed_counts,
     latest_counts,
     running_word_counts,
     seeded_word_counts,
 )
-from wordtally.streaming.lines import LineCountJob
+from wordtally.streaming.lines import LineCountJob, token_increments, word_reports
 from wordtally.streaming.runner import stop_after_first_batch
 from wordtally.streaming.spout import SpoutCountJob
-from wordtally.streaming.topic import TopicWordJob
+from wordtally.streaming.topic import METRIC_NAMES, TopicWordJob
 
 
 def _line_job(spark: SparkSession, data_dir: str, name: str, outputs: tuple[str, ...],
@@ -51,6 +54,47 @@ def message_word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.word_table()
 
 
+def topic_live_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``output, word, count``: what the eight live outputs of the word topic hold at the end.
+
+    One query feeds them all, so they stop together when any fails.
+    """
+    job = TopicWordJob(spark, new_run_folder(spark, "topic_outputs"))
+    job.run(topic_file_stream(spark, table_path(data_dir, "word_messages")))
+    metrics = job.metrics().select(F.explode(F.create_map(
+        *[part for name in METRIC_NAMES for part in (F.lit(name), F.col(name).cast("bigint"))])).alias("output", "count"))
+    return job.word_table().select(F.lit("words").alias("output"), "word", "count").unionByName(
+        metrics.select("output", F.lit(None).cast("string").alias("word"), "count"))
+
+
+def message_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``trigger_start, rank, word, count``: the top ten tokens after each trigger of the word topic.
+
+    A record arrives with its first delivery in the reader's log. Arrived records are
+    stored, then streamed in triggers of 5 seconds of arrival time.
+    """
+    folder = new_run_folder(spark, "topic_board")
+    arrivals = (spark.read.parquet(table_path(data_dir, "message_arrivals")).where(F.col("topic") == WORD_TOPIC)
+                .groupBy("partition", "offset").agg(F.min("ingested_at").alias("timestamp")))
+    messages = decoded_messages(read_topic_table(spark, table_path(data_dir, "word_messages")))
+    messages.join(arrivals, ["partition", "offset"]).select("value", "timestamp").write.parquet(f"{folder}/arrived")
+    job = LineCountJob(spark, f"{folder}/job", outputs=("leaderboard",), count_words=token_increments)
+    job.run(lines_file_stream(spark, f"{folder}/arrived"))
+    return job.board.current().drop("more").withColumnRenamed("batch_start", "trigger_start")
+
+
+def socket_word_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``batch_time, top, more, total``: the whole socket word job's report for every 5 seconds.
+
+    The job is stopped after its first micro-batch and resumed from its checkpoint.
+    """
+    job = LineCountJob(spark, new_run_folder(spark, "word_report"))
+    lines = lambda: lines_file_stream(spark, table_path(data_dir, "socket_lines"))
+    stop_after_first_batch(job.start(lines(), {"processingTime": "0 seconds"}))
+    job.run(lines())
+    return word_reports(job.increments.read_all())
+
+
 def line_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word, count``: the running line-word counts after the whole stream."""
     folder = new_run_folder(spark, "line_counts")
@@ -113,3 +157,15 @@ def spout_milestones_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = SpoutCountJob(spark, new_run_folder(spark, "spout_milestones"), mode="milestones")
     job.run(spout_file_stream(spark, table_path(data_dir, "spout_tuples")))
     return job.emitted()
+
+
+# ---- DuckDB SQL stating what a job above returns, used by the tests ------------------
+
+TOPIC_LIVE_OUTPUTS_SQL = f"""
+WITH counts AS ({MESSAGE_WORD_COUNTS_SQL}), stats AS ({MESSAGE_WORD_STATS_SQL})
+SELECT 'words' AS output, word, count FROM counts
+UNION ALL
+SELECT name, NULL, n::BIGINT FROM (
+    SELECT total::VARCHAR AS total, p, s, r, six, eight, eleven FROM stats
+) UNPIVOT (n FOR name IN (total, p, s, r, six, eight, eleven))
+"""

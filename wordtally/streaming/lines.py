@@ -23,10 +23,12 @@ rows per day), not by the data volume.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wordtally.functions.text import batch_start, split_tokens
+from wordtally.functions.text import BATCH_SECONDS, batch_start, split_tokens
 from wordtally.operators.counts import TOTAL_LABEL
 from wordtally.operators.ranking import count_order
 from wordtally.sources.seed import seed_state
@@ -53,6 +55,12 @@ def line_increments(lines: DataFrame, when: Column) -> DataFrame:
             .groupBy("batch_start", F.lower("word").alias("word")).agg(F.count("word").alias("n")))
 
 
+def token_increments(messages: DataFrame, when: Column) -> DataFrame:
+    """The same for message tokens: case and empty tokens are kept."""
+    return (messages.select(when.alias("batch_start"), F.explode_outer(split_tokens("value")).alias("word"))
+            .groupBy("batch_start", "word").agg(F.count("word").alias("n")))
+
+
 def _running(value: str, *partition: str, order: str = "batch_start") -> Column:
     return F.sum(value).over(Window.partitionBy(*partition).orderBy(order)
                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -125,6 +133,31 @@ def running_leaderboard(updates: DataFrame, batches: DataFrame, before: DataFram
     return board, [numbered, runs]
 
 
+def word_reports(increments: DataFrame, k: int = 10) -> DataFrame:
+    """``batch_time, top, more, total`` for every 5-second interval from the first to the last.
+
+    Intervals without lines are reported too. ``batch_time`` is the interval's end. Small
+    tables aside, the leaderboard's tables stay cached until the session drops them.
+    """
+    spark = increments.sparkSession
+    counts = increments.groupBy("batch_start", "word").agg(F.sum("n").alias("n")).persist()
+    span = counts.agg(F.min(F.unix_micros("batch_start")), F.max(F.unix_micros("batch_start"))).first()
+    step = BATCH_SECONDS * 1_000_000
+    intervals = spark.range(0 if span[0] is None else (span[1] - span[0]) // step + 1).select(
+        F.timestamp_micros(F.col("id") * step + F.lit(span[0] or 0)).alias("batch_start"))
+    nothing = spark.createDataFrame([], "word string, count bigint")
+    board, _ = running_leaderboard(running_updates(counts, nothing), intervals, nothing, k)
+    tops = board.groupBy("batch_start").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "word", "count"))).alias("_top"), F.first("more").alias("more"))
+    words = counts.groupBy("batch_start").agg(F.sum("n").alias("_n"))
+    top = F.transform(F.coalesce("_top", F.array().cast("array<struct<rank:int,word:string,count:bigint>>")),
+                      lambda row: F.struct(row["word"].alias("word"), row["count"].alias("count")))
+    return (intervals.join(words, "batch_start", "left").withColumn("total", F.coalesce(_running("_n"), F.lit(0)))
+            .join(tops, "batch_start", "left")
+            .select(F.timestamp_micros(F.unix_micros("batch_start") + step).alias("batch_time"), top.alias("top"),
+                    F.coalesce("more", F.lit(False)).alias("more"), F.col("total").cast("bigint").alias("total")))
+
+
 class LineCountJob:
     """Incremental running counts of lower-cased line words, with per-batch outputs.
 
@@ -136,12 +169,13 @@ class LineCountJob:
     ``by_arrival`` every micro-batch is one batch, labelled with its trigger time:
     started with a 5-second processing-time trigger on a live source, this cuts the
     stream by the wall clock at arrival. Intervals without lines run no micro-batch
-    and so print nothing.
+    and so print nothing. ``count_words`` says what a word is, by default that of a line.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: DataFrame | None = None,
                  outputs: tuple[str, ...] = (), k: int = 10, label: str = TOTAL_LABEL,
-                 by_arrival: bool = False):
+                 by_arrival: bool = False,
+                 count_words: Callable[[DataFrame, Column], DataFrame] = line_increments):
         unknown = set(outputs) - set(OUTPUTS)
         if unknown:
             raise ValueError(f"unknown outputs {sorted(unknown)}")
@@ -152,6 +186,7 @@ class LineCountJob:
         self.k = k
         self.label = label
         self.by_arrival = by_arrival
+        self.count_words = count_words
         self.checkpoint = f"{self.folder}/checkpoint"
         self.increments = BatchOutput(spark, f"{self.folder}/state/increments", INCREMENTS_SCHEMA)
         self.words = VersionedTable(spark, f"{self.folder}/state/words", WORDS_SCHEMA)
@@ -171,7 +206,7 @@ class LineCountJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store a micro-batch's word counts and bring the outputs and the word table up to date."""
         when = F.current_timestamp() if self.by_arrival else batch_start("timestamp")
-        self.increments.write(line_increments(batch, when), batch_id)
+        self.increments.write(self.count_words(batch, when), batch_id)
         added = self.increments.read_batch(batch_id)
         prior = self._prior(batch_id)
         if self.outputs:
