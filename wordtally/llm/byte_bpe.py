@@ -13,7 +13,7 @@ import heapq
 import os
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.llm.texts import read_documents, ship_package
+from wordtally.llm.texts import read_documents, ship_package, small_parts
 
 # Symbol classes of characters. An apostrophe that begins one of the contractions
 # 's 't 'm 'd or 're 've 'll is told apart by the letters that follow it, and a white-space
@@ -40,7 +40,9 @@ LONG_ENDINGS = ("re", "ve", "ll")
 # Pieces longer than this merge through a heap, shorter ones by scanning their pairs.
 SCAN_LIMIT = 48
 # Entries of a task's piece cache; a full cache starts anew, which costs time only.
-CACHE_PIECES = 400_000
+CACHE_PIECES = 250_000
+
+IDS = pa.list_(pa.int32())
 
 
 def _step(state: int, symbol: int) -> tuple[int, bool]:
@@ -201,32 +203,47 @@ def _ship(spark: SparkSession, ranks_path: str) -> str:
     return os.path.basename(ranks_path)
 
 
-def encoder(spark: SparkSession, ranks_path: str):
+def encoder(spark: SparkSession, ranks_path: str) -> Callable[..., Column]:
     """A column function from texts to ``array<int>`` of token ids; null counts as empty."""
     name = _ship(spark, ranks_path)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(name)
-        for batch in batches:
-            yield pa.array((np.array(codec.encode(text.as_py() or ""), np.int32) for text in batch),
-                           pa.list_(pa.int32()))
+        for part in small_parts(batches):
+            yield pa.array([codec.encode(text.as_py() or "") for text in part], IDS)
 
     return F.arrow_udf(encode, "array<int>").asNondeterministic()
 
 
-def decoder(spark: SparkSession, ranks_path: str):
+def decoder(spark: SparkSession, ranks_path: str) -> Callable[..., Column]:
     """A column function from arrays of token ids to the bytes they stand for; null gives none."""
     name = _ship(spark, ranks_path)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(name)
-        for batch in batches:
-            yield pa.array((codec.decode(ids.values.to_numpy().tolist()) if ids.is_valid else b"" for ids in batch),
-                           pa.binary())
+        for part in small_parts(batches):
+            yield pa.array([codec.decode(ids.as_py() or []) for ids in part], pa.binary())
 
     return F.arrow_udf(decode, "binary").asNondeterministic()
 
 
+def round_trip(spark: SparkSession, ranks_path: str) -> Callable[..., Column]:
+    """A column function from texts to ``token_ids`` and the bytes ``decoded`` from them.
+
+    It does the work of both functions above in one Python process per task, not two.
+    """
+    name = _ship(spark, ranks_path)
+
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(name)
+        for part in small_parts(batches):
+            ids = [codec.encode(text.as_py() or "") for text in part]
+            decoded = pa.array(map(codec.decode, ids), pa.binary())
+            yield pa.StructArray.from_arrays([pa.array(ids, IDS), decoded], ["token_ids", "decoded"])
+
+    return F.arrow_udf(there_and_back, "token_ids array<int>, decoded binary").asNondeterministic()
+
+
 def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     """``docs`` plus ``token_ids`` and ``n_tokens``; columns of these names are replaced."""
     ids = docs.withColumn("token_ids", encoder(docs.sparkSession, ranks_path)(text))
@@ -244,7 +261,7 @@ def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None =
     ``ranks_path`` defaults to the multilingual rank file in the folder ``TOKENIZER_DIR``.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = encode_documents(read_documents(spark, data_dir).select("doc_id", "text"), path).drop("text")
-    decoded = encoded.withColumn("decoded", decoder(spark, path)("token_ids"))
-    return decoded.select("doc_id", "n_tokens", ids_digest(F.col("token_ids")).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    trips = read_documents(spark, data_dir).select("doc_id", round_trip(spark, path)("text").alias("trip"))
+    ids = F.col("trip.token_ids")
+    return trips.select("doc_id", F.size(ids).cast("long").alias("n_tokens"), ids_digest(ids).alias("ids_sha256"),
+                        F.sha2("trip.decoded", 256).alias("decoded_sha256"))

@@ -40,13 +40,20 @@ def ship_package() -> None:
     _ship_package(SparkSession.getActiveSession().sparkContext.applicationId)
 
 
+def small_parts(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """Arrow batches cut into parts, so that results leave the Python process as they are made."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def text_function(make: Callable[[], Callable[[str], tuple]], schema: str) -> Callable[..., Column]:
     """A column function that applies a Python function to each whole text.
 
     ``make`` runs once per task and returns the function ``text -> tuple`` whose items
     follow the fields of ``schema``. A null text arrives as the empty string, a struct of
     columns as a dictionary. Texts are
-    taken from their Arrow batch one at a time, so memory holds one batch and its results.
+    taken from their Arrow batch one at a time, and memory holds few results beside it.
     The column counts as non-deterministic only to stop the optimizer from evaluating it
     twice when a filter uses it.
     """
@@ -56,8 +63,7 @@ def text_function(make: Callable[[], Callable[[str], tuple]], schema: str) -> Ca
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = make()
-        for batch in batches:
-            rows = [dict(zip(names, function(text.as_py() or ""))) for text in batch]
-            yield pa.array(rows, kind)
+        for part in small_parts(batches):
+            yield pa.array([dict(zip(names, function(text.as_py() or ""))) for text in part], kind)
 
     return F.arrow_udf(run, schema).asNondeterministic()
