@@ -95,12 +95,12 @@ def test_tuples_out_of_order_and_an_earlier_replay(spark, scratch):
 
 
 def test_time_segments_of_any_size_give_the_same_counts(spark, data_root):
-    from wordtally.operators.running import balanced_time_segment
+    from wordtally.operators.running import time_segment
     from wordtally.sources.spout import read_spout_table
     tuples = assign_weight(read_spout_table(spark, f"{data_root}/sf0.001/spout_tuples.parquet"))
     order = ("emitted_at", "seq")
     small = running_count_per_record(tuples, order=order,
-                                     segment=balanced_time_segment(tuples, "emitted_at", 50))
+                                     segment=time_segment("emitted_at", 50))
     one = running_count_per_record(tuples, order=order, segment=F.lit(0))
     assert rows(small) == rows(one)
     last = dict(rows(small.groupBy("word").agg(F.max("count"))))

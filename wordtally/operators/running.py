@@ -27,21 +27,6 @@ def time_segment(col: str, seconds: int = 3600) -> Column:
     return F.floor(F.unix_micros(F.col(col)) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
-def balanced_time_segment(df: DataFrame, col: str, rows_per_segment: int = 1 << 20) -> Column:
-    """Time segment sized so that a segment holds about ``rows_per_segment`` rows on average.
-
-    One small aggregate (row count and time span) picks the width; a key holding a
-    third of all rows then spreads over about a third as many window partitions as
-    there are segments.
-    """
-    stats = df.agg(F.count(F.lit(1)).alias("n"),
-                   (F.max(F.unix_micros(F.col(col))) - F.min(F.unix_micros(F.col(col)))).alias("span")).first()
-    n, span = stats["n"] or 0, stats["span"] or 0
-    segments = max(1, -(-n // rows_per_segment))
-    width_us = max(1_000_000, -(-(span + 1) // segments))
-    return F.floor(F.unix_micros(F.col(col)) / F.lit(width_us)).cast("bigint")
-
-
 def running_aggregate(df: DataFrame, value: str, keys: Sequence[str], order: Sequence[str],
                       segment: Column, out: str, how: str = "sum", inclusive: bool = True,
                       initial: DataFrame | None = None) -> DataFrame:

@@ -29,8 +29,7 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, table: str,
 
     With ``range_key`` (a key column that rises within the other keys, like a topic
     offset within its partition), only stored keys inside the load's range per group
-    are shuffled for the anti join; the ranges table has one row per group and is
-    broadcast.
+    are shuffled for the anti join; the ranges table has one row per group.
     """
     keys = list(keys)
     fresh = one_per_key(rows, keys)
@@ -42,7 +41,7 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, table: str,
             groups = [k for k in keys if k != range_key]
             ranges = rows.groupBy(*groups).agg(F.min(range_key).alias("_lo"),
                                                F.max(range_key).alias("_hi"))
-            stored_keys = (stored_keys.join(F.broadcast(ranges), groups)
+            stored_keys = (stored_keys.join(ranges, groups)
                            .where(F.col(range_key).between(F.col("_lo"), F.col("_hi")))
                            .select(*keys))
         fresh = fresh.join(stored_keys, keys, "left_anti")

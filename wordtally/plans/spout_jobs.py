@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordtally.operators import audit, spout
 from wordtally.operators.counts import weighted_word_counts
 from wordtally.operators.partitioning import word_placement
-from wordtally.operators.running import balanced_time_segment, progress_milestones, running_count_per_record
+from wordtally.operators.running import progress_milestones, running_count_per_record, time_segment
 from wordtally.session import table_path
 from wordtally.sources.seed import read_seed
 from wordtally.sources.spout import read_spout_table
@@ -60,10 +60,13 @@ def spout_partitioning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spout_counts_as_received(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-row running weighted counts in emission-time order, replays counted again."""
+    """Per-row running weighted counts in emission-time order, replays counted again.
+
+    A word's rows are ordered ten minutes at a time, each in a task of its own.
+    """
     weighted = spout.assign_weight(_tuples(spark, data_dir))
     counted = running_count_per_record(weighted, order=("emitted_at", "seq"),
-                                       segment=balanced_time_segment(weighted, "emitted_at"))
+                                       segment=time_segment("emitted_at", 600))
     return counted.select("seq", "emitted_at", "word", "count")
 
 
