@@ -24,9 +24,9 @@ WINDOW = 5
 RULES = {
     "few_words": "n_words < 10",
     "repeated_passages": "100 * n_repeat_words > 20 * n_words",
-    "symbols": "10 * n_symbols > 3 * n_words",
-    "duplicate_lines": "10 * n_dup_lines > 3 * n_lines",
-    "few_letter_words": "10 * n_letter_words < 7 * n_words",
+    "symbols": "10 * n_symbols > n_words",
+    "duplicate_lines": "2 * n_dup_lines > n_lines",
+    "few_letter_words": "2 * n_letter_words < n_words",
     "shouting": "2 * n_upper_words > n_words",
     "word_length": "word_chars < 2 * n_words or word_chars > 20 * n_words",
 }
