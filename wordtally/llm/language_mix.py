@@ -19,7 +19,7 @@ from wordtally.llm.samples import id_checksum, sample_per_class
 from wordtally.llm.texts import read_documents, ship_package, text_function
 
 BINS = 1 << 16
-# Documents per language that the trigram counts are fitted on, at most.
+# About so many documents per language are used to count trigrams.
 SAMPLE_DOCUMENTS = 1500
 SMOOTHING = 0.5
 ITERATIONS = 12
@@ -51,7 +51,7 @@ def trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 def fit(docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "lang",
         sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
-    """Fit the model on a bounded sample of ``sample_documents`` per language.
+    """Fit the model on a bounded sample of about ``sample_documents`` per language.
 
     Trigrams are counted on the executors; the driver receives at most ``BINS`` counts per
     language. Rows with a null id, text or language are not used.
@@ -70,7 +70,7 @@ def fit(docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "la
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"lang": [name] * len(seen), "bin": seen, "n": total[seen]})
 
-    counts = (sample.join(chosen, id, "left_semi").select("lang", "text")
+    counts = (sample.join(F.broadcast(chosen), id, "left_semi").select("lang", "text")
               .mapInArrow(count, "lang string, bin long, n long")
               .groupBy("lang", "bin").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())

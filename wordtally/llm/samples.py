@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,11 +12,12 @@ def id_checksum(id: str = "doc_id") -> Column:
 
 
 def sample_per_class(rows: DataFrame, id: str, label: str, size: int) -> DataFrame:
-    """``id, label`` of ``size`` rows at most for each label, the first in hash order of their ids.
+    """``id, label`` of about ``size`` rows for each label, or of all if there are fewer.
 
-    Rows with a null id or label are left out. Spark's group limit keeps ``size`` rows per
-    label in each task before the shuffle, so a label that holds most rows costs no more.
+    A hash of the id decides, so each row is judged where it is. Rows with a null id or
+    label are left out. The counts that are broadcast have one row per label.
     """
     known = rows.where(F.col(id).isNotNull() & F.col(label).isNotNull()).select(id, label)
-    order = Window.partitionBy(label).orderBy(F.xxhash64(F.col(id).cast("string")), id)
-    return known.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= size).drop("_rank")
+    counts = known.groupBy(label).agg(F.count(F.lit(1)).alias("_rows"))
+    place = F.pmod(F.xxhash64(F.lit("sample"), F.col(id).cast("string")), F.lit(1 << 40)) / (1 << 40)
+    return known.join(F.broadcast(counts), label).where(place * F.col("_rows") < size).select(id, label)

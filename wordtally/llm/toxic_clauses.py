@@ -38,7 +38,7 @@ TERMINALS = {
 NEGATION_SCOPE = 3
 MANY = 4
 BIAS = -3.0
-# Documents per label that stems and weights are fitted on, at most.
+# About so many documents per label are used to fit stems and weights.
 SAMPLE_DOCUMENTS = 6000
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 # A learned stem occurs in so many times the share of toxic documents that it has of clean ones.
@@ -187,7 +187,7 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
         sample_documents: int = SAMPLE_DOCUMENTS) -> Grammar:
     """Learn stems and pattern weights from labelled documents.
 
-    At most ``sample_documents`` per label are used. Of documents that share their
+    About ``sample_documents`` per label are used. Of documents that share their
     smallest-hashed sentence, which copies do, one is used. Stems come from one half of them and
     weights from the other, so a stem that merely fits its half earns no weight. Stems
     must occur in at least five toxic documents and hardly in clean ones. Without labels, the
@@ -197,7 +197,8 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
     chosen = sample_per_class(labels.where(F.col(label).isin(0, 1)), id, label, sample_documents)
     chosen = chosen.groupBy(id).agg(F.max(label).cast("int").alias("toxic"))
     sentence = F.array_min(F.transform(F.split(text, r"[.\n]+"), lambda part: F.xxhash64(part)))
-    sample = (docs.where(F.col(text).isNotNull()).select(id, F.col(text).alias("text")).join(chosen, id)
+    # The sample is bounded, so its ids are broadcast and no text is shuffled to find it.
+    sample = (docs.where(F.col(text).isNotNull()).select(id, F.col(text).alias("text")).join(F.broadcast(chosen), id)
               .select("text", "toxic", sentence.alias("sentence")).dropDuplicates(["sentence"]))
     folder = new_run_folder(docs.sparkSession, "labelled")
     sample.write.parquet(folder)
