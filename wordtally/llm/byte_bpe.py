@@ -15,6 +15,7 @@ import sys
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +41,7 @@ LONG_ENDINGS = ("re", "ve", "ll")
 # Pieces longer than this merge through a heap, shorter ones by scanning their pairs.
 SCAN_LIMIT = 48
 # Entries of a task's piece cache; a full cache starts anew, which costs time only.
-CACHE_PIECES = 250_000
+CACHE_PIECES = 1_000_000
 
 IDS = pa.list_(pa.int32())
 
@@ -116,6 +117,22 @@ def piece_starts(text: str) -> np.ndarray:
     return np.flatnonzero(starts[symbols])
 
 
+class PieceCache(dict):
+    """Token ids by piece; a piece that is not there yet is merged and kept."""
+
+    def __init__(self, merge: Callable[[bytes], tuple[int, ...]]):
+        super().__init__()
+        self.merge = merge
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        ids = self.merge(piece.encode())
+        if len(self) >= CACHE_PIECES:
+            self.clear()
+        if len(piece) <= SCAN_LIMIT:
+            self[piece] = ids
+        return ids
+
+
 class ByteBPE:
     """Encodes texts to token ids and decodes ids to bytes, given tokens by rank."""
 
@@ -124,7 +141,7 @@ class ByteBPE:
             pairs = [line.split() for line in lines if line.strip()]
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = dict(map(reversed, self.ranks.items()))
-        self.cache: dict[str, tuple[int, ...]] = {}
+        self.cache = PieceCache(self.merge)
 
     def merge(self, piece: bytes) -> tuple[int, ...]:
         """Token ids of one piece: the adjacent pair of lowest rank merges first, leftmost on ties."""
@@ -133,18 +150,17 @@ class ByteBPE:
             return (ranks[piece],)
         if len(piece) > SCAN_LIMIT:
             return self._merge_long(piece)
-        parts = [piece[i:i + 1] for i in range(len(piece))]
-        none = len(ranks)
-        pairs = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:])]
-        while pairs and (lowest := min(pairs)) < none:
+        get, none = ranks.get, len(ranks)
+        cuts = list(range(len(piece) + 1))
+        pairs = [get(piece[i:i + 2], none) for i in cuts[:-2]]
+        while (lowest := min(pairs, default=none)) < none:
             at = pairs.index(lowest)
-            parts[at] += parts.pop(at + 1)
-            pairs.pop(at)
+            del cuts[at + 1], pairs[at]
             if at < len(pairs):
-                pairs[at] = ranks.get(parts[at] + parts[at + 1], none)
+                pairs[at] = get(piece[cuts[at]:cuts[at + 2]], none)
             if at:
-                pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
-        return tuple([ranks[part] for part in parts])
+                pairs[at - 1] = get(piece[cuts[at - 1]:cuts[at + 1]], none)
+        return tuple([ranks[piece[start:end]] for start, end in zip(cuts, cuts[1:])])
 
     def _merge_long(self, piece: bytes) -> tuple[int, ...]:
         """The same result in time n log n: pairs wait in a heap, parts know their neighbours."""
@@ -171,20 +187,9 @@ class ByteBPE:
         """Token ids of a whole text."""
         if not text:
             return []
-        ids: list[int] = []
-        cache = self.cache
         starts = piece_starts(text).tolist()
-        for start, stop in zip(starts, [*starts[1:], len(text)]):
-            piece = text[start:stop]
-            found = cache.get(piece)
-            if found is None:
-                if len(cache) >= CACHE_PIECES:
-                    cache.clear()
-                found = self.merge(piece.encode())
-                if len(piece) <= SCAN_LIMIT:
-                    cache[piece] = found
-            ids += found
-        return ids
+        pieces = [text[start:end] for start, end in zip(starts, [*starts[1:], None])]
+        return list(chain.from_iterable(map(self.cache.__getitem__, pieces)))
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
