@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from wordtally.llm.texts import read_documents
 
 THRESHOLD = 0.8
+# Words so common that they tell little about a text.
+COMMON = set("a an and any be by for in is it may not of or that the this to with you".split())
 
 # Notices by SPDX identifier, as authors put them into their works.
 NOTICES = {
@@ -51,11 +53,28 @@ def notice_bigrams(notice: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def telling_words(pairs: list[str], threshold: float) -> list[str]:
+    """Words of which every text that reaches ``threshold`` with a notice has at least one.
+
+    With ``n`` bigrams in the notice, such a text shares ``t * n / (2 - t)`` of them or more.
+    Words are taken, longest first and common ones last, until a text without any of them must share fewer.
+    """
+    chosen: list[str] = []
+    for word in sorted({word for pair in pairs for word in pair.split()},
+                       key=lambda word: (word in COMMON, -len(word), word)):
+        chosen.append(word)
+        if sum(not set(chosen) & set(pair.split()) for pair in pairs) < len(pairs) * threshold / (2 - threshold) - 1e-9:
+            break
+    return chosen
+
+
 def text_bigrams(text: Column) -> Column:
-    """The same for a column; letters of every script belong to words."""
+    """The bigrams of a column, as of a notice; letters of every script belong to words."""
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.filter(pairs, lambda pair: pair.isNotNull()))
+    # The array of one item names the words, so that they are split once.
+    pairs = F.transform(F.array(words), lambda words: F.zip_with(
+        words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b)))
+    return F.array_distinct(F.filter(F.get(pairs, F.lit(0)), lambda pair: pair.isNotNull()))
 
 
 def find_notices(docs: DataFrame, text: str = "text", notices: dict[str, list[str]] | None = None,
@@ -64,35 +83,40 @@ def find_notices(docs: DataFrame, text: str = "text", notices: dict[str, list[st
 
     Passages are the lines of a text and its paragraphs of several lines. ``licence`` is the
     notice with the highest Dice coefficient, ``dice``, if that reaches ``threshold``;
-    ``passage`` is its text. A short paragraph may be reported beside the line in it. Only notices whose number of bigrams allows the threshold are
-    compared: with ``n`` bigrams in one text, the other has from ``t * n / (2 - t)`` to
-    ``(2 - t) * n / t``. Everything happens within a row, so nothing is shuffled. Notices
-    are few and belong to the plan. Null texts have no passages.
+    ``passage`` is its text. A short paragraph may be reported beside the line in it.
+
+    Passages without any telling word of a notice are passed over. Of the rest, only notices
+    whose number of bigrams allows the threshold are compared: with ``n`` bigrams in one
+    text, the other has from ``t * n / (2 - t)`` to ``(2 - t) * n / t``. Everything happens
+    within a row, so nothing is shuffled. Notices are few and belong to the plan. Null texts
+    have no passages.
     """
-    known = [(name, notice_bigrams(notice)) for name, texts in (notices or NOTICES).items() for notice in texts]
+    known = [(name, pairs) for name, texts in (notices or NOTICES).items() for notice in texts
+             if (pairs := notice_bigrams(notice))]
     templates = F.array(*[F.struct(F.lit(name).alias("name"), F.array(*map(F.lit, pairs)).alias("pairs"))
-                          for name, pairs in known if pairs])
-    vocabulary = F.array(*map(F.lit, sorted({pair for _, pairs in known for pair in pairs})))
-    widest = max(len(pairs) for _, pairs in known) * (2 - threshold) / threshold
-    narrowest = min(len(pairs) for _, pairs in known if pairs) * threshold / (2 - threshold)
+                          for name, pairs in known])
+    words = sorted({word for _, pairs in known for word in telling_words(pairs, threshold)})
+    telling = f"(?<![a-z0-9])(?:{'|'.join(words)})(?![a-z0-9])"
 
     paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda part: F.contains(part, F.lit("\n")))
-    passages = docs.withColumn("passage", F.explode(F.concat(F.split(text, "\n"), paragraphs))).drop(text)
-    size = F.size("_pairs")
-    near = (passages.withColumn("_pairs", text_bigrams(F.col("passage")))
-            .where(size.between(narrowest, widest) & F.arrays_overlap("_pairs", vocabulary)))
+    passages = F.filter(F.concat(F.split(text, "\n"), paragraphs), lambda part: F.lower(part).rlike(telling))
+    compared = F.transform(passages, lambda part: F.struct(part.alias("passage"), text_bigrams(part).alias("_pairs")))
+    # Before an inner explode, the optimizer would test the array's size and so build it twice.
+    kept = docs.drop("passage", "licence", "dice").withColumn("_passage", F.explode_outer(compared)).drop(text)
+    size = F.size("_passage._pairs")
 
     def fits(template: Column) -> Column:
         other = F.size(template["pairs"])
         return size.between(other * threshold / (2 - threshold), other * (2 - threshold) / threshold)
 
     def compare(template: Column) -> Column:
-        shared = F.size(F.array_intersect("_pairs", template["pairs"]))
+        shared = F.size(F.array_intersect("_passage._pairs", template["pairs"]))
         return F.struct((2 * shared / (size + F.size(template["pairs"]))).alias("dice"), template["name"].alias("name"))
 
     best = F.array_max(F.transform(F.filter(templates, fits), compare))
-    return (near.withColumn("_best", best).where(F.col("_best.dice") >= threshold)
-            .withColumns({"licence": F.col("_best.name"), "dice": F.col("_best.dice")}).drop("_best", "_pairs"))
+    return (kept.withColumn("_best", best).where(F.col("_best.dice") >= threshold)
+            .withColumns({"passage": F.col("_passage.passage"), "licence": F.col("_best.name"), "dice": F.col("_best.dice")})
+            .drop("_best", "_passage"))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
