@@ -39,6 +39,30 @@ def test_dice_equals_a_plain_count_at_the_threshold(spark):
     assert found(spark, texts, notices=notices, threshold=0.75) == want and want
 
 
+def test_notices_inside_longer_texts(spark):
+    apache = NOTICES["Apache-2.0"][1]
+    header = "\n".join(f"# {line}" for line in ["Copyright 2020 The Authors", "", *re.sub(r"(.{60}\S*) ", r"\1\n", apache).split("\n"), "",
+                                                "Unless required by applicable law or agreed to in writing, software",
+                                                'distributed under the License is distributed on an "AS IS" BASIS,',
+                                                "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."])
+    sentence = "This module reads the tables of the town. Licensed under the Apache License, Version 2.0. It was written in a hurry."
+    assert found(spark, [header, sentence, "one\n\nLicensed under the\n\nMIT License. and more words that follow it"]) == {
+        (0, "Apache-2.0", 1.0), (1, "Apache-2.0", 1.0), (2, "MIT", 1.0)}
+
+
+def test_usual_wordings_give_the_right_version(spark):
+    standard = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+                "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    wanted = {
+        "Licensed under the MIT License.": "MIT", "Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "Licensed under CC BY-NC 3.0.": "CC-BY-NC-3.0", standard.format(3): "GPL-3.0-or-later", standard.format(2): "GPL-2.0-or-later",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0", "It is licensed under the GPLv3.": "GPL-3.0",
+        "Licensed under the GNU General Public License, version 2.": "GPL-2.0", "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1-or-later",
+    }
+    assert {(i, name) for i, name, _ in found(spark, list(wanted))} == set(enumerate(wanted.values()))
+    assert found(spark, ["Licensed under the Foo License.", "Licensed under the GNU General Public License.", "SPDX-License-Identifier: Foo"]) == set()
+
+
 def test_odd_rows(spark):
     notice = "Released under the MIT License."
     docs = spark.createDataFrame([(1, notice, "k"), (1, notice, "k"), (None, notice, None), (2, None, ""), (3, "", ""), (4, "\n" * 9, "")],

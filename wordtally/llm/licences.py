@@ -2,121 +2,171 @@
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.llm.texts import read_documents
+from wordtally.llm.licence_notices import NOTICES
+from wordtally.llm.texts import read_documents, text_function
 
 THRESHOLD = 0.8
 # Words so common that they tell little about a text.
 COMMON = set("a an and any be by for in is it may not of or that the this to with you".split())
+# A part of a notice with fewer words may lack the very words that name the licence.
+LONG_NOTICE = 20
 
-# Notices by SPDX identifier, as authors put them into their works.
-NOTICES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
-        "compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0",
-    ],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-        "following conditions:",
-    ],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0-or-later": [
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
-        "option) any later version.",
-    ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-SA-4.0": [
-        "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ],
-    "MPL-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
-        "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
-    ],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
-}
+_WORD = re.compile(r"[^\W_]+")
+_DIGIT = re.compile(r"[0-9]")
+_BLANK_LINES = re.compile(r"\n[ \t\r]*\n")
 
 
-def notice_bigrams(notice: str) -> list[str]:
-    """Distinct word bigrams of a notice in lower case, punctuation dropped."""
-    words = re.sub(r"[^a-z0-9]+", " ", notice.lower()).split()
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+def _pairs(text: str) -> list[tuple[str, str]]:
+    """The word bigrams of a text in lower case, in order; letters of every script belong to words."""
+    words = _WORD.findall(text.lower())
+    return list(zip(words, words[1:]))
 
 
-def telling_words(pairs: list[str], threshold: float) -> list[str]:
-    """Words of which every text that reaches ``threshold`` with a notice has at least one.
+def _versions(pairs: Iterable[tuple[str, str]]) -> set[str]:
+    """The words with digits, which tell one version of a licence from another."""
+    return {word for pair in pairs for word in pair if _DIGIT.search(word)}
 
-    With ``n`` bigrams in the notice, such a text shares ``t * n / (2 - t)`` of them or more.
-    Words are taken, longest first and common ones last, until a text without any of them must share fewer.
-    """
-    chosen: list[str] = []
-    for word in sorted({word for pair in pairs for word in pair.split()},
-                       key=lambda word: (word in COMMON, -len(word), word)):
-        chosen.append(word)
-        if sum(not set(chosen) & set(pair.split()) for pair in pairs) < len(pairs) * threshold / (2 - threshold) - 1e-9:
-            break
+
+def notice_bigrams(notice: str) -> list[str]:
+    """Distinct word bigrams of a notice in lower case, punctuation dropped."""
+    return sorted({f"{a} {b}" for a, b in _pairs(notice)})
+
+
+def _passages(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of the lines of a text, and of its paragraphs of several lines."""
+    start = 0
+    for line in text.split("\n"):
+        yield start, start + len(line)
+        start += len(line) + 1
+    start = 0
+    for end, following in [*(match.span() for match in _BLANK_LINES.finditer(text)), (len(text), 0)]:
+        if text.find("\n", start, end) >= 0:
+            yield start, end
+        start = following
+
+
+def _apart(windows: list[tuple], rank: Callable[[tuple], tuple]) -> list[tuple]:
+    """The windows of highest rank that don't overlap; the first two items are where each starts and ends."""
+    chosen: list[tuple] = []
+    for window in sorted(windows, key=rank, reverse=True):
+        at = bisect_left(chosen, window[:2])
+        if (at == 0 or chosen[at - 1][1] < window[0]) and (at == len(chosen) or chosen[at][0] > window[1]):
+            chosen.insert(at, window)
     return chosen
 
 
-def text_bigrams(text: Column) -> Column:
-    """The bigrams of a column, as of a notice; letters of every script belong to words."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    # The array of one item names the words, so that they are split once.
-    pairs = F.transform(F.array(words), lambda words: F.zip_with(
-        words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b)))
-    return F.array_distinct(F.filter(F.get(pairs, F.lit(0)), lambda pair: pair.isNotNull()))
+def notice_finder(notices: dict[str, list[str]], threshold: float) -> Callable[[str], list[tuple[str, str, float]]]:
+    """A function that gives ``passage, licence, dice`` of all notices in a text.
+
+    A text that reaches ``threshold`` with a notice of ``n`` bigrams shares ``t * n / (2 - t)``
+    of them or more. So it has one of any ``n`` less that number plus one; the rarest of the
+    notice are taken for that, and texts without them are passed over.
+    """
+    known = [(name, frozenset(pairs), len(pairs), _versions(pairs) if len(pairs) < LONG_NOTICE else set())
+             for name, texts in notices.items() for notice in texts if (pairs := _pairs(notice))]
+    used = Counter(pair for _, pairs, _, _ in known for pair in pairs)
+    telling = defaultdict(list)
+    for number, (_, pairs, _, _) in enumerate(known):
+        needed = math.ceil(len(pairs) * threshold / (2 - threshold) - 1e-9)
+        rarest = sorted(pairs, key=lambda pair: (sum(word in COMMON for word in pair), used[pair], pair))
+        for pair in rarest[:len(pairs) - needed + 1]:
+            telling[pair].append(number)
+
+    def whole(pairs: set) -> tuple[float, str] | None:
+        """The highest Dice coefficient of a passage and the licence, if it reaches the threshold."""
+        size, best = len(pairs), []
+        for number in {number for pair in pairs & telling.keys() for number in telling[pair]}:
+            name, other, _, versions = known[number]
+            fits = len(other) * threshold / (2 - threshold) <= size <= len(other) * (2 - threshold) / threshold
+            if fits and versions <= _versions(pairs):
+                best.append((2 * len(pairs & other) / (size + len(other)), name))
+        return max(best) if best and max(best)[0] >= threshold else None
+
+    def windows(pairs: list, number: int) -> list[tuple[int, int, int, float, str]]:
+        """``first pair, last pair, shared, dice, licence`` of the places where a notice stands."""
+        name, other, length, versions = known[number]
+        needed = len(other) * threshold / (2 - threshold) - 1e-9
+        least = len(other) if length < LONG_NOTICE else 0
+        longest = math.floor(length * (2 - threshold) / threshold)
+        hits = [at for at, pair in enumerate(pairs) if pair in other]
+        found = []
+        for i, first in enumerate(hits):
+            if i + needed > len(hits) or hits[i + math.ceil(needed) - 1] - first >= longest:
+                continue
+            distinct, shared, upto, best = set(), 0, first, (0.0,)
+            for last in hits[i:]:
+                if last - first >= longest:
+                    break
+                shared += pairs[last] not in distinct
+                distinct.update(pairs[upto:last + 1])
+                upto = last + 1
+                if shared >= needed and (not versions or versions <= _versions(distinct)):
+                    best = max(best, (2 * shared / (max(len(distinct), least) + len(other)), -last, shared))
+            if best[0] >= threshold:
+                found.append((first, -best[1], best[2], best[0], name))
+        return _apart(found, lambda window: (window[3], window[0] - window[1]))
+
+    def find(text: str) -> list[tuple[str, str, float]]:
+        words = _WORD.findall(text.lower())
+        if telling.keys().isdisjoint(zip(words, words[1:])):
+            return []
+        spans = [match.span() for match in _WORD.finditer(text)]
+        words = [text[start:end].lower() for start, end in spans]
+        pairs = list(zip(words, words[1:]))
+        numbers = {number for pair in telling.keys() & set(pairs) for number in telling[pair]}
+        inside = _apart([window for number in numbers for window in windows(pairs, number)],
+                        lambda window: (window[2], window[3], window[4], -window[0]))
+        inside = [(spans[first][0], spans[last + 1][1], name, dice) for first, last, _, dice, name in inside]
+        found, covered = [], set()
+        for start, end in _passages(text):
+            own = pairs[bisect_left(spans, (start,)):max(bisect_left(spans, (end,)) - 1, 0)]
+            best = whole(set(own))
+            if best:
+                within = [window for window in inside if start <= window[0] and window[1] <= end]
+                same = [window for window in within if window[2] == best[1]]
+                if same or not within:
+                    found.append((start, end, best[1], best[0]))
+                    covered.update(same)
+        found += [window for window in inside if window not in covered]
+        return [(text[start:end], name, dice) for start, end, name, dice in found]
+
+    return find
 
 
 def find_notices(docs: DataFrame, text: str = "text", notices: dict[str, list[str]] | None = None,
                  threshold: float = THRESHOLD) -> DataFrame:
     """One row for each passage of ``docs`` that is a known notice, with the other columns kept.
 
-    Passages are the lines of a text and its paragraphs of several lines. ``licence`` is the
-    notice with the highest Dice coefficient, ``dice``, if that reaches ``threshold``;
-    ``passage`` is its text. A short paragraph may be reported beside the line in it.
-
-    Passages without any telling word of a notice are passed over. Of the rest, only notices
-    whose number of bigrams allows the threshold are compared: with ``n`` bigrams in one
-    text, the other has from ``t * n / (2 - t)`` to ``(2 - t) * n / t``. Everything happens
-    within a row, so nothing is shuffled. Notices are few and belong to the plan. Null texts
-    have no passages.
+    Passages are the lines of a text, its paragraphs of several lines, and windows of words
+    about as long as a notice, across line and paragraph breaks. ``licence`` is the notice
+    with the highest Dice coefficient, ``dice``, if that reaches ``threshold``; ``passage``
+    is its text. Of windows that overlap, the one with most bigrams of its notice counts. A
+    window is left out where a whole line or paragraph around it is reported for the same
+    licence. A short paragraph may be reported beside the line in it.
+
+    With ``n`` bigrams in one text, the other has from ``t * n / (2 - t)`` to ``(2 - t) * n / t``.
+    Windows shorter than a short notice count as if filled up with other words, and the
+    version numbers of a short notice must all be there. Everything happens within a row, so
+    nothing is shuffled. Null texts have no passages.
     """
-    known = [(name, pairs) for name, texts in (notices or NOTICES).items() for notice in texts
-             if (pairs := notice_bigrams(notice))]
-    templates = F.array(*[F.struct(F.lit(name).alias("name"), F.array(*map(F.lit, pairs)).alias("pairs"))
-                          for name, pairs in known])
-    words = sorted({word for _, pairs in known for word in telling_words(pairs, threshold)})
-    telling = f"(?<![a-z0-9])(?:{'|'.join(words)})(?![a-z0-9])"
-
-    paragraphs = F.filter(F.split(text, r"\n[ \t\r]*\n"), lambda part: F.contains(part, F.lit("\n")))
-    passages = F.filter(F.concat(F.split(text, "\n"), paragraphs), lambda part: F.lower(part).rlike(telling))
-    compared = F.transform(passages, lambda part: F.struct(part.alias("passage"), text_bigrams(part).alias("_pairs")))
-    # Before an inner explode, the optimizer would test the array's size and so build it twice.
-    kept = docs.drop("passage", "licence", "dice").withColumn("_passage", F.explode_outer(compared)).drop(text)
-    size = F.size("_passage._pairs")
-
-    def fits(template: Column) -> Column:
-        other = F.size(template["pairs"])
-        return size.between(other * threshold / (2 - threshold), other * (2 - threshold) / threshold)
-
-    def compare(template: Column) -> Column:
-        shared = F.size(F.array_intersect("_passage._pairs", template["pairs"]))
-        return F.struct((2 * shared / (size + F.size(template["pairs"]))).alias("dice"), template["name"].alias("name"))
-
-    best = F.array_max(F.transform(F.filter(templates, fits), compare))
-    return (kept.withColumn("_best", best).where(F.col("_best.dice") >= threshold)
-            .withColumns({"passage": F.col("_passage.passage"), "licence": F.col("_best.name"), "dice": F.col("_best.dice")})
-            .drop("_best", "_passage"))
+    known = notices or NOTICES
+
+    def make():
+        find = notice_finder(known, threshold)
+        return lambda body: ([dict(zip(("passage", "licence", "dice"), notice)) for notice in find(body)],)
+
+    found = text_function(make, "notices array<struct<passage string, licence string, dice double>>")(text)["notices"]
+    kept = [name for name in docs.columns if name not in (text, "passage", "licence", "dice")]
+    return docs.withColumn("_notices", found).select(*kept, F.inline("_notices"))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
