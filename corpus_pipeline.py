@@ -35,7 +35,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, repeated as often as it takes them."""
+    """The pieces of documents that the mix takes, in the order of its schedule."""
     return source_mix.mix_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

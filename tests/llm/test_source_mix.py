@@ -1,7 +1,9 @@
 """Targets, schedule and words taken, against plain recounts."""
 
+import glob
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +81,23 @@ def test_mixed_documents_keep_columns_and_repeat(spark):
     assert mix_documents(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_are_interleaved_and_whole(spark, scratch):
+    rows = [(i, " \n".join(f"{i}.{k}" for k in range(i % 9 + 1)), "a" if i % 4 else "b") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix_documents(docs, block_words=7).write.parquet(f"{scratch}/mix")
+    mixed = [row for part in sorted(glob.glob(f"{scratch}/mix/*.parquet")) for row in pq.read_table(part).to_pylist()]
+    total, done, seen = sum(len(r["text"].split()) for r in mixed), 0, Counter()
+    share = sum(len(r["text"].split()) for r in mixed if r["source"] == "a") / total
+    for row in mixed:
+        words = len(row["text"].split())
+        done, seen[row["source"]] = done + words, seen[row["source"]] + words
+        assert abs(seen["a"] - done * share) < 7 * 8
+    texts, joined = {i: text for i, text, _ in rows}, {}
+    for row in mixed:
+        joined[row["doc_id"]] = joined.get(row["doc_id"], "") + row["text"]
+    assert sum(text in (texts[i], texts[i] * 2) for i, text in joined.items()) >= len(joined) - 2
+
+
 def test_stored_documents_rerun_alike(spark, data_root):
     first = sorted(map(tuple, document_mix(spark, f"{data_root}/sf0.001").collect()))
     assert first == sorted(map(tuple, document_mix(spark, f"{data_root}/sf0.001").collect()))

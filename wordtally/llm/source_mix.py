@@ -20,7 +20,9 @@ WEIGHTS = (3, 1, 2)
 MIX_PERCENT = 150
 MAX_EPOCHS = 2
 BLOCK_WORDS = 4096
-# Parts of each source and of its slots that are sorted apart, so that one source may hold most rows.
+# White space between words.
+SPACE_PATTERN = r"[\x20\x09-\x0D]"
+# Parts of each source that are sorted apart, so that one source may hold most rows.
 PARTS = 512
 
 
@@ -87,6 +89,25 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, mix_per
     return shared.select("source_key", "source_size", target.alias("target"))
 
 
+def _places(targets: DataFrame, block_words: int) -> DataFrame:
+    """``source_key, blocks, first, bits``: the positions of each source's blocks, and the bits of a position."""
+    blocks = targets.select("source_key", F.ceil(F.floor("target") / block_words).alias("blocks")).where("blocks > 0")
+    return blocks.select("*", _before("blocks", Window.orderBy("source_key")).alias("first"),
+                         F.length(F.bin(F.sum("blocks").over(Window.partitionBy()) - 1)).alias("bits"))
+
+
+def _slot() -> Column:
+    """The slot of ``block``: of its source's positions with their bits in reverse, the one of that rank.
+
+    Bits are settled from the lowest of the position, the highest of the slot. Each step
+    counts the source's positions that have a zero there, and goes on among them or the others.
+    """
+    zeros = " - ".join(f"({end} - s.position + shiftleft(2L, i) - 1) div shiftleft(2L, i)" for end in ("first + blocks", "first"))
+    return F.expr(f"""aggregate(sequence(0, bits - 1), struct(block AS rank, 0L AS position, 0L AS slot), (s, i) ->
+        if(s.rank < {zeros}, struct(s.rank AS rank, s.position AS position, s.slot * 2 AS slot),
+           struct(s.rank - ({zeros}) AS rank, s.position + shiftleft(1L, i) AS position, s.slot * 2 + 1 AS slot))).slot""")
+
+
 def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``slot, source_key, block``: which block of which source each slot of the mix takes.
 
@@ -94,18 +115,8 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     is served at the time given by its bits in reverse, a van der Corput sequence, which
     spreads each source's positions evenly over the mix.
     """
-    blocks = targets.select("source_key", F.ceil(F.floor("target") / block_words).alias("blocks")).where("blocks > 0")
-    placed = blocks.select("*", _before("blocks", Window.orderBy("source_key")).alias("first"),
-                           F.length(F.bin(F.sum("blocks").over(Window.partitionBy()) - 1)).alias("bits"))
-    thousands = placed.withColumn("thousand", F.explode(F.expr("sequence(0L, (blocks - 1) div 1024)")))
-    position = F.col("first") + F.col("thousand") * 1024 + F.col("unit")
-    positions = (thousands.withColumn("unit", F.explode(F.sequence(F.lit(0), F.lit(1023))))
-                 .where("thousand * 1024 + unit < blocks").withColumn("position", position))
-    slots = positions.select("source_key", F.conv(F.reverse(F.lpad(F.bin("position"), F.col("bits"), "0")), 2, 10)
-                             .cast("long").alias("slot"), F.lit(1).alias("one"), "bits")
-    part = F.expr(f"shiftright(slot, greatest(bits - {PARTS.bit_length() - 1}, 0))")
-    return _with_start(slots.withColumn("part", part), "one", ["slot"], blocks.select("source_key")).select(
-        "slot", "source_key", F.col("start").alias("block"))
+    every = F.explode(F.expr("sequence(0L, blocks - 1)"))
+    return _places(targets, block_words).withColumn("block", every).select(_slot().alias("slot"), "source_key", "block")
 
 
 def copies(laid: DataFrame) -> DataFrame:
@@ -131,22 +142,27 @@ def scheduled_pieces(laid: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
     pieces = copies(laid).withColumn("block", F.explode(spans))
     begin = F.greatest(F.lit(0), F.col("block") * block_words - F.col("copy_start"))
     end = F.least("taken", (F.col("block") + 1) * block_words - F.col("copy_start"))
-    slots = schedule(laid.select("source_key", "target").distinct(), block_words)
-    return (pieces.withColumns({"from_word": begin, "to_word": end}).join(slots, ["source_key", "block"])
-            .select("row", "source_key", "start", "slot", "epoch", "from_word", "to_word"))
+    # One row per source, so that no text is shuffled to find its slot.
+    places = F.broadcast(_places(laid.select("source_key", "target").distinct(), block_words))
+    return (pieces.withColumns({"from_word": begin, "to_word": end}).join(places, "source_key")
+            .select("row", "source_key", "size", "start", _slot().alias("slot"), "epoch", "from_word", "to_word"))
 
 
-def mix_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """The documents that the mix takes, repeated as often as it takes them, columns as they were.
+def mix_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
+                  block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The mix in the order of its schedule, columns as they were: documents, repeated as often as it takes them.
 
-    The one document of each source that the target cuts keeps its first words, joined by
-    spaces. Documents without words take no part.
+    A document that spans blocks gives a row for its piece in each. Pieces keep the white
+    space of the text. Documents without words take no part.
     """
-    taken = copies(lay_out(docs, docs.columns, id, text, source))
+    pieces = scheduled_pieces(lay_out(docs, docs.columns, id, text, source), block_words)
     whole = F.col("row")[text]
-    words = F.slice(F.regexp_extract_all(whole, F.lit(WORD_PATTERN), F.lit(0)), F.lit(1), F.col("taken").cast("int"))
-    kept = F.when(F.col("taken") == F.col("size"), whole).otherwise(F.array_join(words, " "))
-    return taken.select([(kept if name == text else F.col("row")[name]).alias(name) for name in docs.columns])
+    words = F.regexp_extract_all(whole, F.lit(rf"(?:^{SPACE_PATTERN}+)?{WORD_PATTERN}{SPACE_PATTERN}*"), F.lit(0))
+    piece = F.array_join(F.slice(words, (F.col("from_word") + 1).cast("int"), (F.col("to_word") - F.col("from_word")).cast("int")), "")
+    kept = F.when(F.col("to_word") - F.col("from_word") == F.col("size"), whole).otherwise(piece)
+    row = F.struct(*[(kept if name == text else F.col("row")[name]).alias(name) for name in docs.columns])
+    order = ["slot", "epoch", "start"]
+    return pieces.select(row.alias("row"), *order).orderBy(*order).select("row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
