@@ -14,6 +14,14 @@ def test_page_text():
     assert read_page(page) == ("A & B\nOne\ntwo boldlink\n3 < 4 < 5", "A & B", ["/x?a=1&b=2"])
 
 
+def test_quotes_inside_quoted_values():
+    for page, text in (("<a title=\"It's here\">We don't know</a> why", "We don't know why"),
+                       ("<i title='say \"x'>one \"two\"</i> three", 'one "two" three'),
+                       ('<b title="' + "a>" * 20 + '">bold</b>', "bold"), ("<b it's>bold</b> isn't > 3", "bold isn't > 3")):
+        assert read_page(page)[0] == text
+    assert read_page("<p title=\"l'eau\"><a href='/x'>d'ici</a>")[2] == ["/x"]
+
+
 def test_broken_pages_end_quietly():
     for page, text in (("", ""), ("a<!-- open", "a"), ("a<script>open", "a"), ("a<b", "a"), ("<" * 50_000, "<" * 50_000),
                        ("<a '" * 20_000, ""), ("plain", "plain")):

@@ -27,6 +27,8 @@ BLOCKS = set("address article aside blockquote br dd div dl dt fieldset figure f
 
 _NAME = re.compile(r"/?([a-zA-Z][a-zA-Z0-9-]*)")
 _LINK = re.compile(r"""\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# A quote opens a value only after an equals sign; elsewhere it is a character like any other.
+_TAG = re.compile(r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+""")
 _CLOSE = {name: re.compile(rf"</{name}\b", re.IGNORECASE) for name in HIDDEN}
 
 
@@ -36,16 +38,9 @@ def digest(block: bytes) -> str:
 
 
 def _tag_end(page: str, start: int) -> int:
-    """The end of a tag, skipping a ``>`` inside its quotes where they close within the next few."""
-    first = end = page.find(">", start)
-    for _ in range(8):
-        tag = page[start:end]
-        if end < 0 or tag.count('"') % 2 == 0 and tag.count("'") % 2 == 0:
-            break
-        end = page.find(">", end + 1)
-    else:
-        end = -1
-    return end if end >= 0 else first
+    """The end of a tag, skipping each ``>`` in a quoted value; the first ``>`` where a quote never closes."""
+    end = _TAG.match(page, start).end()
+    return end if page.startswith(">", end) else page.find(">", start)
 
 
 def read_page(page: str) -> tuple[str, str, list[str]]:
