@@ -161,11 +161,12 @@ def _cut(row: dict) -> tuple[int, int, int, str]:
     text = row["text"].encode()
     if row["copied"] and len(text) >= LENGTH:
         return len(text), len(text), 1, hashlib.sha256().hexdigest()
-    if not row["starts"]:
+    own = np.array(row["versions"] or (), np.int64) == row["version"]
+    if not own.any():
         return len(text), 0, 0, hashlib.sha256(text).hexdigest()
     depth = np.zeros(len(text) + 1, np.int64)
-    np.add.at(depth, row["starts"], 1)
-    np.add.at(depth, row["stops"], -1)
+    np.add.at(depth, np.array(row["start"])[own], 1)
+    np.add.at(depth, np.array(row["stop"])[own], -1)
     removed = np.cumsum(depth)[:-1] > 0
     kept = np.frombuffer(text, np.uint8)[~removed].tobytes()
     runs = int(removed[0]) + int((removed[1:] & ~removed[:-1]).sum())
@@ -183,28 +184,32 @@ def without_shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "te
     what a task holds at once and don't change the result.
     """
     ship_package()
-    every = docs.select(F.col(id).cast("long").alias(id), F.coalesce(F.col(id).cast("long"), F.lit((1 << 63) - 1)).alias("id"),
-                        F.coalesce(text, F.lit("")).alias("text"))
+    last = (1 << 63) - 1
+    every = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(last)).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
     version = F.xxhash64("text").alias("version")
+    # Every later join is on the id alone, so the texts are shuffled once.
     rows = every.repartition("id")
 
     digests = every.select("id", version, F.sha2("text", 256).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("id").alias("first"))
-    copies = digests.join(first, "digest").where("id > first").select("id", "version").distinct().withColumn("copied", F.lit(True))
-    marked = rows.withColumn("version", version).join(copies, ["id", "version"], "left")
+    copies = digests.join(first, "digest").where("id > first").groupBy("id").agg(F.collect_set("version").alias("copies"))
+    marked = (rows.join(copies, "id", "left")
+              .select("id", "text", version, F.coalesce(F.array_contains("copies", F.xxhash64("text")), F.lit(False)).alias("copied")))
 
-    originals = marked.where("copied is null").select("id", "version", "text")
-    keys = originals.select("id", "text").mapInArrow(_keys_of, "key long, id long").repartition("key")
+    originals = marked.where("not copied").select("id", "version", "text")
+    keys = (originals.select("id", "text").mapInArrow(_keys_of, "key long, id long")
+            .where("key is not null and id is not null").repartition("key"))
     shared = (keys.groupBy("key").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count(F.lit(1)).alias("uses"))
               .where("least < most").select("key", F.when(F.col("uses") > common, F.col("key")).alias("common")))
     per_text = keys.join(shared, "key").groupBy("id").agg(F.collect_set("key").alias("shared"), F.collect_set("common").alias("common"))
     bodies = originals.join(per_text, "id").mapInArrow(_bodies_of, "key long, body binary, id long, version long, start long")
     spans = (bodies.repartition("key").sortWithinPartitions("key", "body", "id")
              .mapInArrow(partial(_spans_of, chunk=chunk), "id long, version long, start long, stop long"))
-    per_text = spans.groupBy("id", "version").agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    per_text = spans.groupBy("id").agg(*(F.collect_list(column).alias(column) for column in ("version", "start", "stop")))
     cut = text_function(lambda: _cut, "n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    return (marked.join(per_text, ["id", "version"], "left")
-            .select(id, cut(F.struct("text", "copied", "starts", "stops")).alias("cut")).select(id, "cut.*"))
+    return (marked.join(per_text.withColumnRenamed("version", "versions"), "id", "left")
+            .select(F.when(F.col("id") < last, F.col("id")).alias(id),
+                    cut(F.struct("text", "copied", "version", "versions", "start", "stop")).alias("cut")).select(id, "cut.*"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
