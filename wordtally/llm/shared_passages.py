@@ -87,10 +87,17 @@ def _bodies_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _covered(rows: pa.Table) -> pa.RecordBatch:
     """Spans of ``rows`` whose strings also start in a row with a smaller id.
 
-    ``rows`` are ordered by key, body and id; those with one body have one id.
+    ``rows`` are ordered by key, body and id; those with one body have one id. A body alone
+    under its key shares nothing with others.
     """
     rows = rows.combine_chunks()
     keys, bodies = rows["key"].to_numpy(), rows["body"].combine_chunks()
+    same = (keys[1:] == keys[:-1]) & ~pc.equal(bodies[1:], bodies[:-1]).to_numpy(zero_copy_only=False)
+    compared = np.isin(keys, keys[1:][same])
+    if not compared.any():
+        return pa.record_batch({name: np.empty(0, np.int64) for name in ("id", "version", "start", "stop")})
+    rows = rows.filter(pa.array(compared)).combine_chunks()
+    keys, bodies = rows["key"].to_numpy(), rows["body"].combine_chunks()
     new = np.append(True, (keys[1:] != keys[:-1]) | ~pc.equal(bodies[1:], bodies[:-1]).to_numpy(zero_copy_only=False))
     number = np.cumsum(new) - 1
     # Code 0 parts the bodies; bytes are codes from 1.
@@ -190,11 +197,15 @@ def without_shared_passages(docs: DataFrame, id: str = "doc_id", text: str = "te
     # Every later join is on the id alone, so the texts are shuffled once.
     rows = every.repartition("id")
 
+    # Texts that repeat an id are numbered, nearly all 1: hashes in their place would not compress.
     digests = every.select("id", version, F.sha2("text", 256).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("id").alias("first"))
-    copies = digests.join(first, "digest").where("id > first").groupBy("id").agg(F.collect_set("version").alias("copies"))
-    marked = (rows.join(copies, "id", "left")
-              .select("id", "text", version, F.coalesce(F.array_contains("copies", F.xxhash64("text")), F.lit(False)).alias("copied")))
+    known = (digests.join(first, "digest").groupBy("id")
+             .agg(F.array_sort(F.collect_set("version")).alias("versions"),
+                  F.collect_set(F.when(F.col("id") > F.col("first"), F.col("version"))).alias("copies")))
+    marked = rows.join(known, "id").select(
+        "id", "text", F.array_position("versions", F.xxhash64("text")).alias("version"),
+        F.array_contains("copies", F.xxhash64("text")).alias("copied"))
 
     originals = marked.where("not copied").select("id", "version", "text")
     keys = (originals.select("id", "text").mapInArrow(_keys_of, "key long, id long")
