@@ -28,6 +28,8 @@ CHUNK = 1 << 19
 # Strings under a key with more stretches than this travel one by one, each under its own hash,
 # so that no task has to hold the many different surroundings of a common phrase.
 COMMON = 50_000
+# Keys keep 48 bits to save shuffled bytes. Unequal strings may share one: it only brings them together.
+KEY_BITS = np.uint64((1 << 48) - 1)
 
 
 def _hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -54,9 +56,9 @@ def stretches(text: bytes, common: np.ndarray | None = None) -> tuple[np.ndarray
     while size < width:
         step = min(size, width - size)
         least, size = np.minimum(least[:-step], least[step:]), size + step
-    filed = keys = least.view(np.int64)
+    filed = keys = (least & KEY_BITS).view(np.int64)
     if common is not None and len(common):
-        keys = np.where(np.isin(filed, common), _hashes(data, LENGTH).view(np.int64), filed)
+        keys = np.where(np.isin(filed, common), (_hashes(data, LENGTH) & KEY_BITS).view(np.int64), filed)
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     return keys[starts], starts, np.append(starts[1:], len(keys)) + LENGTH - 1, filed[starts]
 
