@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.operators.records import decoded_messages
 from wordtally.operators.tokens import line_words
 from wordtally.plans.topic_jobs import MESSAGE_WORD_COUNTS_SQL, MESSAGE_WORD_STATS_SQL
 from wordtally.session import new_run_folder, table_path
@@ -19,14 +18,15 @@ from wordtally.sources.files import file_stream
 from wordtally.sources.lines import lines_file_stream
 from wordtally.sources.seed import SEED_SCHEMA, read_seed
 from wordtally.sources.spout import spout_file_stream
-from wordtally.sources.topic import WORD_TOPIC, read_topic_table, topic_file_stream
+from wordtally.sources.topic import topic_file_stream
+from wordtally.streaming.arrivals import ClosedHourJob, TopicBoardJob
 from wordtally.streaming.fanout import (
     checkpointed_counts,
     latest_counts,
     running_word_counts,
     seeded_word_counts,
 )
-from wordtally.streaming.lines import LineCountJob, token_increments, word_reports
+from wordtally.streaming.lines import LineCountJob, word_reports
 from wordtally.streaming.runner import stop_after_first_batch
 from wordtally.streaming.spout import SpoutCountJob
 from wordtally.streaming.topic import METRIC_NAMES, TopicWordJob
@@ -67,22 +67,36 @@ def topic_live_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
         metrics.select("output", F.lit(None).cast("string").alias("word"), "count"))
 
 
+def _arrival_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "message_arrivals"))
+
+
 def message_leaderboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``trigger_start, rank, word, count``: the top ten tokens after each trigger of the word topic.
 
-    A record arrives with its first delivery in the reader's log. Arrived records are
-    stored, then streamed in triggers of 5 seconds of arrival time.
+    Triggers are 5 seconds of arrival time. The job is stopped after its first micro-batch and resumed.
     """
-    folder = new_run_folder(spark, "topic_board")
-    arrivals = (spark.read.parquet(table_path(data_dir, "message_arrivals")).where(F.col("topic") == WORD_TOPIC)
-                .groupBy("partition", "offset").agg(F.min("ingested_at").alias("timestamp")))
-    messages = decoded_messages(read_topic_table(spark, table_path(data_dir, "word_messages")))
-    messages.join(arrivals, ["partition", "offset"]).select("value", "timestamp").write.parquet(f"{folder}/arrived")
-    job = LineCountJob(spark, f"{folder}/job", outputs=("leaderboard",), count_words=token_increments)
-    job.run(lines_file_stream(spark, f"{folder}/arrived"))
+    job = TopicBoardJob(spark, new_run_folder(spark, "topic_board"), _arrival_log(spark, data_dir))
+    messages = lambda: topic_file_stream(spark, table_path(data_dir, "word_messages"))
+    stop_after_first_batch(job.start(messages(), {"processingTime": "0 seconds"}))
+    job.run(messages())
     return job.board.current().drop("more").withColumnRenamed("batch_start", "trigger_start")
 
 
+def closed_hour_word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``hour_start, word, count``: token counts of each hour of the word topic, final an hour after it ends.
+
+    Later records are set aside in a table of their own. The job is stopped after its first
+    micro-batch and resumed from its checkpoint.
+    """
+    job = ClosedHourJob(spark, new_run_folder(spark, "closed_hours"), _arrival_log(spark, data_dir))
+    messages = lambda: topic_file_stream(spark, table_path(data_dir, "word_messages"))
+    stop_after_first_batch(job.start(messages(), {"processingTime": "0 seconds"}))
+    job.run(messages())
+    job.publish()
+    return job.published()
+
+
 def socket_word_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``batch_time, top, more, total``: the whole socket word job's report for every 5 seconds.
 
@@ -169,3 +183,20 @@ SELECT name, NULL, n::BIGINT FROM (
     SELECT total::VARCHAR AS total, p, s, r, six, eight, eleven FROM stats
 ) UNPIVOT (n FOR name IN (total, p, s, r, six, eight, eleven))
 """
+
+CLOSED_HOUR_WORD_COUNTS_SQL = """
+WITH arrivals AS (
+    SELECT partition, "offset", min(ingested_at) AS arrived_at
+    FROM message_arrivals WHERE topic = 'word-topic' GROUP BY ALL
+), records AS (
+    SELECT partition, "offset", any_value(value) AS value, any_value(key) AS key, any_value(timestamp) AS ts
+    FROM word_messages WHERE topic = 'word-topic' GROUP BY partition, "offset"
+), counted AS (
+    SELECT date_trunc('hour', ts) AS hour_start, value
+    FROM records JOIN arrivals USING (partition, "offset")
+    WHERE arrived_at < date_trunc('hour', ts) + INTERVAL 2 HOURS
+      AND (value IS NULL OR try(decode(value)) IS NOT NULL) AND (key IS NULL OR try(decode(key)) IS NOT NULL)
+)
+SELECT hour_start, word, count(*) AS count
+FROM (SELECT hour_start, unnest(string_split(decode(value), ' ')) AS word FROM counted) GROUP BY ALL
+"""
