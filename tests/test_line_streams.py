@@ -1,13 +1,15 @@
 """Line-stream jobs: per-batch leaderboards, totals, seeds and restarts."""
 
 import datetime as dt
+import time
 from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from wordtally.sources.lines import lines_file_stream
+from wordtally.sources.lines import lines_file_stream, with_heartbeat
 from wordtally.streaming.lines import LineCountJob
+from wordtally.streaming.runner import stop_after_first_batch
 
 from helpers import rows, write_batches
 
@@ -196,7 +198,6 @@ def test_many_micro_batches_and_a_restart(spark, scratch, data_root):
     write_batches(f"{scratch}/in_more", parts[4:])
     import os
     import shutil
-    import time
     now = time.time()
     for i in range(3):
         target = f"{scratch}/in/part-{100 + i:04d}.parquet"
@@ -224,16 +225,36 @@ def test_text_files_give_one_record_per_line(spark, scratch):
     assert [r["total"] for r in job.totals.current().collect()] == [4]
 
 
-def test_reports_cover_idle_intervals(spark, scratch):
-    from wordtally.streaming.lines import word_reports
-    table = line_table([(0, [" "]), (10, ["b a", "c c"]), (25, ["A"])])
-    job = run_job(spark, scratch, [table], ())
-    found = word_reports(job.increments.read_all(), k=2).orderBy("batch_time").collect()
+def test_reports_cover_idle_intervals(spark, scratch, capfd):
+    # The second file leaves a gap after the first, the third holds a late line.
+    write_batches(f"{scratch}/in", [line_table([(0, [" "]), (10, ["b a"])]), line_table([(25, ["A"])]), line_table([(10, ["c c"])])])
+    stream = lambda: lines_file_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
+    job = LineCountJob(spark, f"{scratch}/job", outputs=("reports",), k=2)
+    stop_after_first_batch(job.start(stream(), {"processingTime": "0 seconds"}))
+    job = LineCountJob(spark, f"{scratch}/job", outputs=("reports",), k=2)
+    job.run(stream())
+    found = job.reports.current().orderBy("batch_time").collect()
     top = [[tuple(word) for word in row.top] for row in found]
     assert top == [[], [], [("c", 2), ("a", 1)], [("c", 2), ("a", 1)], [("c", 2), ("a", 1)], [("a", 2), ("c", 2)]]
     assert [(row.more, row.total) for row in found] == [(False, 0)] * 2 + [(True, 4)] * 3 + [(True, 5)]
-    span = found[-1].batch_time - found[0].batch_time
-    assert span == dt.timedelta(seconds=25)
+    assert found[-1].batch_time - found[0].batch_time == dt.timedelta(seconds=25)
+    printed = capfd.readouterr().out
+    assert f"Time: {found[-1].batch_time}" in printed and "('Numero total de palavras', 5)" in printed and "..." in printed
+
+
+def test_idle_triggers_of_a_live_stream_report_too(spark, scratch):
+    write_batches(f"{scratch}/in", [line_table([(0, ["b a b"])])])
+    job = LineCountJob(spark, f"{scratch}/job", outputs=("reports",), by_arrival=True)
+    query = job.start(with_heartbeat(lines_file_stream(spark, f"{scratch}/in")), {"processingTime": "2 seconds"})
+    try:
+        deadline = time.time() + 90
+        while job.reports.starts.log().count() < 3 and time.time() < deadline:
+            time.sleep(1)
+    finally:
+        query.stop()
+    found = job.reports.current().orderBy("batch_time").collect()
+    assert len(found) >= 3 and {row.total for row in found[-2:]} == {3}
+    assert [tuple(word) for word in found[-1].top] == [("b", 2), ("a", 1)]
 
 
 def test_word_reports_and_topic_leaderboard_match_brute_force(spark, data_root):

@@ -1,5 +1,7 @@
 """Sinks and plain streaming aggregations over a replayed message stream."""
 
+import datetime as dt
+
 import pyarrow as pa
 
 from wordtally.operators.tokens import tokenize
@@ -75,4 +77,4 @@ def test_sink_preview_prints_ten_rows_and_a_marker(spark, scratch, capfd):
     q = sink_preview(words, n=10, checkpoint=f"{scratch}/ckpt", trigger={"availableNow": True})
     q.awaitTermination()
     printed = capfd.readouterr().out
-    assert printed.count("('") == 10 and "..." in printed and "Batch: 0" in printed
+    assert printed.count("('") == 10 and "..." in printed and f"Time: {dt.date.today():%Y-}" in printed

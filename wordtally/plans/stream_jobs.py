@@ -26,7 +26,7 @@ from wordtally.streaming.fanout import (
     running_word_counts,
     seeded_word_counts,
 )
-from wordtally.streaming.lines import LineCountJob, word_reports
+from wordtally.streaming.lines import LineCountJob
 from wordtally.streaming.runner import stop_after_first_batch
 from wordtally.streaming.spout import SpoutCountJob
 from wordtally.streaming.topic import METRIC_NAMES, TopicWordJob
@@ -102,11 +102,11 @@ def socket_word_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The job is stopped after its first micro-batch and resumed from its checkpoint.
     """
-    job = LineCountJob(spark, new_run_folder(spark, "word_report"))
+    job = LineCountJob(spark, new_run_folder(spark, "word_report"), outputs=("reports",))
     lines = lambda: lines_file_stream(spark, table_path(data_dir, "socket_lines"))
     stop_after_first_batch(job.start(lines(), {"processingTime": "0 seconds"}))
     job.run(lines())
-    return word_reports(job.increments.read_all())
+    return job.reports.current()
 
 
 def line_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

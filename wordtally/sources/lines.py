@@ -23,6 +23,12 @@ def socket_source(spark: SparkSession, host: str, port: int = 9999) -> DataFrame
             .load())
 
 
+def with_heartbeat(lines: DataFrame, per_second: int = 1) -> DataFrame:
+    """The live stream ``lines`` plus rows without a value, so that idle triggers run too."""
+    beats = lines.sparkSession.readStream.format("rate").option("rowsPerSecond", str(per_second)).load()
+    return lines.select("value", "timestamp").unionByName(beats.select(F.lit(None).cast("string").alias("value"), "timestamp"))
+
+
 def text_file_stream(spark: SparkSession, path: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of text files as a stream, stamped with the time they were read."""

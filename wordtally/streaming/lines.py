@@ -33,6 +33,7 @@ from wordtally.operators.counts import TOTAL_LABEL
 from wordtally.operators.ranking import count_order
 from wordtally.sources.seed import seed_state
 from wordtally.streaming.runner import run_until_caught_up, start_batches
+from wordtally.streaming.sinks import print_batch
 from wordtally.streaming.state import BatchOutput, RevisedOutput, VersionedTable
 
 # ``seed`` is NULL for words that the seed doesn't list; ``seen`` counts them in the lines.
@@ -42,7 +43,9 @@ UPDATES_SCHEMA = "batch_start timestamp, word string, count bigint"
 BOARD_SCHEMA = "batch_start timestamp, rank int, word string, count bigint, more boolean"
 TOTALS_SCHEMA = "batch_start timestamp, label string, total bigint"
 
-OUTPUTS = ("updates", "leaderboard", "totals")
+REPORTS_SCHEMA = "batch_time timestamp, top array<struct<word:string,count:bigint>>, more boolean, total bigint"
+
+OUTPUTS = ("updates", "leaderboard", "totals", "reports")
 
 
 def line_increments(lines: DataFrame, when: Column) -> DataFrame:
@@ -86,6 +89,24 @@ def running_totals(increments: DataFrame, before: int, label: str = TOTAL_LABEL)
     return per_batch.select("batch_start", F.lit(label).alias("label"), total.alias("total")).where("total > 0")
 
 
+def first_higher(counts: DataFrame, bound: DataFrame) -> DataFrame:
+    """``count, _passed``: for each of ``counts``, the smallest ``idx`` of a higher ``bound``.
+
+    Counts are ordered within ranges of about one percent, each in its own partition; what
+    higher ranges hold is carried over from a table of one row per range.
+    """
+    digits = lambda column: F.floor(F.log2(F.greatest(F.col(column), F.lit(1))) * 64)
+    higher = Window.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = bound.select(digits("bound").alias("range"), "idx").unionByName(
+        counts.select(digits("count").alias("range"), F.lit(None).cast("int").alias("idx")))
+    above = ranges.groupBy("range").agg(F.min("idx").alias("idx")).select("range", F.min("idx").over(higher).alias("_above"))
+    within = Window.partitionBy("range").orderBy(F.desc("count")).rangeBetween(Window.unboundedPreceding, -1)
+    return (counts.select("count", F.lit(None).cast("int").alias("idx"), F.lit(True).alias("_ask"))
+            .unionByName(bound.select(F.col("bound").alias("count"), "idx", F.lit(False).alias("_ask")))
+            .withColumn("range", digits("count")).withColumn("_within", F.min("idx").over(within)).where("_ask")
+            .join(above, "range").select("count", F.least("_within", "_above").alias("_passed")))
+
+
 def running_leaderboard(updates: DataFrame, batches: DataFrame, before: DataFrame,
                         k: int = 10) -> tuple[DataFrame, list[DataFrame]]:
     """``batch_start, rank, word, count, more``: the top ``k`` after each of ``batches``.
@@ -118,11 +139,8 @@ def running_leaderboard(updates: DataFrame, batches: DataFrame, before: DataFram
     intervals = (runs.select("word", "count", "start", "stop").unionByName(waiting)
                  .withColumn("stop", F.coalesce("stop", F.lit(last))).where("stop >= start"))
     # For each count, the first batch whose bound is higher.
-    greater = Window.orderBy(F.desc("count")).rangeBetween(Window.unboundedPreceding, -1)
-    passed = (intervals.select("count").distinct().select("count", F.lit(None).cast("int").alias("idx"), F.lit(True).alias("_ask"))
-              .unionByName(bound.select(F.col("bound").alias("count"), "idx", F.lit(False).alias("_ask")))
-              .select("count", "_ask", F.min("idx").over(greater).alias("_passed")).where("_ask"))
-    alive = (intervals.join(passed.select("count", "_passed"), "count")
+    passed = first_higher(intervals.select("count").distinct(), bound)
+    alive = (intervals.join(passed, "count")
              .withColumn("stop", F.least("stop", F.col("_passed") - 1)).where("stop >= start")
              .select("word", "count", F.explode(F.sequence("start", "stop")).alias("idx")))
     ranked = alive.withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= k)
@@ -133,29 +151,20 @@ def running_leaderboard(updates: DataFrame, batches: DataFrame, before: DataFram
     return board, [numbered, runs]
 
 
-def word_reports(increments: DataFrame, k: int = 10) -> DataFrame:
-    """``batch_time, top, more, total`` for every 5-second interval from the first to the last.
+def word_reports(board: DataFrame, increments: DataFrame, intervals: DataFrame, before: int) -> DataFrame:
+    """``batch_start, top, more, total`` for each of ``intervals``, those without lines included.
 
-    Intervals without lines are reported too. ``batch_time`` is the interval's end. Small
-    tables aside, the leaderboard's tables stay cached until the session drops them.
+    ``board`` is their :func:`running_leaderboard`, and ``before`` the words received earlier.
     """
-    spark = increments.sparkSession
-    counts = increments.groupBy("batch_start", "word").agg(F.sum("n").alias("n")).persist()
-    span = counts.agg(F.min(F.unix_micros("batch_start")), F.max(F.unix_micros("batch_start"))).first()
-    step = BATCH_SECONDS * 1_000_000
-    intervals = spark.range(0 if span[0] is None else (span[1] - span[0]) // step + 1).select(
-        F.timestamp_micros(F.col("id") * step + F.lit(span[0] or 0)).alias("batch_start"))
-    nothing = spark.createDataFrame([], "word string, count bigint")
-    board, _ = running_leaderboard(running_updates(counts, nothing), intervals, nothing, k)
     tops = board.groupBy("batch_start").agg(
         F.array_sort(F.collect_list(F.struct("rank", "word", "count"))).alias("_top"), F.first("more").alias("more"))
-    words = counts.groupBy("batch_start").agg(F.sum("n").alias("_n"))
+    words = increments.groupBy("batch_start").agg(F.sum("n").alias("_n"))
     top = F.transform(F.coalesce("_top", F.array().cast("array<struct<rank:int,word:string,count:bigint>>")),
                       lambda row: F.struct(row["word"].alias("word"), row["count"].alias("count")))
-    return (intervals.join(words, "batch_start", "left").withColumn("total", F.coalesce(_running("_n"), F.lit(0)))
+    total = F.coalesce(_running("_n"), F.lit(0)) + F.lit(before)
+    return (intervals.join(words, "batch_start", "left").withColumn("total", total.cast("bigint"))
             .join(tops, "batch_start", "left")
-            .select(F.timestamp_micros(F.unix_micros("batch_start") + step).alias("batch_time"), top.alias("top"),
-                    F.coalesce("more", F.lit(False)).alias("more"), F.col("total").cast("bigint").alias("total")))
+            .select("batch_start", top.alias("top"), F.coalesce("more", F.lit(False)).alias("more"), "total"))
 
 
 class LineCountJob:
@@ -168,8 +177,13 @@ class LineCountJob:
     By default a line's batch is its receive time cut to 5 seconds. With
     ``by_arrival`` every micro-batch is one batch, labelled with its trigger time:
     started with a 5-second processing-time trigger on a live source, this cuts the
-    stream by the wall clock at arrival. Intervals without lines run no micro-batch
-    and so print nothing. ``count_words`` says what a word is, by default that of a line.
+    stream by the wall clock at arrival. A trigger without lines runs no micro-batch, unless
+    the stream has a heartbeat (:func:`wordtally.sources.lines.with_heartbeat`).
+    ``count_words`` says what a word is, by default that of a line.
+
+    The output ``reports`` has a row for every interval, busy or idle, under the time at which
+    it ended: the top words, whether more exist, and the total. Each micro-batch also prints its
+    newest report.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: DataFrame | None = None,
@@ -193,6 +207,7 @@ class LineCountJob:
         self.updates = RevisedOutput(spark, f"{self.folder}/out/updates", UPDATES_SCHEMA, "batch_start")
         self.board = RevisedOutput(spark, f"{self.folder}/out/leaderboard", BOARD_SCHEMA, "batch_start")
         self.totals = RevisedOutput(spark, f"{self.folder}/out/totals", TOTALS_SCHEMA, "batch_start")
+        self.reports = RevisedOutput(spark, f"{self.folder}/out/reports", REPORTS_SCHEMA, "batch_time")
 
     def _prior(self, batch_id: int) -> DataFrame:
         """The word table before a micro-batch."""
@@ -233,10 +248,11 @@ class LineCountJob:
                   .select("word", (F.coalesce("seed", F.lit(0)) + F.col("seen")).alias("count"), "seen").persist())
         cached = [increments, before]
         try:
-            if "totals" in self.outputs:
+            if "totals" in self.outputs or "reports" in self.outputs:
                 total = before.agg(F.coalesce(F.sum("seen"), F.lit(0))).first()[0]
+            if "totals" in self.outputs:
                 self.totals.revise(running_totals(increments, total, self.label), batch_id, since)
-            if "updates" in self.outputs or "leaderboard" in self.outputs:
+            if {"updates", "leaderboard", "reports"} & set(self.outputs):
                 updates = running_updates(increments, before).persist()
                 cached.append(updates)
                 if "updates" in self.outputs:
@@ -246,10 +262,36 @@ class LineCountJob:
                     board, tables = running_leaderboard(updates, batches, before, self.k)
                     cached += tables
                     self.board.revise(board, batch_id, since)
+                if "reports" in self.outputs:
+                    intervals = self._intervals(increments, batch_id)
+                    board, tables = running_leaderboard(updates, intervals, before, self.k)
+                    cached += tables
+                    self._report(word_reports(board, increments, intervals, total), intervals, batch_id)
         finally:
             for table in cached:
                 table.unpersist()
 
+    def _intervals(self, increments: DataFrame, batch_id: int) -> DataFrame:
+        """``batch_start`` of the intervals to report on, from the end of the last report if that is earlier."""
+        if self.by_arrival:
+            return increments.select("batch_start").distinct()
+        start, stop = increments.agg(F.min(F.unix_micros("batch_start")), F.max(F.unix_micros("batch_start"))).first()
+        if start is None:
+            return increments.select("batch_start").limit(0)
+        reported = self.reports.log().where(F.col("batch_id") < batch_id).agg(F.max(F.unix_micros("batch_time"))).first()[0]
+        start, step = min(start, reported or start), BATCH_SECONDS * 1_000_000
+        return self.spark.range((stop - start) // step + 1).select(
+            F.timestamp_micros(F.col("id") * step + F.lit(start)).alias("batch_start"))
+
+    def _report(self, reports: DataFrame, intervals: DataFrame, batch_id: int) -> None:
+        """Store the reports of ``intervals`` and print the newest one."""
+        seconds = 0 if self.by_arrival else BATCH_SECONDS
+        end = F.timestamp_micros(F.unix_micros("batch_start") + seconds * 1_000_000).alias("batch_time")
+        self.reports.revise(reports.select(end, "top", "more", "total"), batch_id, intervals.select(end).agg(F.min("batch_time")))
+        for report in self.reports.read_batch(batch_id).orderBy(F.desc("batch_time")).limit(1).collect():
+            print_batch(report.batch_time, report.top, report.more)
+            print_batch(report.batch_time, [(self.label, report.total)])
+
     def run(self, lines: DataFrame) -> None:
         """Process every line the stream holds now, then stop."""
         run_until_caught_up(lines, self.process, self.checkpoint)

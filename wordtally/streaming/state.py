@@ -127,9 +127,12 @@ class RevisedOutput(BatchOutput):
         self.starts = BatchOutput(spark, f"{root}/starts", f"since {kind}")
 
     def revise(self, df: DataFrame, batch_id: int, since: DataFrame) -> None:
-        """Store ``df`` as all results from the one value in ``since`` on."""
-        self.starts.write(since.toDF("since").coalesce(1), batch_id)
+        """Store ``df`` as all results from the one value in ``since`` on.
+
+        Readers take a batch's rows once its start is there, which is written last.
+        """
         self.write(df, batch_id)
+        self.starts.write(since.toDF("since").coalesce(1), batch_id)
 
     def current(self) -> DataFrame:
         """The rows that no later batch replaced. ``starts`` holds one row per batch."""
