@@ -26,7 +26,7 @@ def test_mixtures_and_single_languages(spark):
 
 def test_texts_without_letters_and_empty_models(spark):
     model = fit(samples(spark))
-    docs = spark.createDataFrame([(1, None), (2, ""), (3, "12 34 !?"), (3, "12 34 !?")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, "12 34 !?"), (3, "½ ² Ⅳ ٣")], "doc_id long, text string")
     assert [r.languages for r in with_languages(docs, model).collect()] == [[]] * 4
     assert with_languages(docs.limit(0), model).count() == 0
     nothing = fit(samples(spark).limit(0))

@@ -65,6 +65,17 @@ def _step(state: int, symbol: int) -> tuple[int, bool]:
     return {OTHER: OTHERS, SHORT: ONE_LEFT, LONG: TWO_LEFT}[symbol], True
 
 
+# Letters and numbers added by Unicode 16, which Python's own tables may not know yet.
+NEWER_LETTERS = [
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65), (0x10D6F, 0x10D85),
+    (0x10EC2, 0x10EC4), (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7),
+    (0x113D1, 0x113D1), (0x113D3, 0x113D3), (0x11BC0, 0x11BE0), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C),
+    (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5F0)]
+NEWER_NUMBERS = [
+    (0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9),
+    (0x1E5F1, 0x1E5FA)]
+
+
 @lru_cache(maxsize=1)
 def _tables() -> tuple[np.ndarray, ...]:
     """Classes by code point, and the transition functions closed under composition.
@@ -78,6 +89,9 @@ def _tables() -> tuple[np.ndarray, ...]:
         kind = unicodedata.category(chr(code))[0]
         if kind in "LN":
             classes[code] = LETTER if kind == "L" else NUMBER
+    for ranges, symbol in ((NEWER_LETTERS, LETTER), (NEWER_NUMBERS, NUMBER)):
+        for first, last in ranges:
+            classes[first:last + 1] = symbol
     classes[WHITE_SPACE] = SPACE
     symbols = [tuple(_step(state, symbol)[0] for state in range(8)) for symbol in range(8)]
     functions = list(dict.fromkeys(symbols))

@@ -42,7 +42,8 @@ def trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     Both are empty for a text without letters.
     """
     letters = _NOT_LETTERS.sub(" ", text.lower()).strip()
-    if not letters:
+    # Fractions, superscripts and numerals like Ⅳ are no letters either.
+    if not any(map(str.isalpha, letters)):
         return np.empty(0, np.int64), np.empty(0, np.int64)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le"), np.uint32)
     mixed = codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1] * np.uint32(0x85EBCA77) + codes[2:] * np.uint32(0xC2B2AE3D)
