@@ -15,6 +15,7 @@ from wordtally.llm.source_mix import (
     schedule,
     scheduled_pieces,
     source_targets,
+    taken_words,
 )
 
 
@@ -67,6 +68,30 @@ def test_pieces_cover_each_source_up_to_its_target(spark):
     assert max(r.n for r in in_slot) == 7 and sum(r.n < 7 for r in in_slot) <= len(targets)
 
 
+def test_words_and_slots_match_a_plain_schedule(spark):
+    docs = spark.createDataFrame(ROWS, "doc_id long, text string, source string")
+    laid, block_words = lay_out(docs, ["doc_id"]).cache(), 7
+    by_source = {}
+    for row in laid.where("size > 0").orderBy("start").collect():
+        by_source.setdefault(row.source_key, []).append(row)
+    blocks = {key: -(-int(rows[0].target) // block_words) for key, rows in by_source.items()}
+    owner = [(key, block) for key in sorted(blocks) for block in range(blocks[key])]
+    bits = (len(owner) - 1).bit_length()
+    reverse = lambda position: int(f"{position:0{bits}b}"[::-1], 2)
+    served = {}
+    for position in sorted(range(len(owner)), key=reverse):  # the blocks of a source take its slots in order
+        served.setdefault(owner[position][0], []).append(reverse(position))
+    want = {}
+    for key, rows in by_source.items():
+        axis = [row.start for row in rows for _ in range(row.size)]
+        assert [row.start for row in rows] == [sum(r.size for r in rows[:i]) for i in range(len(rows))]
+        for at, start in enumerate((axis * 2)[:int(rows[0].target)]):
+            taken, first = want.get((key, start), (0, 1 << bits))
+            want[key, start] = taken + 1, min(first, served[key][at // block_words])
+    found = taken_words(laid, block_words).collect()
+    assert {(r.source_key, r.start): (r.taken, r.first_slot) for r in found} == want
+
+
 def test_mixed_documents_keep_columns_and_repeat(spark):
     docs = spark.createDataFrame([(*row, i) for i, row in enumerate(ROWS)], "doc_id long, text string, source string, size int")
     mixed = mix_documents(docs)
@@ -101,4 +126,4 @@ def test_mixed_documents_are_interleaved_and_whole(spark, scratch):
 def test_stored_documents_rerun_alike(spark, data_root):
     first = sorted(map(tuple, document_mix(spark, f"{data_root}/sf0.001").collect()))
     assert first == sorted(map(tuple, document_mix(spark, f"{data_root}/sf0.001").collect()))
-    assert all(taken <= 2 * size for _, size, _, _, taken in first)
+    assert all(taken <= 2 * size for _, size, _, _, taken, _ in first)

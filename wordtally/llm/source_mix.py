@@ -20,6 +20,8 @@ WEIGHTS = (3, 1, 2)
 MIX_PERCENT = 150
 MAX_EPOCHS = 2
 BLOCK_WORDS = 4096
+# Blocks of a source that one task schedules.
+BLOCKS_PER_TASK = 1 << 16
 # White space between words.
 SPACE_PATTERN = r"[\x20\x09-\x0D]"
 # Parts of each source that are sorted apart, so that one source may hold most rows.
@@ -115,8 +117,10 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     is served at the time given by its bits in reverse, a van der Corput sequence, which
     spreads each source's positions evenly over the mix.
     """
-    every = F.explode(F.expr("sequence(0L, blocks - 1)"))
-    return _places(targets, block_words).withColumn("block", every).select(_slot().alias("slot"), "source_key", "block")
+    parts = F.explode(F.expr(f"sequence(0L, (blocks - 1) div {BLOCKS_PER_TASK})"))
+    every = F.explode(F.expr(f"sequence(part * {BLOCKS_PER_TASK}, least(blocks, (part + 1) * {BLOCKS_PER_TASK}) - 1)"))
+    places = _places(targets, block_words).withColumn("part", parts).repartition("source_key", "part")
+    return places.withColumn("block", every).select(_slot().alias("slot"), "source_key", "block")
 
 
 def copies(laid: DataFrame) -> DataFrame:
@@ -145,7 +149,7 @@ def scheduled_pieces(laid: DataFrame, block_words: int = BLOCK_WORDS) -> DataFra
     # One row per source, so that no text is shuffled to find its slot.
     places = F.broadcast(_places(laid.select("source_key", "target").distinct(), block_words))
     return (pieces.withColumns({"from_word": begin, "to_word": end}).join(places, "source_key")
-            .select("row", "source_key", "size", "start", _slot().alias("slot"), "epoch", "from_word", "to_word"))
+            .select("row", "source_key", "size", "start", "block", _slot().alias("slot"), "epoch", "from_word", "to_word"))
 
 
 def mix_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "source",
@@ -165,14 +169,28 @@ def mix_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", sourc
     return pieces.select(row.alias("row"), *order).orderBy(*order).select("row.*")
 
 
+def taken_words(laid: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``source_key, start, taken, first_slot`` of the documents whose blocks have a slot in the schedule.
+
+    ``taken`` counts the words that the mix takes, repeats included; ``first_slot`` is where
+    it first meets the document.
+    """
+    slots = schedule(laid.select("source_key", "target").distinct(), block_words)
+    return (scheduled_pieces(laid, block_words).drop("slot").join(slots, ["source_key", "block"])
+            .groupBy("source_key", "start").agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken"),
+                                                F.min("slot").alias("first_slot")))
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that the scheduled mix takes from every document, with its source's size and target."""
+    """Words that the scheduled mix takes from every document, with its source's size and target.
+
+    ``first_slot`` tells where the mix first takes from it, null if it never does.
+    """
     folder = new_run_folder(spark, "mix")
     lay_out(read_documents(spark, data_dir), ["doc_id"]).write.parquet(folder)
     laid = spark.read.parquet(folder)
-    taken = (scheduled_pieces(laid).groupBy("source_key", "start")
-             .agg(F.sum(F.col("to_word") - F.col("from_word")).alias("taken")))
     # A document without words starts where the next one does, and takes nothing.
-    words = F.when(F.col("size") > 0, F.col("taken"))
-    return laid.join(taken, ["source_key", "start"], "left").select(
-        "row.doc_id", "size", "source_size", "target", F.coalesce(words, F.lit(0)).cast("long").alias("taken"))
+    words = lambda name: F.when(F.col("size") > 0, F.col(name))
+    return laid.join(taken_words(laid), ["source_key", "start"], "left").select(
+        "row.doc_id", "size", "source_size", "target", F.coalesce(words("taken"), F.lit(0)).cast("long").alias("taken"),
+        words("first_slot").alias("first_slot"))
