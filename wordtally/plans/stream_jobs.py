@@ -11,15 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtally.functions.text import floor_time
+from wordtally.operators.counts import batch_word_counts
 from wordtally.operators.tokens import line_words
+from wordtally.plans.line_jobs import WORDS_CTE
 from wordtally.plans.topic_jobs import MESSAGE_WORD_COUNTS_SQL, MESSAGE_WORD_STATS_SQL
 from wordtally.session import new_run_folder, table_path
 from wordtally.sources.files import file_stream
-from wordtally.sources.lines import lines_file_stream
+from wordtally.sources.lines import lines_file_stream, read_lines_table
 from wordtally.sources.seed import SEED_SCHEMA, read_seed
 from wordtally.sources.spout import spout_file_stream
 from wordtally.sources.topic import topic_file_stream
 from wordtally.streaming.arrivals import ClosedHourJob, TopicBoardJob
+from wordtally.streaming.audit import audit_counts, refuse_if_differing, saved_word_counts
 from wordtally.streaming.fanout import (
     checkpointed_counts,
     latest_counts,
@@ -31,6 +35,8 @@ from wordtally.streaming.runner import stop_after_first_batch
 from wordtally.streaming.spout import SpoutCountJob
 from wordtally.streaming.topic import METRIC_NAMES, TopicWordJob
 
+DAY_SECONDS = 86_400
+
 
 def _line_job(spark: SparkSession, data_dir: str, name: str, outputs: tuple[str, ...],
               seeded: bool = False) -> LineCountJob:
@@ -117,6 +123,33 @@ def line_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_counts(spark, f"{folder}/out")
 
 
+def word_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``stopped_at, words, total, differing``: the saved state of the word job at each midnight.
+
+    The job reads one day of lines, stops, and goes on only if its state equals a recount.
+    Lines are recounted once, per day.
+    """
+    folder = new_run_folder(spark, "state_audit")
+    day = floor_time("timestamp", DAY_SECONDS).alias("day")
+    lines = read_lines_table(spark, table_path(data_dir, "socket_lines"))
+    batch_word_counts(line_words(lines.select(day, "value"), keep=("day",)), "day").write.parquet(f"{folder}/recount")
+    recount = spark.read.parquet(f"{folder}/recount")
+    stops = []
+    for start, in lines.select(F.unix_micros(day).alias("start")).distinct().orderBy("start").collect():
+        stop = F.timestamp_micros(F.lit(start + DAY_SECONDS * 1_000_000))
+        of_day = (F.col("timestamp") >= F.timestamp_micros(F.lit(start))) & (F.col("timestamp") < stop)
+        lines.where(of_day).write.mode("append").parquet(f"{folder}/lines")
+        counts = running_word_counts(line_words(lines_file_stream(spark, f"{folder}/lines")))
+        checkpointed_counts(counts, f"{folder}/checkpoint", f"{folder}/out").awaitTermination()
+        expected = recount.where(F.col("day") < stop).groupBy("word").agg(F.sum("count").alias("count"))
+        table = f"{folder}/differing/{len(stops)}"
+        found = audit_counts(saved_word_counts(spark, f"{folder}/checkpoint"), expected, table)
+        refuse_if_differing(found[2], table)
+        stops.append((start + DAY_SECONDS * 1_000_000, *found))
+    return (spark.createDataFrame(stops, "stop bigint, words bigint, total bigint, differing bigint")
+            .select(F.timestamp_micros("stop").alias("stopped_at"), "words", "total", "differing"))
+
+
 def upsert_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """``word, count, last_batch``: the stored word-count table after the whole stream."""
     return _line_job(spark, data_dir, "line_upsert", ()).counts()
@@ -200,3 +233,13 @@ WITH arrivals AS (
 SELECT hour_start, word, count(*) AS count
 FROM (SELECT hour_start, unnest(string_split(decode(value), ' ')) AS word FROM counted) GROUP BY ALL
 """
+
+WORD_STATE_AUDIT_SQL = WORDS_CTE + """, stops AS (
+    SELECT DISTINCT epoch_us("timestamp") // 86400000000 AS day FROM socket_lines
+), daily AS (
+    SELECT epoch_us(batch_start) // 86400000000 AS day, word FROM words
+)
+SELECT make_timestamptz((s.day + 1) * 86400000000) AS stopped_at, count(DISTINCT word) AS words, count(word) AS total,
+       0::BIGINT AS differing
+FROM stops s LEFT JOIN daily d ON d.day <= s.day GROUP BY s.day
+"""
