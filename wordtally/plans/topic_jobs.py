@@ -37,8 +37,8 @@ def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of topic word-topic with the source's seven columns, each record once.
 
-    The stored records are read as a stream by a landing job that keeps the highest
-    offset read per partition, so a restart on its folder resumes after them.
+    The stored records are read as a stream by a landing job that drops any record it has
+    landed already, so a restart on its folder adds nothing twice.
     """
     job = TopicLandingJob(spark, new_run_folder(spark, "topic_landing"))
     job.run(topic_file_stream(spark, table_path(data_dir, TABLE)))
