@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
-from bisect import bisect_left
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.llm.licence_notices import NOTICES
-from wordtally.llm.texts import read_documents, text_function
+from wordtally.llm.texts import read_documents
 
 THRESHOLD = 0.8
 # Words so common that they tell little about a text.
@@ -22,124 +22,182 @@ LONG_NOTICE = 20
 
 _WORD = re.compile(r"[^\W_]+")
 _DIGIT = re.compile(r"[0-9]")
-_BLANK_LINES = re.compile(r"\n[ \t\r]*\n")
+_BLANK_LINES = r"\n[ \t\r]*\n"
 
-
-def _pairs(text: str) -> list[tuple[str, str]]:
-    """The word bigrams of a text in lower case, in order; letters of every script belong to words."""
-    words = _WORD.findall(text.lower())
-    return list(zip(words, words[1:]))
+_NOTICE = ("array<struct<licence string, pairs array<string>, telling array<string>, versions array<string>, "
+           "first string, last string, size int, filled int, needed int, longest int, low double, high double>>")
+_PLACE = "array<struct<first int, last int, kind string, shared int, dice double, licence string>>"
 
 
-def _versions(pairs: Iterable[tuple[str, str]]) -> set[str]:
-    """The words with digits, which tell one version of a licence from another."""
-    return {word for pair in pairs for word in pair if _DIGIT.search(word)}
+def _pairs(text: str) -> list[str]:
+    words = _WORD.findall(text.lower())
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
 def notice_bigrams(notice: str) -> list[str]:
     """Distinct word bigrams of a notice in lower case, punctuation dropped."""
-    return sorted({f"{a} {b}" for a, b in _pairs(notice)})
-
-
-def _passages(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of the lines of a text, and of its paragraphs of several lines."""
-    start = 0
-    for line in text.split("\n"):
-        yield start, start + len(line)
-        start += len(line) + 1
-    start = 0
-    for end, following in [*(match.span() for match in _BLANK_LINES.finditer(text)), (len(text), 0)]:
-        if text.find("\n", start, end) >= 0:
-            yield start, end
-        start = following
+    return sorted(set(_pairs(notice)))
 
 
-def _apart(windows: list[tuple], rank: Callable[[tuple], tuple]) -> list[tuple]:
-    """The windows of highest rank that don't overlap; the first two items are where each starts and ends."""
-    chosen: list[tuple] = []
-    for window in sorted(windows, key=rank, reverse=True):
-        at = bisect_left(chosen, window[:2])
-        if (at == 0 or chosen[at - 1][1] < window[0]) and (at == len(chosen) or chosen[at][0] > window[1]):
-            chosen.insert(at, window)
-    return chosen
-
-
-def notice_finder(notices: dict[str, list[str]], threshold: float) -> Callable[[str], list[tuple[str, str, float]]]:
-    """A function that gives ``passage, licence, dice`` of all notices in a text.
+def known_notices(notices: dict[str, list[str]], threshold: float) -> list[dict]:
+    """The notices with their bigrams, size bounds and telling bigrams.
 
     A text that reaches ``threshold`` with a notice of ``n`` bigrams shares ``t * n / (2 - t)``
     of them or more. So it has one of any ``n`` less that number plus one; the rarest of the
-    notice are taken for that, and texts without them are passed over.
+    notice are taken for that.
+    """
+    texts = [(name, pairs) for name, wordings in notices.items() for notice in wordings if (pairs := _pairs(notice))]
+    used = Counter(pair for _, pairs in texts for pair in set(pairs))
+    known = []
+    for name, pairs in texts:
+        own, short = sorted(set(pairs)), len(set(pairs)) < LONG_NOTICE
+        needed = math.ceil(len(own) * threshold / (2 - threshold) - 1e-9)
+        rarest = sorted(own, key=lambda pair: (sum(word in COMMON for word in pair.split()), used[pair], pair))
+        known.append({
+            "licence": name, "pairs": own, "telling": rarest[:len(own) - needed + 1],
+            "versions": sorted({word for pair in own for word in pair.split() if _DIGIT.search(word)}) if short else [],
+            "first": pairs[0], "last": pairs[-1], "size": len(own), "filled": len(own) if short else 0, "needed": needed,
+            "longest": math.floor(len(pairs) * (2 - threshold) / threshold + 1e-9),
+            "low": len(own) * threshold / (2 - threshold) - 1e-9, "high": len(own) * (2 - threshold) / threshold + 1e-9,
+        })
+    return known
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _part(array: Column, first: Column, last: Column) -> Column:
+    """The items from ``first`` to ``last``, counted from 0."""
+    return F.slice(array, first + 1, last - first + 1)
+
+
+def _words(text: Column) -> Column:
+    """The words of a text in lower case, after an empty one that stands for what precedes them."""
+    return F.split(F.lower(F.rtrim(F.regexp_replace(F.concat(F.lit("\n"), text), r"[^\p{L}\p{N}]+", " "))), " ")
+
+
+def _word_pairs(words: Column) -> Column:
+    """Each word with the next one; the last word alone."""
+    return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _dice(notice: Column, words: Column, pairs: Column, first: Column, last: Column, filled: Column) -> Column:
+    """``dice, shared`` of the bigrams from ``first`` to ``last``; 0 where a version number of the notice is missing."""
+    named = F.size(F.array_except(notice["versions"], _part(words, first, last + 1))) == 0
+    return _with(F.array_distinct(_part(pairs, first, last)), lambda own: _with(
+        F.when(named, F.size(F.array_intersect(own, notice["pairs"]))).otherwise(0),
+        lambda shared: F.struct((2 * shared / (F.greatest(F.size(own), filled) + notice["size"])).alias("dice"),
+                                shared.alias("shared"))))
+
+
+def _whole_passages(pieces: Column, words: Column, pairs: Column, known: Column, telling: list[str], threshold: float) -> Column:
+    """Lines, and paragraphs of several lines, that reach the threshold as a whole."""
+    def between(kind: str, ends: Callable[[Column], Column]) -> Column:
+        breaks = F.array_compact(F.transform(pieces, lambda piece, i: F.when((i == 0) | (i == F.size(pieces) - 1) | ends(piece), i)))
+        return _with(breaks, lambda at: F.zip_with(
+            F.slice(at, 1, F.size(at) - 1), F.slice(at, 2, F.size(at)),
+            lambda a, b: F.struct((a + 1).alias("first"), (b - 1).alias("last"), F.lit(kind).alias("kind"))))
+
+    def best(passage: Column) -> Column:
+        own = F.array_distinct(_part(pairs, passage["first"], passage["last"]))
+        return _with(own, lambda own: F.array_max(F.transform(
+            F.filter(known, lambda notice: F.size(own).between(notice["low"], notice["high"]) & F.arrays_overlap(notice["telling"], own)),
+            lambda notice: _with(_dice(notice, words, pairs, passage["first"], passage["last"], F.lit(0)),
+                                 lambda score: F.struct(score["dice"], notice["licence"], score["shared"])))))
+
+    lines = between("line", lambda piece: piece.contains("\n"))
+    paragraphs = F.filter(between("paragraph", lambda piece: piece.contains("\n") & piece.rlike(_BLANK_LINES)),
+                          lambda p: F.exists(_part(pieces, p["first"], p["last"]), lambda piece: piece.contains("\n")))
+    able = F.filter(F.concat(lines, paragraphs), lambda p: (p["last"] >= p["first"]) & F.exists(
+        _part(pairs, p["first"], p["last"]), lambda pair: pair.isin(telling)))
+    scored = F.transform(able, lambda p: _with(best(p), lambda score: F.struct(
+        p["first"], p["last"], p["kind"], score["shared"].alias("shared"), score["dice"].alias("dice"), score["licence"].alias("licence"))))
+    return F.filter(scored, lambda p: p["dice"] >= threshold).cast(_PLACE)
+
+
+def _windows(words: Column, pairs: Column, known: Column, telling: list[str], threshold: float) -> Column:
+    """Places of any kind that reach the threshold: for each start, the end with the highest coefficient.
+
+    Only words near a telling bigram are looked at. A window starts at a bigram of the notice after
+    one that isn't, or at its first, and ends likewise: any other window gains by growing.
     """
-    known = [(name, frozenset(pairs), len(pairs), _versions(pairs) if len(pairs) < LONG_NOTICE else set())
-             for name, texts in notices.items() for notice in texts if (pairs := _pairs(notice))]
-    used = Counter(pair for _, pairs, _, _ in known for pair in pairs)
-    telling = defaultdict(list)
-    for number, (_, pairs, _, _) in enumerate(known):
-        needed = math.ceil(len(pairs) * threshold / (2 - threshold) - 1e-9)
-        rarest = sorted(pairs, key=lambda pair: (sum(word in COMMON for word in pair), used[pair], pair))
-        for pair in rarest[:len(pairs) - needed + 1]:
-            telling[pair].append(number)
-
-    def whole(pairs: set) -> tuple[float, str] | None:
-        """The highest Dice coefficient of a passage and the licence, if it reaches the threshold."""
-        size, best = len(pairs), []
-        for number in {number for pair in pairs & telling.keys() for number in telling[pair]}:
-            name, other, _, versions = known[number]
-            fits = len(other) * threshold / (2 - threshold) <= size <= len(other) * (2 - threshold) / threshold
-            if fits and versions <= _versions(pairs):
-                best.append((2 * len(pairs & other) / (size + len(other)), name))
-        return max(best) if best and max(best)[0] >= threshold else None
-
-    def windows(pairs: list, number: int) -> list[tuple[int, int, int, float, str]]:
-        """``first pair, last pair, shared, dice, licence`` of the places where a notice stands."""
-        name, other, length, versions = known[number]
-        needed = len(other) * threshold / (2 - threshold) - 1e-9
-        least = len(other) if length < LONG_NOTICE else 0
-        longest = math.floor(length * (2 - threshold) / threshold)
-        hits = [at for at, pair in enumerate(pairs) if pair in other]
-        found = []
-        for i, first in enumerate(hits):
-            if i + needed > len(hits) or hits[i + math.ceil(needed) - 1] - first >= longest:
-                continue
-            distinct, shared, upto, best = set(), 0, first, (0.0,)
-            for last in hits[i:]:
-                if last - first >= longest:
-                    break
-                shared += pairs[last] not in distinct
-                distinct.update(pairs[upto:last + 1])
-                upto = last + 1
-                if shared >= needed and (not versions or versions <= _versions(distinct)):
-                    best = max(best, (2 * shared / (max(len(distinct), least) + len(other)), -last, shared))
-            if best[0] >= threshold:
-                found.append((first, -best[1], best[2], best[0], name))
-        return _apart(found, lambda window: (window[3], window[0] - window[1]))
-
-    def find(text: str) -> list[tuple[str, str, float]]:
-        words = _WORD.findall(text.lower())
-        if telling.keys().isdisjoint(zip(words, words[1:])):
-            return []
-        spans = [match.span() for match in _WORD.finditer(text)]
-        words = [text[start:end].lower() for start, end in spans]
-        pairs = list(zip(words, words[1:]))
-        numbers = {number for pair in telling.keys() & set(pairs) for number in telling[pair]}
-        inside = _apart([window for number in numbers for window in windows(pairs, number)],
-                        lambda window: (window[2], window[3], window[4], -window[0]))
-        inside = [(spans[first][0], spans[last + 1][1], name, dice) for first, last, _, dice, name in inside]
-        found, covered = [], set()
-        for start, end in _passages(text):
-            own = pairs[bisect_left(spans, (start,)):max(bisect_left(spans, (end,)) - 1, 0)]
-            best = whole(set(own))
-            if best:
-                within = [window for window in inside if start <= window[0] and window[1] <= end]
-                same = [window for window in within if window[2] == best[1]]
-                if same or not within:
-                    found.append((start, end, best[1], best[0]))
-                    covered.update(same)
-        found += [window for window in inside if window not in covered]
-        return [(text[start:end], name, dice) for start, end, name, dice in found]
-
-    return find
+    def of_notice(notice: Column, at: Column) -> Column:
+        def hit(i: Column) -> Column:
+            return F.array_contains(notice["pairs"], pairs[i])
+
+        def stretch(first: Column, length: Column) -> Column:
+            return F.sequence(first.cast("int"), F.least(first + length, F.size(pairs)).cast("int") - 1)
+
+        near = F.transform(F.filter(at, lambda i: F.array_contains(notice["telling"], pairs[i])),
+                           lambda i: F.floor(i / notice["longest"]).cast("int"))
+        blocks = F.filter(F.array_distinct(F.flatten(F.transform(F.array_distinct(near), lambda b: F.array(b - 1, b, b + 1)))),
+                          lambda b: (b >= 0) & (b * notice["longest"] < F.size(pairs)))
+        starts = F.flatten(F.transform(blocks, lambda b: F.filter(
+            stretch(b * notice["longest"], notice["longest"]),
+            lambda i: hit(i) & ((pairs[i] == notice["first"]) | ~hit(i - 1)) & (i + notice["needed"] <= F.size(pairs)))))
+
+        def best(first: Column) -> Column:
+            ends = F.filter(stretch(first, notice["longest"]), lambda i: (
+                i >= first + notice["needed"] - 1) & hit(i) & ((pairs[i] == notice["last"]) | ~hit(i + 1)))
+            return F.array_max(F.transform(ends, lambda last: _with(
+                _dice(notice, words, pairs, first, last, notice["filled"]),
+                lambda score: F.struct(score["dice"], (-last).alias("before"), score["shared"]))))
+
+        return F.transform(starts, lambda first: _with(best(first), lambda score: F.struct(
+            first.alias("first"), (-score["before"]).alias("last"), F.lit("window").alias("kind"), score["shared"].alias("shared"),
+            score["dice"].alias("dice"), notice["licence"].alias("licence"))))
+
+    at = F.array_compact(F.transform(pairs, lambda pair, i: F.when(pair.isin(telling), i)))
+    return _with(at, lambda at: _with(F.array_distinct(F.transform(at, lambda i: pairs[i])), lambda own: F.filter(
+        F.flatten(F.transform(F.filter(known, lambda notice: F.arrays_overlap(notice["telling"], own)),
+                              lambda notice: of_notice(notice, at))),
+        lambda window: window["dice"] >= threshold))).cast(_PLACE)
+
+
+def _groups(places: Column) -> Column:
+    """The places in groups that don't touch each other."""
+    empty = F.struct(F.array().cast(_PLACE).alias("open"), F.lit(-1).alias("reach"), F.array().cast(f"array<{_PLACE}>").alias("closed"))
+
+    def add(state: Column, place: Column) -> Column:
+        apart = place["first"] > state["reach"]
+        return F.struct(
+            F.when(apart, F.array(place)).otherwise(F.concat(state["open"], F.array(place))).alias("open"),
+            F.greatest(state["reach"], place["last"]).alias("reach"),
+            F.when(apart, F.concat(state["closed"], F.array(state["open"]))).otherwise(state["closed"]).alias("closed"))
+
+    return F.aggregate(F.array_sort(places), empty, add, lambda state: F.concat(state["closed"], F.array(state["open"])))
+
+
+def _chosen(group: Column) -> Column:
+    """The places of a group that are reported."""
+    def inside(window: Column, passage: Column) -> Column:
+        return (passage["first"] <= window["first"]) & (window["last"] <= passage["last"])
+
+    ranked = F.reverse(F.array_sort(F.transform(F.filter(group, lambda p: p["kind"] == "window"), lambda p: F.struct(
+        p["shared"], p["dice"], p["licence"], (-p["first"]).alias("before"), p.alias("place")))))
+    windows = F.aggregate(ranked, F.array().cast(_PLACE), lambda kept, item: F.when(
+        F.exists(kept, lambda p: (p["first"] <= item["place"]["last"]) & (item["place"]["first"] <= p["last"])), kept,
+    ).otherwise(F.concat(kept, F.array(item["place"]))))
+
+    def with_passages(windows: Column) -> Column:
+        passages = F.filter(group, lambda p: (p["kind"] != "window") & (
+            ~F.exists(windows, lambda w: inside(w, p)) | F.exists(windows, lambda w: inside(w, p) & (w["licence"] == p["licence"]))))
+        return _with(passages, lambda passages: F.concat(passages, F.filter(windows, lambda w: ~F.exists(
+            passages, lambda p: inside(w, p) & (w["licence"] == p["licence"])))))
+
+    return _with(windows, with_passages)
+
+
+def _passage(pieces: Column, place: Column) -> Column:
+    """The text of a place; whole lines and paragraphs keep what stands around their words."""
+    before, end = pieces[place["first"] - 1], pieces[place["last"] + 1]
+    head = F.when(place["kind"] == "line", F.substring_index(before, "\n", -1)).when(
+        place["kind"] == "paragraph", F.ltrim(F.element_at(F.split(before, _BLANK_LINES), -1), F.lit("\n"))).otherwise("")
+    tail = F.when(place["kind"] == "line", F.substring_index(end, "\n", 1)).when(
+        place["kind"] == "paragraph", F.split(end, _BLANK_LINES)[0]).otherwise(F.regexp_extract(end, r"^[\p{L}\p{N}]+", 0))
+    return F.concat(head, F.array_join(_part(pieces, place["first"], place["last"]), ""), tail)
 
 
 def find_notices(docs: DataFrame, text: str = "text", notices: dict[str, list[str]] | None = None,
@@ -156,17 +214,24 @@ def find_notices(docs: DataFrame, text: str = "text", notices: dict[str, list[st
     With ``n`` bigrams in one text, the other has from ``t * n / (2 - t)`` to ``(2 - t) * n / t``.
     Windows shorter than a short notice count as if filled up with other words, and the
     version numbers of a short notice must all be there. Everything happens within a row, so
-    nothing is shuffled. Null texts have no passages.
+    nothing is shuffled; texts without a telling bigram of any notice are only split into words.
+    Null texts have no passages. Repeated rows are each reported.
     """
-    known = notices or NOTICES
-
-    def make():
-        find = notice_finder(known, threshold)
-        return lambda body: ([dict(zip(("passage", "licence", "dice"), notice)) for notice in find(body)],)
-
-    found = text_function(make, "notices array<struct<passage string, licence string, dice double>>")(text)["notices"]
+    listed = known_notices(notices or NOTICES, threshold)
+    telling = sorted({pair for notice in listed for pair in notice["telling"]})
+    known = F.from_json(F.lit(json.dumps(listed)), _NOTICE)
+    pieces = F.regexp_extract_all(F.concat(F.lit("\n"), F.col(text)), F.lit(r"^[^\p{L}\p{N}]+|[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
+
+    def in_text(words: Column, pairs: Column) -> Column:
+        return _with(pieces, lambda pieces: _with(known, lambda known: F.transform(
+            F.flatten(F.transform(_groups(F.concat(_whole_passages(pieces, words, pairs, known, telling, threshold),
+                                                   _windows(words, pairs, known, telling, threshold))), _chosen)),
+            lambda place: F.struct(_passage(pieces, place).alias("passage"), place["licence"].alias("licence"), place["dice"].alias("dice")))))
+
+    found = _with(_words(F.col(text)), lambda words: _with(_word_pairs(words), lambda pairs: F.when(
+        F.exists(pairs, lambda pair: pair.isin(telling)), in_text(words, pairs))))
     kept = [name for name in docs.columns if name not in (text, "passage", "licence", "dice")]
-    return docs.withColumn("_notices", found).select(*kept, F.inline("_notices"))
+    return docs.select(*kept, F.inline(found))
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
