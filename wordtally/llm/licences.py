@@ -150,10 +150,8 @@ def _windows(words: Column, pairs: Column, known: Column, telling: list[str], th
             score["dice"].alias("dice"), notice["licence"].alias("licence"))))
 
     at = F.array_compact(F.transform(pairs, lambda pair, i: F.when(pair.isin(telling), i)))
-    return _with(at, lambda at: _with(F.array_distinct(F.transform(at, lambda i: pairs[i])), lambda own: F.filter(
-        F.flatten(F.transform(F.filter(known, lambda notice: F.arrays_overlap(notice["telling"], own)),
-                              lambda notice: of_notice(notice, at))),
-        lambda window: window["dice"] >= threshold))).cast(_PLACE)
+    return _with(at, lambda at: F.filter(F.flatten(F.transform(known, lambda notice: of_notice(notice, at))),
+                                         lambda window: window["dice"] >= threshold)).cast(_PLACE)
 
 
 def _groups(places: Column) -> Column:
@@ -170,24 +168,27 @@ def _groups(places: Column) -> Column:
     return F.aggregate(F.array_sort(places), empty, add, lambda state: F.concat(state["closed"], F.array(state["open"])))
 
 
-def _chosen(group: Column) -> Column:
-    """The places of a group that are reported."""
-    def inside(window: Column, passage: Column) -> Column:
-        return (passage["first"] <= window["first"]) & (window["last"] <= passage["last"])
-
-    ranked = F.reverse(F.array_sort(F.transform(F.filter(group, lambda p: p["kind"] == "window"), lambda p: F.struct(
+def _apart(group: Column) -> Column:
+    """The windows of a group with most bigrams of their notice, of which no two overlap."""
+    ranked = F.reverse(F.array_sort(F.transform(group, lambda p: F.struct(
         p["shared"], p["dice"], p["licence"], (-p["first"]).alias("before"), p.alias("place")))))
-    windows = F.aggregate(ranked, F.array().cast(_PLACE), lambda kept, item: F.when(
+    return F.aggregate(ranked, F.array().cast(_PLACE), lambda kept, item: F.when(
         F.exists(kept, lambda p: (p["first"] <= item["place"]["last"]) & (item["place"]["first"] <= p["last"])), kept,
     ).otherwise(F.concat(kept, F.array(item["place"]))))
 
-    def with_passages(windows: Column) -> Column:
+
+def _reported(group: Column) -> Column:
+    """The places of a group without passages that only hold other licences, and windows that a passage stands for."""
+    def inside(window: Column, passage: Column) -> Column:
+        return (passage["first"] <= window["first"]) & (window["last"] <= passage["last"])
+
+    def reported(windows: Column) -> Column:
         passages = F.filter(group, lambda p: (p["kind"] != "window") & (
             ~F.exists(windows, lambda w: inside(w, p)) | F.exists(windows, lambda w: inside(w, p) & (w["licence"] == p["licence"]))))
         return _with(passages, lambda passages: F.concat(passages, F.filter(windows, lambda w: ~F.exists(
             passages, lambda p: inside(w, p) & (w["licence"] == p["licence"])))))
 
-    return _with(windows, with_passages)
+    return _with(F.filter(group, lambda p: p["kind"] == "window"), reported)
 
 
 def _passage(pieces: Column, place: Column) -> Column:
@@ -218,14 +219,22 @@ def find_notices(docs: DataFrame, text: str = "text", notices: dict[str, list[st
     Null texts have no passages. Repeated rows are each reported.
     """
     listed = known_notices(notices or NOTICES, threshold)
-    telling = sorted({pair for notice in listed for pair in notice["telling"]})
+    telling, used = (sorted({pair for notice in listed for pair in notice[part]}) for part in ("telling", "pairs"))
     known = F.from_json(F.lit(json.dumps(listed)), _NOTICE)
     pieces = F.regexp_extract_all(F.concat(F.lit("\n"), F.col(text)), F.lit(r"^[^\p{L}\p{N}]+|[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
 
+    def likely(pairs: Column) -> Column:
+        """The notices with enough of their bigrams in the text."""
+        return _with(F.array_distinct(F.filter(pairs, lambda pair: pair.isin(used))), lambda own: F.filter(
+            known, lambda notice: F.size(F.array_intersect(notice["pairs"], own)) >= notice["needed"]))
+
+    def places(pieces: Column, words: Column, pairs: Column, known: Column) -> Column:
+        windows = _groups(_windows(words, pairs, known, telling, threshold))
+        return F.concat(_whole_passages(pieces, words, pairs, known, telling, threshold), F.flatten(F.transform(windows, _apart)))
+
     def in_text(words: Column, pairs: Column) -> Column:
-        return _with(pieces, lambda pieces: _with(known, lambda known: F.transform(
-            F.flatten(F.transform(_groups(F.concat(_whole_passages(pieces, words, pairs, known, telling, threshold),
-                                                   _windows(words, pairs, known, telling, threshold))), _chosen)),
+        return _with(pieces, lambda pieces: _with(likely(pairs), lambda known: F.transform(
+            F.flatten(F.transform(_groups(places(pieces, words, pairs, known)), _reported)),
             lambda place: F.struct(_passage(pieces, place).alias("passage"), place["licence"].alias("licence"), place["dice"].alias("dice")))))
 
     found = _with(_words(F.col(text)), lambda words: _with(_word_pairs(words), lambda pairs: F.when(
