@@ -2,6 +2,7 @@
 
 import corpus_pipeline
 from wordtally.llm.near_copies import group_copies, with_fingerprints
+from wordtally.llm.source_mix import mix_documents
 
 
 def test_stages_follow_each_other(spark, scratch, data_root):
@@ -18,3 +19,5 @@ def test_stages_follow_each_other(spark, scratch, data_root):
     assert seen["personal_data"].count() == seen["near_copies"].count()
     assert seen["personal_data"].where("text rlike '[a-z]@mail[0-9]' or n_chars <> length(text)").count() == 0
     assert seen["tokens"].where("n_tokens <> size(token_ids)").count() == 0
+    mixed = [row.text for row in mix_documents(seen["personal_data"]).collect()]
+    assert [row.text for row in seen["tokens"].orderBy("position").collect()] == mixed

@@ -30,6 +30,14 @@ def test_stems_are_learned_from_labels(spark):
     assert grammar.score("a new zargxx here") > 0.5 > grammar.score("a new blimxx here")
 
 
+def test_fits_agree_on_rows_in_any_order(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    first = fit(docs, labels)
+    again = fit(docs.repartition(7, "text").sortWithinPartitions(F.desc("n_chars")), labels.repartition(3))
+    assert (first.stems, first.weights) == (again.stems, again.weights) and first.weights
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs = spark.createDataFrame([(1, None, "x"), (1, None, "x"), (None, "", "y"), (2, "you idiot " * 9000, "z")],
                                  "doc_id long, text string, toxicity string")

@@ -188,7 +188,7 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
     """Learn stems and pattern weights from labelled documents.
 
     About ``sample_documents`` per label are used. Of documents that share their
-    smallest-hashed sentence, which copies do, one is used. Stems come from one half of them and
+    smallest-hashed sentence, which copies do, the one with the smallest id is used. Stems come from one half of them and
     weights from the other, so a stem that merely fits its half earns no weight. Stems
     must occur in at least five toxic documents and hardly in clean ones. Without labels, the
     terminals known beforehand and default weights remain.
@@ -196,10 +196,12 @@ def fit(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "tex
     ship_package()
     chosen = sample_per_class(labels.where(F.col(label).isin(0, 1)), id, label, sample_documents)
     chosen = chosen.groupBy(id).agg(F.max(label).cast("int").alias("toxic"))
-    sentence = F.array_min(F.transform(F.split(text, r"[.\n]+"), lambda part: F.xxhash64(part)))
+    parts = F.filter(F.split(text, r"[.\n]+"), lambda part: part.rlike(r"\w"))
+    sentence = F.coalesce(F.array_min(F.transform(parts, lambda part: F.xxhash64(part))), F.xxhash64(text))
     # The sample is bounded, so its ids are broadcast and no text is shuffled to find it.
     sample = (docs.where(F.col(text).isNotNull()).select(id, F.col(text).alias("text")).join(F.broadcast(chosen), id)
-              .select("text", "toxic", sentence.alias("sentence")).dropDuplicates(["sentence"]))
+              .groupBy(sentence.alias("sentence")).agg(F.min(F.struct(id, "toxic", "text")).alias("kept"))
+              .select("kept.text", "kept.toxic", "sentence"))
     folder = new_run_folder(docs.sparkSession, "labelled")
     sample.write.parquet(folder)
     sample = docs.sparkSession.read.parquet(folder)
