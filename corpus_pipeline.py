@@ -40,7 +40,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their token ids, by the rank file in the folder ``TOKENIZER_DIR``."""
+    """The documents with their token ids, by the rank file in the folder ``TOKENIZER_DIR``.
+
+    ``position`` is each one's place in the stored table it is read from: sorted by it, the
+    tokens stand in the order of the mix, whatever order the files are read in.
+    """
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
+    docs = docs.select("*", (F.shiftleft(F.coalesce(file, F.lit(0)), 40) + F.col("_metadata.row_index")).alias("position"))
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return byte_bpe.encode_documents(docs, path)
 
