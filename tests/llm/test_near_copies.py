@@ -58,6 +58,12 @@ def test_links_are_all_pairs_within_the_distance(spark):
         assert {tuple(r) for r in linked_fingerprints(df, distance).collect()} == want
 
 
+def test_keys_of_fingerprints_are_not_broadcast(spark, capsys):
+    linked_fingerprints(spark.range(1000).select(F.xxhash64("id").alias("fingerprint"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (200, 201), (201, 200)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))

@@ -68,6 +68,9 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANC
     differing bit. A key with bit ``p`` left out joins fingerprints that have the bit clear
     with those that have it set, so it matches only segments that differ in just that bit;
     the whole segment's key covers equal ones.
+
+    Every fingerprint gives dozens of keys, which size estimates leave out, so the join is
+    told to sort and merge: a broadcast would gather all keys in the driver's memory.
     """
     segments = max_distance // 2 + 1
     width = BITS // segments
@@ -95,7 +98,7 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANC
     clear = keys.where("whole or not is_set").select(*on, F.col("fingerprint").alias("a"), "whole")
     filled = keys.where("whole or is_set").select(*on, F.col("fingerprint").alias("b"))
     near = (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance) & (~F.col("whole") | (F.col("a") < F.col("b")))
-    return clear.join(filled, on).where(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return clear.hint("merge").join(filled, on).where(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def group_copies(rows: DataFrame, id: str = "doc_id", max_distance: int = MAX_DISTANCE) -> DataFrame:
