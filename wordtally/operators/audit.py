@@ -34,21 +34,27 @@ def partition_offset_summary(messages: DataFrame) -> DataFrame:
     return per_partition.withColumn("missing", missing.cast("bigint"))
 
 
+# Records that one task sorts, on average.
+RECORDS_PER_TASK = 1 << 19
+
+
 def late_records(records: DataFrame, segment_width: int = 1 << 16) -> DataFrame:
     """``partition, offset, timestamp, lateness_us`` of records created before some record
-    with a lower offset in the same partition.
+    with a lower offset in the same partition, each once.
 
     The greatest earlier timestamp is a running maximum in offset order; it is cut into
-    offset ranges so a busy partition is spread over many tasks.
+    offset ranges so a busy partition is spread over many tasks. Copies of a record lie
+    side by side in that order, so they are dropped there, without another sort. The
+    number of tasks grows with the records, so the memory of each does not.
     """
-    ts = records.select("partition", "offset", "timestamp",
-                        F.unix_micros("timestamp").alias("_micros"))
-    with_max = running_aggregate(ts, "_micros", ["partition"], ["offset"],
+    times = records.select("partition", "offset", "timestamp")
+    tasks = 1 + times.count() // RECORDS_PER_TASK
+    with_max = running_aggregate(times, "timestamp", ["partition"], ["offset"],
                                  integer_segment("offset", segment_width), "_latest_before",
-                                 how="max", inclusive=False)
-    lateness = F.col("_latest_before") - F.col("_micros")
+                                 how="max", inclusive=False, once=True, tasks=tasks)
+    lateness = F.unix_micros("_latest_before") - F.unix_micros("timestamp")
     return (with_max.where(lateness > 0)
-            .select("partition", "offset", "timestamp", lateness.cast("bigint").alias("lateness_us")))
+            .select("partition", "offset", "timestamp", lateness.alias("lateness_us")))
 
 
 def seed_problems(seed: DataFrame) -> DataFrame:

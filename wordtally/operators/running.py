@@ -29,13 +29,16 @@ def time_segment(col: str, seconds: int = 3600) -> Column:
 
 def running_aggregate(df: DataFrame, value: str, keys: Sequence[str], order: Sequence[str],
                       segment: Column, out: str, how: str = "sum", inclusive: bool = True,
-                      initial: DataFrame | None = None) -> DataFrame:
+                      initial: DataFrame | None = None, once: bool = False,
+                      tasks: int | None = None) -> DataFrame:
     """Add ``out``: the running ``how`` ("sum" or "max") of ``value`` per ``keys`` in ``order``.
 
     ``segment`` must not decrease along ``order``. ``inclusive`` counts the current
     row; otherwise the aggregate covers the rows strictly before it (NULL if none).
     ``initial`` (``*keys, value``) gives each key a starting value, for example state
-    carried over from earlier stream batches.
+    carried over from earlier stream batches. With ``once``, the first of the rows that
+    share keys and order stays; the same sort finds it. ``tasks`` fixes how many tasks sort
+    the rows; by default, it follows from the session's settings.
 
     The per-segment totals are combined map-side, so their shuffle is small. The rows
     themselves are shuffled once, on (key, segment): the join with the earlier
@@ -64,16 +67,21 @@ def running_aggregate(df: DataFrame, value: str, keys: Sequence[str], order: Seq
         combine = (F.coalesce(F.col("_prior"), F.lit(0)) + F.coalesce(F.col("_initial"), F.lit(0))
                    if how == "sum" else F.greatest(F.col("_prior"), F.col("_initial")))
         priors = priors.select(*part_cols, combine.alias("_prior"))
+    if tasks:
+        keyed = keyed.repartition(tasks, *part_cols)
     joined = keyed.join(priors, part_cols, "left")
     frame_end = Window.currentRow if inclusive else -1
-    within = agg(value).over(Window.partitionBy(*part_cols).orderBy(*order)
-                             .rowsBetween(Window.unboundedPreceding, frame_end))
+    in_order = Window.partitionBy(*part_cols).orderBy(*order)
+    within = agg(value).over(in_order.rowsBetween(Window.unboundedPreceding, frame_end))
     if how == "sum":
         result = F.coalesce(F.col("_prior"), F.lit(0)) + F.coalesce(within, F.lit(0))
         if not inclusive:
             result = F.when(F.col("_prior").isNull() & within.isNull(), None).otherwise(result)
     else:
         result = F.greatest(F.col("_prior"), within)
+    if once:
+        first = F.row_number().over(in_order) == F.rank().over(in_order)
+        return joined.select(*df.columns, result.alias(out), first.alias("_first")).where("_first").drop("_first")
     return joined.withColumn(out, result).select(*df.columns, out)
 
 
